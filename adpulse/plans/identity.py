@@ -108,3 +108,20 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     comp = identity.connected_components(nodes, edges)
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component_id").select(F.col("id").alias("unified_id"), "component_id", "size")
+
+
+IDENTITY_COMPONENTS_SQL = over_clean_records(
+    _ENRICH_CTE
+    + """,
+   recp AS (SELECT DISTINCT topic, "partition", "offset", unified_id FROM ids JOIN lk USING (id_type, id_value)),
+   e1 AS (SELECT l.unified_id AS a, m.mn AS b FROM lk l
+          JOIN (SELECT id_type, id_value, min(unified_id) AS mn FROM lk GROUP BY ALL) m USING (id_type, id_value)),
+   e2 AS (SELECT r.unified_id AS a, m.mn AS b FROM recp r
+          JOIN (SELECT topic, "partition", "offset", min(unified_id) AS mn FROM recp GROUP BY ALL) m
+          USING (topic, "partition", "offset")),
+   e AS (SELECT a, b FROM e1 UNION SELECT b, a FROM e1 UNION SELECT a, b FROM e2 UNION SELECT b, a FROM e2),
+   nodes AS (SELECT DISTINCT unified_id AS id FROM id_links),
+   walk(id, label) AS (SELECT id, id FROM nodes UNION SELECT e.b, w.label FROM walk w JOIN e ON w.id = e.a),
+   comp AS (SELECT id, min(label) AS component_id FROM walk GROUP BY id)
+SELECT id AS unified_id, component_id, count(*) OVER (PARTITION BY component_id) AS size FROM comp"""
+).replace("WITH rec AS", "WITH RECURSIVE rec AS", 1)
