@@ -27,12 +27,29 @@ from adpulse.functions.payload import CORRUPT, UNSAFE_LINE, parse_payload, rejec
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
+def spread_narrow_scan(envelopes: DataFrame) -> DataFrame:
+    """Round-robin a batch input that yields far fewer splits than the session has cores.
+
+    Parsing JSON is the costly step, and a table stored as one large row group
+    would otherwise be parsed by a single task.  Large tables already yield
+    many splits and are left exactly as scanned, so this never adds a shuffle
+    at scale.
+    """
+    if envelopes.isStreaming:
+        return envelopes
+    cores = envelopes.sparkSession.sparkContext.defaultParallelism
+    if envelopes.rdd.getNumPartitions() * 2 < cores:
+        return envelopes.repartition(cores)
+    return envelopes
+
+
 def decoded(envelopes: DataFrame) -> DataFrame:
     """Envelope columns, the 12 fields as decoded (untrimmed) and reject_reason.
 
     Rejected rows carry null fields.  The reason is computed in a second
     generator for the same reason as the parse: each check runs once per row.
     """
+    envelopes = spread_narrow_scan(envelopes)
     cols = [c for c in ENVELOPE_COLUMNS if c in envelopes.columns]
     parsed = envelopes.select(*cols, F.inline(F.array(parse_payload(F.col("value")))))
     reason = reject_reason(F.col("value"), F.struct(*[F.col(f) for f in EVENT_FIELDS], F.col(CORRUPT)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +102,27 @@ def write_archive(
     spark: SparkSession, envelopes: DataFrame, root: str, compression: str | None = None,
     rejects: str | None = None,
 ) -> None:
-    """Append safe lines under ``root`` and, when given, quarantined records to ``rejects``."""
-    archive.write_lines(safe_lines(envelopes), root, "append", compression)
-    if rejects:
-        once(records.quarantine(envelopes)).write.mode("append").parquet(rejects)
+    """Append safe lines under ``root`` and, when given, quarantined records to ``rejects``.
+
+    Each batch is decoded once into a staged table beside the archive; the
+    lines and the rejects are both written from it.
+    """
+    if rejects is None:
+        archive.write_lines(safe_lines(envelopes), root, "append", compression)
+        return
+    c = records.classified(envelopes)
+    staged = once(
+        c.select(*POSITION, "timestamp", day_text(F.col("timestamp")).alias("dt"), "line", "value",
+                 "quarantine_reason")
+    )
+    stage_path = f"{rejects}_stage/{uuid.uuid4().hex}"
+    staged.write.parquet(stage_path)
+    recs = spark.read.parquet(stage_path)
+    lines = recs.where(F.col("quarantine_reason").isNull()).select("dt", F.col("line").alias("value"))
+    archive.write_lines(lines, root, "append", compression)
+    recs.where(F.col("quarantine_reason").isNotNull()).select(
+        *POSITION, "timestamp", "value", F.col("quarantine_reason").alias("reject_reason")
+    ).write.mode("append").parquet(rejects)
 
 
 def _two_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

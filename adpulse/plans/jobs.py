@@ -153,9 +153,14 @@ def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     exp_t.initialise(tables.table(spark, tables_dir, "exposure_daily"))
     clk_t.initialise(tables.table(spark, tables_dir, "click_daily"))
     rows = counts.counted_rows(tables.envelopes(spark, tables_dir))
+    fresh = {}
+    for table, code in ((exp_t, EXPOSURE), (clk_t, CLICK)):
+        staged = f"{root}/_stage/{table.prefix}"
+        counts.report_rows(rows, code, table.prefix).write.parquet(staged)
+        fresh[table.prefix] = spark.read.parquet(staged)
     for _ in range(2):
-        exp_t.upsert(counts.report_rows(rows, EXPOSURE, "exposure"))
-        clk_t.upsert(counts.report_rows(rows, CLICK, "click"))
+        exp_t.upsert(fresh["exposure"])
+        clk_t.upsert(fresh["click"])
     return reports.as_long_form(exp_t.read(spark), clk_t.read(spark))
 
 

@@ -52,6 +52,9 @@ def click_rate_model(spark: SparkSession, tables_dir: str, holdout_days: int = 7
         .withColumn("hour", F.hour(F.col("timestamp")).cast("string"))
         .withColumn("dt", day_text(F.col("timestamp")))
     )
+    # Features and labels are read by several passes (indexing, encoding,
+    # training, scoring): keep them as a checkpointed table, not a lineage.
+    data = data.checkpoint()
     # One scalar: the first held-out day (the holdout_days-th latest day present).
     cut = (
         data.select("dt").distinct().orderBy(F.col("dt").desc()).limit(holdout_days)
