@@ -123,7 +123,7 @@ def heavy_hitters(items: DataFrame, col: str, share: float, max_items_tracked: i
     so the cut at ``share - err`` keeps every true heavy hitter.
     """
     k = int(2 / share)
-    sketch = items.agg(
+    sketch = items.where(F.col(col).isNotNull()).agg(
         F.count(col).alias("n"),
         F.expr(f"approx_top_k({col}, {k}, {max_items_tracked})").alias("top"),
     )
