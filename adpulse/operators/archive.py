@@ -8,7 +8,7 @@ overwrite so only the chosen day folders are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.fields import EVENT_FIELDS
@@ -74,18 +74,27 @@ def audit_files(lines: DataFrame) -> DataFrame:
     """Per (dt, file_name): lines, trailing separators, short and long lines, repeated lines.
 
     A repeated line is any copy beyond the first of an identical value in
-    the same day; the copy counted as first is the one in the smallest file
-    name.  The window runs over groups of identical lines only.
+    the same day; the first copy is counted in the smallest file name holding
+    it.  Copies are counted with partial aggregations, so even a line repeated
+    millions of times never lands in one task as raw rows.
     """
     n = F.size(split_line(strip_trailer(F.col("value"))))
-    w = Window.partitionBy("dt", "value").orderBy("file_name")
-    tagged = lines.withColumn("_copy", F.row_number().over(w))
-    return tagged.groupBy("dt", "file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
+    per_file = lines.groupBy("dt", "file_name", "value").agg(
+        F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("value").endswith("\t ")).alias("trailing_tab"),
         F.count_if(n < FIELDS_PER_LINE).alias("short_lines"),
         F.count_if(n > FIELDS_PER_LINE).alias("long_lines"),
-        F.count_if(F.col("_copy") > 1).alias("repeated"),
+    )
+    first_file = per_file.groupBy("dt", "value").agg(F.min("file_name").alias("_first"))
+    tagged = per_file.join(first_file, ["dt", "value"]).withColumn(
+        "repeated", F.col("copies") - F.when(F.col("file_name") == F.col("_first"), 1).otherwise(0)
+    )
+    return tagged.groupBy("dt", "file_name").agg(
+        F.sum("copies").alias("lines"),
+        F.sum("trailing_tab").alias("trailing_tab"),
+        F.sum("short_lines").alias("short_lines"),
+        F.sum("long_lines").alias("long_lines"),
+        F.sum("repeated").alias("repeated"),
     )
 
 

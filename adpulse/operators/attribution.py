@@ -4,7 +4,7 @@ Spark has no as-of join, and an equi-join on (campaign, device) followed by a
 time filter would pair every click with every exposure of a busy device.  The
 match here is sort based and bounded per task:
 
-1. Records are cut into fixed time buckets (default one hour) per
+1. Records are cut into fixed time buckets (default one minute) per
    (campaign, device).
 2. Inside each bucket a window ordered by time carries forward the latest
    exposure seen so far to each click (exposures sort before clicks at the
@@ -14,7 +14,9 @@ match here is sort based and bounded per task:
    over one summary row per (campaign, device, bucket), which is tiny.
 
 A device that floods one campaign therefore spreads over many buckets instead
-of landing in one task.
+of landing in one task: a window partition holds at most one minute of one
+(campaign, device), and the carried summary holds at most one row per active
+minute of it.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.timefmt import US_PER_HOUR, US_PER_SECOND
+from adpulse.functions.timefmt import US_PER_MINUTE, US_PER_SECOND
 
 KEY = ["campaign", "device_key"]
 _EXPOSURE, _CLICK = 0, 1
@@ -32,7 +34,7 @@ def attribute_clicks(
     exposures: DataFrame,
     clicks: DataFrame,
     lookback_seconds: int = 86400,
-    bucket_us: int = US_PER_HOUR,
+    bucket_us: int = US_PER_MINUTE,
 ) -> DataFrame:
     """Match each click to the latest exposure at most ``lookback_seconds`` before it.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from adpulse.operators.attribution import attribute_clicks
@@ -14,7 +16,8 @@ from tests.helpers import ts
 HOUR_US = 3_600_000_000
 
 
-def test_click_attribution_matches_brute_force_across_buckets(spark):
+@pytest.mark.parametrize("bucket_us", [HOUR_US, 60_000_000])
+def test_click_attribution_matches_brute_force_across_buckets(spark, bucket_us):
     rng = random.Random(7)
     base = ts("2024-01-01 00:00:00").timestamp()
     rows = []
@@ -35,7 +38,7 @@ def test_click_attribution_matches_brute_force_across_buckets(spark):
     )
     got = {
         (r.topic, r.partition, r.offset): (r.exposure_topic, r.exposure_partition, r.exposure_offset)
-        for r in attribute_clicks(df.where("rt = '1'"), df.where("rt = '2'"), 86400, bucket_us=HOUR_US).collect()
+        for r in attribute_clicks(df.where("rt = '1'"), df.where("rt = '2'"), 86400, bucket_us=bucket_us).collect()
     }
     expected = {}
     exposures = [r for r in rows if r[6] == "1"]
