@@ -71,6 +71,34 @@ def tracking_stream_job(spark: SparkSession, tables_dir: str, settings: JobSetti
     return stream_job.read_totals(spark, paths)
 
 
+def read_back_sinks(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """(dt, archived, exposure_amounts, click_amounts) as the archive and report tables hold them."""
+    archived = archive.read_lines(spark, paths.archive).groupBy("dt").agg(F.count(F.lit(1)).alias("archived"))
+    exp = paths.exposure.read(spark).select(F.col("exposure_dt").alias("dt"), "exposure_amounts")
+    clk = paths.click.read(spark).select(F.col("click_dt").alias("dt"), "click_amounts")
+    return (
+        archived.join(exp, "dt", "full_outer")
+        .join(clk, "dt", "full_outer")
+        .select(
+            "dt",
+            F.coalesce("archived", F.lit(0)).alias("archived"),
+            F.coalesce("exposure_amounts", F.lit(0)).alias("exposure_amounts"),
+            F.coalesce("click_amounts", F.lit(0)).alias("click_amounts"),
+        )
+    )
+
+
+def stream_pipeline(spark: SparkSession, tables_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """Run the streaming job over the topic and read its sinks back: archive lines and both reports per day.
+
+    The report tables start empty here, so every day they hold was written
+    by this run.
+    """
+    paths = JobPaths(run_dir(spark, "stream-pipeline"))
+    stream_job.run_to_end(spark, envelope_stream(spark, tables_dir), paths, settings)
+    return read_back_sinks(spark, paths)
+
+
 def batch_totals(classified: DataFrame) -> DataFrame:
     """Per-day job totals of classified records (one row per record position)."""
     clean = F.col("reject_reason").isNull()
@@ -142,6 +170,18 @@ TRACKING_JOB_SQL = over_clean_records(
 )
 
 
+STREAM_PIPELINE_SQL = over_clean_records(
+    f""", safe AS (SELECT dt FROM clean WHERE NOT ({_UNSAFE})),
+       a AS (SELECT dt, count(*) AS archived FROM safe GROUP BY dt),
+       n AS (SELECT dt, count(*) FILTER (WHERE rt = '1') AS e, count(*) FILTER (WHERE rt = '2') AS c
+             FROM clean GROUP BY dt)
+       SELECT dt, coalesce(a.archived, 0) AS archived, coalesce(n.e, 0) AS exposure_amounts,
+              coalesce(n.c, 0) AS click_amounts
+       FROM a FULL OUTER JOIN n USING (dt)
+       WHERE coalesce(a.archived, 0) + coalesce(n.e, 0) + coalesce(n.c, 0) > 0"""
+)
+
+
 def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge fresh daily report rows into copies of the stored report tables, twice.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from adpulse.plans import tables
 from adpulse.plans.sqltext import over_clean_records
 from adpulse.sources import ledger as ledgers
 from adpulse.sources.envelopes import distinct_positions
+from adpulse.workspace import run_dir
 
 
 def position_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,10 +331,24 @@ WHERE pos.position IS NULL OR e."offset" >= pos.position
 
 
 def offset_ledger(spark: SparkSession, tables_dir: str, module: str = MODULE, group_id: str = GROUP_ID) -> DataFrame:
-    """Next positions to commit for a group after processing the whole topic table."""
-    positions = ledgers.group_positions(tables.ledger(spark, tables_dir), module, group_id)
+    """Commit the next positions of a group after processing the whole topic table.
+
+    The commits are appended to a copy of the ledger (in the run folder) in
+    one write, all stamped with one commit time; the rows written are
+    returned.  Idle partitions keep their old position, and no partition
+    moves backwards.
+    """
+    path = f"{run_dir(spark, 'offset-ledger')}/offset_ledger"
+    tables.ledger(spark, tables_dir).write.parquet(path)
+    positions = ledgers.group_positions(ledgers.read_ledger(spark, path), module, group_id)
     env = tables.envelopes(spark, tables_dir).select(*POSITION)
-    return ledgers.next_positions(env, positions, module, group_id)
+    committed_at = datetime.now(timezone.utc)
+    commits = ledgers.next_positions(env, positions, module, group_id).withColumn(
+        "committed_at", F.lit(committed_at).cast("timestamp")
+    )
+    commits.write.mode("append").parquet(path)
+    written = ledgers.read_ledger(spark, path).where(F.col("committed_at") == F.lit(committed_at).cast("timestamp"))
+    return written.select("module", "group_id", "topic", "partition", "until_offset")
 
 
 OFFSET_LEDGER_SQL = f"""

@@ -6,7 +6,6 @@ import random
 
 import pytest
 
-from pyspark.sql import functions as F
 
 from adpulse.operators.attribution import attribute_clicks
 from adpulse.operators.identity import connected_components

@@ -6,7 +6,6 @@ import json
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from adpulse.operators import archive as archive_ops
 from adpulse.sources.envelopes import stream_envelopes
