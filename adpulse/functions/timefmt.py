@@ -21,7 +21,7 @@ DAY_FORMAT = "yyyy-MM-dd"
 SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Client report times carry no zone; they are wall-clock times at UTC+8.
 REPORT_TIME_OFFSET = "+08:00"
-_SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _local_micros(ts: Column, tz: str) -> Column:

@@ -187,9 +187,23 @@ FROM {_LINES} GROUP BY dt
 
 
 def rebuild_days(envelopes: DataFrame, root: str, days: DataFrame) -> None:
-    """Replace the chosen day folders of the archive at ``root`` with lines rebuilt from the topic."""
-    lines = safe_lines(envelopes).join(days.select("dt").distinct(), "dt", "left_semi")
-    archive.write_lines(lines, root, "overwrite", days_only=True)
+    """Replace the chosen day folders of the archive at ``root`` with lines rebuilt from the topic.
+
+    Days with new lines are replaced by dynamic partition overwrite.  A chosen
+    day whose records yield no safe line at all is overwritten with an empty
+    dataset, so it too ends up holding exactly what the topic gives for it.
+    """
+    chosen = days.select("dt").distinct()
+    lines = safe_lines(envelopes).join(chosen, "dt", "left_semi")
+    spark = lines.sparkSession
+    staged = f"{run_dir(spark, 'archive-rebuild-stage')}/lines"
+    lines.write.parquet(staged)
+    rebuilt = spark.read.parquet(staged)
+    archive.write_lines(rebuilt, root, "overwrite", days_only=True)
+    # The chosen days are a short list of dates, fine to bring to the driver.
+    empty = chosen.join(rebuilt.select("dt").distinct(), "dt", "left_anti").collect()
+    for row in empty:
+        spark.createDataFrame([], "value string").write.mode("overwrite").text(f"{root}/dt={row.dt}")
 
 
 def archive_rebuild_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,3 +87,22 @@ def test_rebuilt_days_replace_only_chosen_days(spark, tmp_path):
                         "overwrite", days_only=True)
     got = sorted((r.dt, r.value) for r in archive.read_lines(spark, root).collect())
     assert got == [("2024-01-01", "old1"), ("2024-01-02", "new2")]
+
+
+def test_rebuild_clears_a_chosen_day_without_safe_lines(spark, tmp_path):
+    from adpulse.plans.archive import rebuild_days
+    from tests.helpers import envelopes_df, ts
+
+    root = str(tmp_path / "archive" / "lines")
+    old = spark.createDataFrame([("2024-01-01", "old1"), ("2024-01-02", "old2")], "dt string, value string")
+    archive.write_lines(old, root)
+    # Records made up for the test: one safe exposure on the 1st, only a broken payload on the 2nd.
+    env = envelopes_df(spark, [
+        ("t", 0, 0, ts("2024-01-01 10:00:00"), 1, None, '{"rt":"1"}'),
+        ("t", 0, 1, ts("2024-01-02 10:00:00"), 1, None, "{broken"),
+    ])
+    days = spark.createDataFrame([("2024-01-01",), ("2024-01-02",)], "dt string")
+    rebuild_days(env, root, days)
+    rebuild_days(env, root, days)
+    got = sorted((r.dt, r.value) for r in archive.read_lines(spark, root).collect())
+    assert got == [("2024-01-01", "\\N;\\N;\\N;1;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;feed")]
