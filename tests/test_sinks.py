@@ -106,3 +106,27 @@ def test_rebuild_clears_a_chosen_day_without_safe_lines(spark, tmp_path):
     rebuild_days(env, root, days)
     got = sorted((r.dt, r.value) for r in archive.read_lines(spark, root).collect())
     assert got == [("2024-01-01", "\\N;\\N;\\N;1;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;feed")]
+
+
+def test_backfill_upserts_archive_recounts_and_keeps_other_days(spark, small):
+    from adpulse.plans import archive as archive_plans
+
+    merged = {(r.dt, r.rt): r for r in jobs.report_backfill_from_archive(spark, small).collect()}
+    recount = archive_plans.archive_daily_totals(spark, small).collect()
+    new = {}
+    for r in recount:
+        if r.exposure_amounts:
+            new[(r.dt, "1")] = r.exposure_amounts
+        if r.click_amounts:
+            new[(r.dt, "2")] = r.click_amounts
+    stored = {
+        (r.dt, r.rt): r
+        for r in reports.as_long_form(tables.table(spark, small, "exposure_daily"),
+                                      tables.table(spark, small, "click_daily")).collect()
+    }
+    assert set(merged) == set(new) | set(stored)
+    for key, row in merged.items():
+        if key in new:
+            assert row.total == new[key]
+        else:
+            assert tuple(row) == tuple(stored[key])
