@@ -14,10 +14,11 @@ from adpulse.functions.fields import (
 )
 from adpulse.functions.payload import UNSAFE_LINE
 from adpulse.functions.timefmt import day_text, second_text
-from adpulse.operators import devices, records
+from adpulse.operators import devices, records, rejects
 from adpulse.operators.records import once
 from adpulse.plans import tables
 from adpulse.plans.sqltext import over_clean_records
+from adpulse.workspace import run_dir
 
 FIELD_LIST = ", ".join(EVENT_FIELDS)
 
@@ -126,8 +127,15 @@ DEVICE_ID_NORMALIZE_SQL = over_clean_records(
 
 
 def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be decoded, or whose line is unsafe, with the raw payload and reason."""
-    return once(records.quarantine(tables.envelopes(spark, tables_dir)))
+    """Set aside records that cannot be decoded or archived safely, with the raw payload and reason.
+
+    The rejects are appended to a rejects table and the run's accepted and
+    rejected counts to a run log, both in the run folder; the run's rejects
+    are returned.
+    """
+    root = run_dir(spark, "quarantine")
+    env = tables.envelopes(spark, tables_dir)
+    return rejects.write_rejects(spark, env, f"{root}/rejects", f"{root}/runs", f"{root}/_stage")
 
 
 REJECT_QUARANTINE_SQL = over_clean_records(

@@ -130,3 +130,16 @@ def test_backfill_upserts_archive_recounts_and_keeps_other_days(spark, small):
             assert row.total == new[key]
         else:
             assert tuple(row) == tuple(stored[key])
+
+
+def test_quarantine_run_logs_accepted_and_rejected_counts(spark, odd, tmp_path):
+    from adpulse.operators import rejects
+
+    env = tables.envelopes(spark, odd)
+    root = str(tmp_path / "q")
+    got = rejects.write_rejects(spark, env, f"{root}/rejects", f"{root}/runs", f"{root}/stage")
+    log = spark.read.parquet(f"{root}/runs").collect()
+    assert len(log) == 1
+    total = env.select("topic", "partition", "offset").distinct().count()
+    assert log[0].records == total == log[0].accepted + log[0].rejected
+    assert log[0].rejected == got.count()
