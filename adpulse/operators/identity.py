@@ -22,30 +22,51 @@ def canonical_links(links: DataFrame) -> DataFrame:
     )
 
 
-def record_identifiers(recs: DataFrame) -> DataFrame:
-    """(position, id_type, id_value) for each canonical identifier a record carries.
+def record_identifiers(recs: DataFrame, keep: list[str] | None = None, anchor: bool = False) -> DataFrame:
+    """(keep..., id_type, id_value) for each canonical identifier a record carries.
 
     ``recs`` already holds canonical m0..m6 (see devices.with_device_ids).
+    With ``anchor``, every record also yields one row whose id_value is unique
+    to its position and matches no link, so records without identifiers
+    survive a join while their keys stay spread over all tasks.
     """
-    pairs = F.array(*[F.struct(F.lit(t).alias("id_type"), F.col(f).alias("id_value")) for f, t in DEVICE_ID_TYPES.items()])
-    return recs.select(*POSITION, F.inline(pairs)).where(F.col("id_value").isNotNull())
+    keep = keep or POSITION
+    items = [F.struct(F.lit(t).alias("id_type"), F.col(f).alias("id_value")) for f, t in DEVICE_ID_TYPES.items()]
+    if anchor:
+        # Canonical identifiers never start with a control character, so this key never matches.
+        unique = F.concat(F.lit("\u0000"), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
+                          F.lit("/"), F.col("offset").cast("string"))
+        items.append(F.struct(F.lit("").alias("id_type"), unique.alias("id_value")))
+    return recs.select(*keep, F.inline(F.array(*items))).where(F.col("id_value").isNotNull())
+
+
+def _links(links: DataFrame) -> DataFrame:
+    return canonical_links(links).select("id_type", "id_value", "unified_id").distinct()
 
 
 def record_persons(recs: DataFrame, links: DataFrame) -> DataFrame:
     """(position, unified_id): every distinct person a record's identifiers link to."""
     ids = record_identifiers(recs)
-    lk = canonical_links(links).select("id_type", "id_value", "unified_id").distinct()
-    return ids.join(lk, ["id_type", "id_value"]).select(*POSITION, "unified_id").distinct()
+    return ids.join(_links(links), ["id_type", "id_value"]).select(*POSITION, "unified_id").distinct()
 
 
 def enrich(recs: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``candidates`` (distinct persons matched) and ``unified_id`` (set only when exactly one)."""
-    per = record_persons(recs, links).groupBy(*POSITION).agg(
-        F.count(F.lit(1)).cast("int").alias("candidates"), F.min("unified_id").alias("_only")
+    """One row per record position with ``candidates`` (distinct persons matched) and
+    ``unified_id`` (set only when exactly one).
+
+    ``recs`` may hold redelivered copies: the single aggregation per position
+    collapses them.  Its per-record set holds at most six ids.
+    """
+    carry = [c for c in recs.columns if c not in DEVICE_ID_TYPES]
+    ids = record_identifiers(recs, carry, anchor=True)
+    joined = ids.join(_links(links), ["id_type", "id_value"], "left")
+    per = joined.groupBy(*carry).agg(F.collect_set("unified_id").alias("_ids"))
+    n = F.size("_ids")
+    return per.select(
+        *carry,
+        F.when(n == 1, F.col("_ids")[0]).alias("unified_id"),
+        n.cast("int").alias("candidates"),
     )
-    j = recs.join(per, POSITION, "left")
-    cand = F.coalesce(F.col("candidates"), F.lit(0))
-    return j.withColumn("unified_id", F.when(cand == 1, F.col("_only"))).withColumn("candidates", cand).drop("_only")
 
 
 def link_conflicts(links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from adpulse.plans.sqltext import over_clean_records
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = devices.with_device_ids(records.clean(tables.envelopes(spark, tables_dir)))
-    recs = once(c.select(*POSITION, "timestamp", "ni", "rt", "k", *devices.ID_FIELDS))
+    recs = c.select(*POSITION, "timestamp", "ni", "rt", "k", *devices.ID_FIELDS)
     return identity.enrich(recs, tables.table(spark, tables_dir, "id_links"))
 
 
