@@ -248,18 +248,21 @@ RETRY_DEDUP_SQL = over_clean_records(
 
 
 def daily_totals_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily totals counting each publisher event id once (its first copy)."""
+    """Daily totals counting each publisher event id once (its first copy).
+
+    One aggregation: records group by their event id, or by their own
+    position when they carry none, and each group keeps its first copy.
+    """
     c = records.clean(tables.envelopes(spark, tables_dir))
-    rows = once(c.select(*POSITION, "timestamp", "ni", "rt"))
+    no_id = F.col("ni").isNull()
+    event_key = [F.col("ni")] + [F.when(no_id, F.col(p)).alias(f"_{p}") for p in POSITION]
     firsts = (
-        rows.where(F.col("ni").isNotNull())
-        .groupBy("ni")
+        c.select(*POSITION, "timestamp", "ni", "rt")
+        .groupBy(*event_key)
         .agg(F.min(F.struct("timestamp", *POSITION, "rt")).alias("_f"))
         .select("_f.timestamp", "_f.rt")
     )
-    no_id = rows.where(F.col("ni").isNull()).select("timestamp", "rt")
-    events = firsts.unionByName(no_id).where(F.col("rt").isin(counts.COUNTED))
-    return counts.daily_totals(events)
+    return counts.daily_totals(firsts.where(F.col("rt").isin(counts.COUNTED)))
 
 
 DAILY_TOTALS_DEDUP_SQL = over_clean_records(

@@ -285,7 +285,9 @@ def incremental_ledger_run(
     env = tables.envelopes(spark, tables_dir)
     positions = ledgers.group_positions(ledgers.read_ledger(spark, paths.ledger), module, group_id)
     fresh = ledgers.unread(env, positions)
-    rows = counts.counted_rows(fresh)
+    rows_path = f"{paths.root}/_stage/unread_counted"
+    counts.counted_rows(fresh).write.parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     new = counts.daily_totals(rows).select(
         "dt", F.col("exposure_amounts").alias("new_exposures"), F.col("click_amounts").alias("new_clicks")
     )

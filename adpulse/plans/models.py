@@ -70,7 +70,9 @@ def traffic_anomaly_daily(spark: SparkSession, tables_dir: str, threshold: float
     """Hours whose exposures or clicks per channel depart from that channel's usual volume at that hour."""
     rows = counts.counted_rows(tables.envelopes(spark, tables_dir), channel=normalize_code(F.col("p")))
     rows = rows.fillna("none", ["channel"]).withColumn("hour_start", truncate(F.col("timestamp"), US_PER_HOUR))
-    hourly = counts.tally(rows, ["channel", "hour_start"])
+    # One row per channel and hour, read by several joins: checkpoint it so
+    # the records are decoded once.
+    hourly = counts.tally(rows, ["channel", "hour_start"]).checkpoint()
     flagged = models.flag_anomalies(models.hourly_grid(hourly, "channel"), "channel", threshold)
     return flagged.select(
         day_text(F.col("hour_start")).alias("dt"), "channel", "hour_start",
