@@ -1,11 +1,19 @@
 """The tracking job as Structured Streaming queries.
 
-Three queries read the same topic stream, each with its own checkpoint:
+Four queries, each with its own checkpoint, chained through one decoded
+table so that every payload is parsed exactly once:
 
-* **archive**: safe clean lines appended as text under ``dt=`` folders by the
+* **records**: reads the topic, drops redelivered copies, decodes and
+  classifies each record, and appends narrow decoded rows (position, time,
+  day, behaviour, archive line, reject reason) to a parquet table through the
   file sink, which commits each micro-batch exactly once;
-* **rejects**: undecodable and unsafe records with their reason, also a file
-  sink;
+
+and three queries that stream from that table:
+
+* **archive**: safe clean lines appended as text under ``dt=`` folders by the
+  file sink;
+* **rejects**: undecodable and unsafe records with their reason and raw
+  payload, also a file sink;
 * **totals**: one streaming aggregation keyed by day (and by topic partition
   for read positions) in update mode.  Each micro-batch upserts the changed
   days' absolute totals into the job totals and both report tables, then
@@ -74,6 +82,10 @@ class JobPaths:
     def click(self) -> ReportTable:
         return click_table(f"{self.root}/click_daily")
 
+    @property
+    def records(self) -> str:
+        return f"{self.root}/records"
+
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/_checkpoints/{query}"
 
@@ -93,9 +105,38 @@ def deduplicated(envelopes: DataFrame, window: str) -> DataFrame:
     return arrived.withWatermark("_arrival", window).dropDuplicatesWithinWatermark(POSITION)
 
 
-def _classified(envelopes: DataFrame, settings: JobSettings) -> DataFrame:
+RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("dt", T.StringType()),
+        T.StructField("rt", T.StringType()),
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("quarantine_reason", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def decoded_records(envelopes: DataFrame, settings: JobSettings) -> DataFrame:
+    """Deduplicated, decoded and classified records, narrowed to what the sinks need.
+
+    The raw payload is kept only for quarantined records.
+    """
     c = records.classified(deduplicated(envelopes, settings.redelivery_window), settings.source)
-    return c.withColumn("dt", day_text(F.col("timestamp")))
+    return c.select(
+        *POSITION,
+        "timestamp",
+        day_text(F.col("timestamp")).alias("dt"),
+        "rt",
+        "reject_reason",
+        "quarantine_reason",
+        F.when(F.col("quarantine_reason").isNull(), F.col("line")).alias("line"),
+        F.when(F.col("quarantine_reason").isNotNull(), F.col("value")).alias("value"),
+    )
 
 
 def _trigger(writer, settings: JobSettings, available_now: bool):
@@ -174,17 +215,27 @@ def commit_positions(spark: SparkSession, ends: DataFrame, ledger_path: str, mod
     ).write.mode("append").parquet(ledger_path)
 
 
-def start(
-    spark: SparkSession,
-    envelopes: DataFrame,
-    paths: JobPaths,
-    settings: JobSettings = JobSettings(),
-    available_now: bool = False,
+def start_records(
+    spark: SparkSession, envelopes: DataFrame, paths: JobPaths, settings: JobSettings, available_now: bool
+) -> StreamingQuery:
+    """The records query: topic stream to the decoded records table."""
+    return _trigger(
+        decoded_records(envelopes, settings)
+        .writeStream.format("parquet")
+        .option("path", paths.records)
+        .option("checkpointLocation", paths.checkpoint("records")),
+        settings,
+        available_now,
+    ).start()
+
+
+def start_sinks(
+    spark: SparkSession, paths: JobPaths, settings: JobSettings, available_now: bool
 ) -> list[StreamingQuery]:
-    """Start the archive, rejects and totals queries over a stream of envelopes."""
-    c = _classified(envelopes, settings)
+    """The archive, rejects and totals queries, streaming from the decoded records table."""
+    recs = spark.readStream.schema(RECORD_SCHEMA).parquet(paths.records)
     archive_q = _trigger(
-        c.where(F.col("quarantine_reason").isNull())
+        recs.where(F.col("quarantine_reason").isNull())
         .select(F.col("line").alias("value"), "dt")
         .writeStream.format("text")
         .partitionBy("dt")
@@ -194,7 +245,7 @@ def start(
         available_now,
     ).start()
     rejects_q = _trigger(
-        c.where(F.col("quarantine_reason").isNotNull())
+        recs.where(F.col("quarantine_reason").isNotNull())
         .select(*POSITION, "timestamp", "value", F.col("quarantine_reason").alias("reject_reason"), "dt")
         .writeStream.format("parquet")
         .partitionBy("dt")
@@ -204,7 +255,7 @@ def start(
         available_now,
     ).start()
     totals_q = _trigger(
-        totals_rows(c)
+        totals_rows(recs)
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, _batch_id: apply_totals(spark, df, paths, settings))
         .option("checkpointLocation", paths.checkpoint("totals")),
@@ -214,14 +265,42 @@ def start(
     return [archive_q, rejects_q, totals_q]
 
 
-def run_to_end(spark: SparkSession, envelopes: DataFrame, paths: JobPaths, settings: JobSettings = JobSettings()) -> None:
-    """Process everything available now and stop (resuming from the checkpoints if any)."""
-    for q in start(spark, envelopes, paths, settings, available_now=True):
+def start(
+    spark: SparkSession,
+    envelopes: DataFrame,
+    paths: JobPaths,
+    settings: JobSettings = JobSettings(),
+    available_now: bool = False,
+) -> list[StreamingQuery]:
+    """Start the records query and the three sink queries over a stream of envelopes.
+
+    The sink queries read the records table once it exists, so the records
+    query runs its first micro-batch before they start.
+    """
+    records_q = start_records(spark, envelopes, paths, settings, available_now)
+    while records_q.isActive and records_q.lastProgress is None:
+        records_q.awaitTermination(0.5)
+    if records_q.exception() is not None:
+        raise records_q.exception()
+    return [records_q, *start_sinks(spark, paths, settings, available_now)]
+
+
+def _await(queries: list[StreamingQuery]) -> None:
+    for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
 
 
+def run_to_end(spark: SparkSession, envelopes: DataFrame, paths: JobPaths, settings: JobSettings = JobSettings()) -> None:
+    """Process everything available now and stop (resuming from the checkpoints if any).
+
+    The records query finishes first, then the sinks drain the decoded table.
+    """
+    _await([start_records(spark, envelopes, paths, settings, available_now=True)])
+    _await(start_sinks(spark, paths, settings, available_now=True))
+
+
 def read_totals(spark: SparkSession, paths: JobPaths) -> DataFrame:
     """(dt, archived, rejected, exposure_amounts, click_amounts) as the job keeps them."""
     return spark.read.schema(TOTALS_SCHEMA).parquet(paths.totals).select(
