@@ -20,7 +20,8 @@ def write_rejects(spark: SparkSession, envelopes: DataFrame, rejects: str, run_l
     """Append this run's quarantined records to ``rejects`` and one count row to ``run_log``.
 
     Records are classified once into a narrow staged table under ``stage``;
-    the rejects and the counts both read it.  Returns the run's rejects.
+    the rejects and the counts both read it.  Returns the run's rejects (from
+    the staged table, which holds exactly what was appended).
     """
     run_id = uuid.uuid4().hex
     c = records.classified(envelopes)
@@ -31,7 +32,7 @@ def write_rejects(spark: SparkSession, envelopes: DataFrame, rejects: str, run_l
     staged.write.parquet(stage_path)
     recs = spark.read.parquet(stage_path)
     out = recs.where(F.col("reject_reason").isNotNull()).withColumn("run_id", F.lit(run_id))
-    out.write.mode("append").partitionBy("dt").parquet(rejects)
+    out.repartition("dt").write.mode("append").partitionBy("dt").parquet(rejects)
     counts = recs.agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
@@ -42,6 +43,4 @@ def write_rejects(spark: SparkSession, envelopes: DataFrame, rejects: str, run_l
         "records", "accepted", "rejected",
     )
     counts.write.mode("append").parquet(run_log)
-    return spark.read.parquet(rejects).where(F.col("run_id") == run_id).select(
-        *POSITION, "timestamp", "value", "reject_reason"
-    )
+    return recs.where(F.col("reject_reason").isNotNull()).select(*POSITION, "timestamp", "value", "reject_reason")
