@@ -127,3 +127,38 @@ CLICK_ATTRIBUTION_SQL = over_clean_records(
               m.seconds_since
        FROM c LEFT JOIN m USING (topic, "partition", "offset")"""
 )
+
+
+def device_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exposures, clicks and distinct devices per day and device type.
+
+    The device type is the identifier that supplied the record's device key
+    (IDFA and OpenUDID for iOS, AAID, Android id and IMEI for Android, MAC
+    otherwise), 'none' for records without one.
+    """
+    from adpulse.operators.models import device_type
+
+    c = devices.with_device_ids(records.clean(tables.envelopes(spark, tables_dir)).where(F.col("rt").isin(COUNTED)))
+    rows = once(
+        c.select(*POSITION, "timestamp", "rt", "device_key",
+                 device_type({f: F.col(f) for f in devices.ID_FIELDS}).alias("device_type"))
+    )
+    return rows.groupBy(day_text(F.col("timestamp")).alias("dt"), "device_type").agg(
+        F.count_if(F.col("rt") == EXPOSURE).alias("exposures"),
+        F.count_if(F.col("rt") == CLICK).alias("clicks"),
+        F.count_distinct("device_key").alias("devices"),
+    )
+
+
+_TYPE_SQL = (
+    "CASE WHEN " + CANON_SQL["m5"] + " IS NOT NULL THEN 'ios_idfa' WHEN " + CANON_SQL["m4"]
+    + " IS NOT NULL THEN 'android_aaid' WHEN " + CANON_SQL["m1"] + " IS NOT NULL THEN 'android_id' WHEN "
+    + CANON_SQL["m0"] + " IS NOT NULL THEN 'ios_openudid' WHEN " + CANON_SQL["m2"]
+    + " IS NOT NULL THEN 'android_imei' WHEN " + CANON_SQL["m6"] + " IS NOT NULL THEN 'mac' ELSE 'none' END"
+)
+DEVICE_TYPE_DAILY_COUNTS_SQL = over_clean_records(
+    f"""SELECT dt, {_TYPE_SQL} AS device_type,
+              count(*) FILTER (WHERE rt = '1') AS exposures, count(*) FILTER (WHERE rt = '2') AS clicks,
+              count(DISTINCT {DEVICE_KEY_SQL}) AS devices
+        FROM clean WHERE rt IN ('1', '2') GROUP BY ALL"""
+)

@@ -358,3 +358,44 @@ SELECT 'adtrack' AS module, 'adtrack-report' AS group_id, topic, "partition",
        greatest(coalesce(end_offset, position), coalesce(position, end_offset)) AS until_offset
 FROM ends FULL OUTER JOIN pos USING (topic, "partition")
 """
+
+
+def consumer_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group: partitions committed, last commit, idle hours and total lag.
+
+    idle_hours is how long before the newest commit in the whole ledger the
+    group last committed, so a group that stopped committing stands out even
+    when the ledger is read long after; total_lag sums the lag of its
+    partitions whose end is known.
+    """
+    latest = ledgers.latest_commits(tables.ledger(spark, tables_dir))
+    ends = (
+        tables.envelopes(spark, tables_dir)
+        .groupBy("topic", "partition")
+        .agg((F.max("offset") + 1).alias("end_offset"))
+    )
+    per = latest.join(ends, ["topic", "partition"], "left").groupBy("module", "group_id").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.max("committed_at").alias("last_commit"),
+        F.sum(F.col("end_offset") - F.col("until_offset")).alias("total_lag"),
+    )
+    # One scalar: the newest commit time in the ledger.
+    newest = latest.agg(F.max("committed_at")).first()[0]
+    return per.select(
+        "module", "group_id", "partitions", "last_commit",
+        (seconds_between(F.lit(newest).cast("timestamp"), F.col("last_commit")) / 3600.0).alias("idle_hours"),
+        "total_lag",
+    )
+
+
+CONSUMER_STALENESS_SQL = """
+WITH l AS (SELECT module, group_id, topic, "partition",
+                  max({'c': committed_at AT TIME ZONE 'UTC', 'u': until_offset}) AS m
+           FROM offset_ledger GROUP BY ALL),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM envelopes GROUP BY ALL),
+n AS (SELECT max(m.c) AS newest FROM l)
+SELECT module, group_id, count(*) AS partitions, max(m.c) AS last_commit,
+       (epoch_us(any_value(n.newest)) - epoch_us(max(m.c))) / 3600e6 AS idle_hours,
+       sum(end_offset - m.u) AS total_lag
+FROM l LEFT JOIN e USING (topic, "partition") CROSS JOIN n GROUP BY module, group_id
+"""

@@ -42,6 +42,7 @@ CASES = {
     "frequency_distribution": (devices.frequency_distribution, devices.FREQUENCY_DISTRIBUTION_SQL),
     "new_devices_daily": (devices.new_devices_daily, devices.NEW_DEVICES_DAILY_SQL),
     "click_attribution": (devices.click_attribution, devices.CLICK_ATTRIBUTION_SQL),
+    "device_type_daily_counts": (devices.device_type_daily_counts, devices.DEVICE_TYPE_DAILY_COUNTS_SQL),
     "position_dedup": (topic.position_dedup, topic.POSITION_DEDUP_SQL),
     "partition_profile": (topic.partition_profile, topic.PARTITION_PROFILE_SQL),
     "partition_skew_daily": (topic.partition_skew_daily, topic.PARTITION_SKEW_DAILY_SQL),
@@ -54,6 +55,7 @@ CASES = {
     "ledger_latest": (topic.ledger_latest, topic.LEDGER_LATEST_SQL),
     "ledger_regressions": (topic.ledger_regressions, topic.LEDGER_REGRESSIONS_SQL),
     "consumer_lag": (topic.consumer_lag, topic.CONSUMER_LAG_SQL),
+    "consumer_staleness": (topic.consumer_staleness, topic.CONSUMER_STALENESS_SQL),
     "offset_resume": (topic.offset_resume, topic.OFFSET_RESUME_SQL),
     "offset_ledger": (topic.offset_ledger, topic.OFFSET_LEDGER_SQL),
     "delimited_decode": (archive.delimited_decode, archive.DELIMITED_DECODE_SQL),
@@ -90,3 +92,16 @@ def test_matches_reference_sql_on_small_tables(spark, small, name):
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_totals", "day_stamp", "hourly_totals", "report_time_parse", "exposure_report", "archive_misfiled"]
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, small, name):
+    fn, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(fn(spark, small), small, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
