@@ -33,11 +33,11 @@ POSITION_DEDUP_SQL = (
 def partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, records, redeliveries, offset and time range, and keys of each topic partition."""
     env = tables.envelopes(spark, tables_dir)
-    per_pos = env.groupBy(*POSITION).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("timestamp").alias("timestamp"),
-        F.first("key").alias("key"),
-        F.first("value").isNull().alias("null_value"),
+    # Copies of a position are identical rows, so grouping on the position with
+    # its timestamp, key and a null flag keeps one row per record and a
+    # fixed-width count buffer (the payload itself never enters the aggregation).
+    per_pos = env.groupBy(*POSITION, "timestamp", "key", F.col("value").isNull().alias("null_value")).agg(
+        F.count(F.lit(1)).alias("copies")
     )
     prof = per_pos.groupBy("topic", "partition").agg(
         F.sum("copies").alias("rows"),
