@@ -26,13 +26,14 @@ def first_seen_days(activity: DataFrame) -> DataFrame:
 def new_and_returning(activity: DataFrame) -> DataFrame:
     """Per day: devices first seen that day and other active devices.
 
-    ``activity`` has (dt, device_key, timestamp).  The per-device minimum is a
-    partial aggregation, and the join back is on device_key, so no single
-    device or day lands in one task.
+    ``activity`` has (dt, device_key).  Activity is first reduced to one row
+    per (day, device); each device's first day is then a window over its own
+    day rows (at most one per day, however busy the device), so there is no
+    self-join and the records are read once.
     """
-    daily = activity.groupBy("dt", "device_key").agg(F.min("timestamp").alias("_t"))
-    first = daily.groupBy("device_key").agg(F.min("dt").alias("first_dt"))
-    tagged = daily.join(first, "device_key")
+    daily = activity.select("dt", "device_key").distinct()
+    first = F.min("dt").over(Window.partitionBy("device_key"))
+    tagged = daily.withColumn("first_dt", first)
     return tagged.groupBy("dt").agg(
         F.count_if(F.col("dt") == F.col("first_dt")).alias("new_devices"),
         F.count_if(F.col("dt") != F.col("first_dt")).alias("returning_devices"),
