@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.fields import DEVICE_ID_TYPES, canonical_id, device_key
-from adpulse.functions.timefmt import day_text
 
 ID_FIELDS = list(DEVICE_ID_TYPES)
 
@@ -18,11 +17,6 @@ def with_device_ids(records: DataFrame) -> DataFrame:
     return out.withColumn("device_key", device_key({f: F.col(f) for f in ID_FIELDS}))
 
 
-def first_seen_days(activity: DataFrame) -> DataFrame:
-    """(device_key, first_dt) from rows of (device_key, timestamp)."""
-    return activity.groupBy("device_key").agg(day_text(F.min("timestamp")).alias("first_dt"))
-
-
 def new_and_returning(activity: DataFrame) -> DataFrame:
     """Per day: devices first seen that day and other active devices.
 

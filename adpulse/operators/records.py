@@ -96,11 +96,6 @@ def once(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def once_per_position(df: DataFrame) -> DataFrame:
-    """One row per record position."""
-    return df.dropDuplicates(POSITION)
-
-
 def classified(envelopes: DataFrame, source: str = DEFAULT_SOURCE_TAG) -> DataFrame:
     """Every record with clean fields, its archive line, and why it would be quarantined.
 
