@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.fields import POSITION
@@ -32,11 +33,13 @@ def stream_envelopes(
     max_files_per_trigger: int | None = None,
     **options: str,
 ) -> DataFrame:
-    """Stream topic records landed as files under ``path``.
+    """Stream topic records as envelopes.
 
-    The schema is declared, never inferred.  For a message broker source pass
-    ``fmt="kafka"`` and the connector's options; its ``value`` column must be
-    cast to string by the caller.
+    For files landed under ``path`` (a folder or glob) the schema is declared,
+    never inferred.  With ``fmt="kafka"`` the broker source is used
+    (``path`` is ignored; pass ``subscribe`` or ``assign``, the bootstrap
+    servers and ``startingOffsets`` as options) and its columns are mapped to
+    the envelope: key and value cast to strings, ``timestampType`` renamed.
     """
     reader = spark.readStream.format(fmt)
     if fmt != "kafka":
@@ -45,6 +48,17 @@ def stream_envelopes(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
+    if fmt == "kafka":
+        raw = reader.load()
+        return raw.select(
+            F.col("topic").cast("string").alias("topic"),
+            F.col("partition").cast("int").alias("partition"),
+            F.col("offset").cast("long").alias("offset"),
+            F.col("timestamp").cast("timestamp").alias("timestamp"),
+            F.col("timestampType").cast("int").alias("timestamp_type"),
+            F.col("key").cast("string").alias("key"),
+            F.col("value").cast("string").alias("value"),
+        )
     return reader.load(path)
 
 
