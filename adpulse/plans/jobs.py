@@ -24,6 +24,7 @@ from adpulse.plans.sqltext import over_clean_records
 from adpulse.plans.topic import GROUP_ID, MODULE
 from adpulse.sources import ledger as ledgers
 from adpulse.sources.envelopes import stream_envelopes
+from adpulse.streaming import daily as daily_stream
 from adpulse.streaming import job as stream_job
 from adpulse.streaming.job import JobPaths, JobSettings
 from adpulse.workspace import run_dir
@@ -329,28 +330,11 @@ def daily_totals_stream(spark: SparkSession, tables_dir: str, watermark: str = "
     open days.  Returns the totals table after the topic is read to its end.
     """
     root = run_dir(spark, "daily-stream")
-    s = envelope_stream(spark, tables_dir).withWatermark("timestamp", watermark)
-    s = s.dropDuplicatesWithinWatermark(POSITION)
-    c = records.clean(s).where(F.col("rt").isin(counts.COUNTED))
-    agg = c.groupBy(F.window("timestamp", "1 day").alias("w")).agg(
-        F.count_if(F.col("rt") == EXPOSURE).alias("exposure_amounts"),
-        F.count_if(F.col("rt") == CLICK).alias("click_amounts"),
-    )
-    out_path = f"{root}/daily_totals"
-
-    def upsert(df: DataFrame, _batch_id: int) -> None:
-        df.select("exposure_amounts", "click_amounts", day_text(F.col("w.start")).alias("dt")).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(out_path)
-
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    q = daily_stream.start(
+        envelope_stream(spark, tables_dir), f"{root}/daily_totals", f"{root}/_checkpoint", watermark,
+        available_now=True,
     )
     q.awaitTermination()
-    return spark.read.schema("exposure_amounts long, click_amounts long, dt string").parquet(out_path).select(
-        "dt", "exposure_amounts", "click_amounts"
-    )
+    if q.exception() is not None:
+        raise q.exception()
+    return daily_stream.read(spark, f"{root}/daily_totals")
