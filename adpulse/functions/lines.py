@@ -18,11 +18,11 @@ def encode_line(cols: list[Column], source: Column) -> Column:
 
 
 def line_safe(cols: list[Column]) -> Column:
-    """False when any field holds ';', a line feed or a carriage return."""
-    unsafe = F.lit(False)
-    for c in cols:
-        unsafe = unsafe | F.coalesce(c.rlike("[;\n\r]"), F.lit(False))
-    return ~unsafe
+    """False when any field holds ';', a line feed or a carriage return.
+
+    The fields are joined with NUL (nulls skipped) and searched once.
+    """
+    return ~F.concat_ws("\u0000", *cols).rlike("[;\n\r]")
 
 
 def strip_trailer(value: Column) -> Column:

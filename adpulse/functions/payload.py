@@ -29,10 +29,8 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
-# One object and nothing else around it but JSON white space.  The parser
-# stops after the first value, so text after the closing brace and a leading
-# byte-order mark are caught here.
-_ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
+# JSON white space, allowed around the object.
+_JSON_SPACE = " \t\n\r"
 
 EMPTY = "empty"
 MALFORMED = "malformed"
@@ -46,10 +44,12 @@ def parse_payload(value: Column) -> Column:
 
 def reject_reason(value: Column, parsed: Column) -> Column:
     """'empty', 'malformed' or null for a payload and its parsed struct."""
+    # One object and nothing else around it but JSON white space.  The parser
+    # stops after the first value, so text after the closing brace and a
+    # leading byte-order mark are caught by this shape test.
+    body = F.btrim(value, F.lit(_JSON_SPACE))
+    one_object = body.startswith("{") & body.endswith("}")
     return (
         F.when(is_blank(value), F.lit(EMPTY))
-        .when(
-            ~value.rlike(_ONE_OBJECT) | parsed.isNull() | parsed[CORRUPT].isNotNull(),
-            F.lit(MALFORMED),
-        )
+        .when(~one_object | parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit(MALFORMED))
     )
