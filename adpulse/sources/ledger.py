@@ -97,3 +97,19 @@ def regressions(ledger: DataFrame) -> DataFrame:
         "previous_offset",
         (F.col("previous_offset") - F.col("until_offset")).alias("moved_back"),
     )
+
+
+def starting_offsets(positions: DataFrame) -> str:
+    """The ``startingOffsets`` option of a broker stream, from a group's positions.
+
+    ``positions`` holds (topic, partition, position), one row per topic
+    partition, so the list brought to the driver is as long as the number of
+    partitions.  Partitions without a position start from the earliest
+    offset when the caller lists them with a null position.
+    """
+    import json
+
+    out: dict[str, dict[str, int]] = {}
+    for r in positions.select("topic", "partition", "position").collect():
+        out.setdefault(r.topic, {})[str(r.partition)] = -2 if r.position is None else int(r.position)
+    return json.dumps(out, sort_keys=True)

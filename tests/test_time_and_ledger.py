@@ -76,3 +76,10 @@ def test_next_positions_keep_idle_partitions_and_never_move_back(spark):
     old = spark.createDataFrame([("t", 0, 5), ("t", 1, 9), ("t", 2, 4)], "topic string, partition int, position long")
     got = {(r.partition, r.until_offset) for r in ledgers.next_positions(recs, old, "m", "g").collect()}
     assert got == {(0, 7), (1, 9), (2, 4)}
+
+
+def test_starting_offsets_seed_a_broker_stream_from_the_ledger(spark):
+    import json
+
+    pos = spark.createDataFrame([("a", 0, 12), ("a", 1, None), ("b", 0, 3)], "topic string, partition int, position long")
+    assert json.loads(ledgers.starting_offsets(pos)) == {"a": {"0": 12, "1": -2}, "b": {"0": 3}}
