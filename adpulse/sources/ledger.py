@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,8 +109,6 @@ def starting_offsets(positions: DataFrame) -> str:
     partitions.  Partitions without a position start from the earliest
     offset when the caller lists them with a null position.
     """
-    import json
-
     out: dict[str, dict[str, int]] = {}
     for r in positions.select("topic", "partition", "position").collect():
         out.setdefault(r.topic, {})[str(r.partition)] = -2 if r.position is None else int(r.position)
