@@ -27,10 +27,12 @@ def write_lines(
     """Write (dt, value) rows as text under ``root/dt=<day>/``.
 
     ``mode="append"`` adds files; ``days_only=True`` with ``mode="overwrite"``
-    replaces just the day folders present in ``lines``.  Rows are clustered by
-    day before writing so each task writes few files per day.
+    replaces just the day folders present in ``lines``.  Every task writes the
+    days it holds (Spark sorts each task's rows by day first), so a large day
+    is written by many tasks in parallel rather than funnelled into one;
+    ``compact`` merges the files of finished days later.
     """
-    w = lines.select("value", "dt").repartition("dt").sortWithinPartitions("dt").write.mode(mode)
+    w = lines.select("value", "dt").write.mode(mode)
     if compression:
         w = w.option("compression", compression)
     if days_only:
@@ -123,8 +125,8 @@ def compact(lines: DataFrame, dst: str, files_per_day: int = 1) -> None:
 
     Each line gets a slot in [0, files_per_day) and each (day, slot) becomes
     one write task, so a large day is split over several writers instead of
-    one.  ``dst`` must be a new location: the source is never rewritten in
-    place.
+    one; size ``files_per_day`` to the day (one file per few hundred MB).
+    ``dst`` must be a new location: the source is never rewritten in place.
     """
     slotted = lines.select(
         "dt", "value", F.pmod(F.xxhash64("dt", "value", *( ["file_name"] if "file_name" in lines.columns else [])), F.lit(files_per_day)).alias("_slot")
