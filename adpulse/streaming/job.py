@@ -218,10 +218,15 @@ def commit_positions(spark: SparkSession, ends: DataFrame, ledger_path: str, mod
 def start_records(
     spark: SparkSession, envelopes: DataFrame, paths: JobPaths, settings: JobSettings, available_now: bool
 ) -> StreamingQuery:
-    """The records query: topic stream to the decoded records table."""
+    """The records query: topic stream to the decoded records table.
+
+    The table is partitioned by day, so days that every sink has passed can
+    be expired by folder.
+    """
     return _trigger(
         decoded_records(envelopes, settings)
         .writeStream.format("parquet")
+        .partitionBy("dt")
         .option("path", paths.records)
         .option("checkpointLocation", paths.checkpoint("records")),
         settings,
