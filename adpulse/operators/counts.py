@@ -77,6 +77,27 @@ def report_rows(rows: DataFrame, code: str, prefix: str) -> DataFrame:
     )
 
 
+def report_rows_by_kind(rows: DataFrame) -> DataFrame:
+    """(dt, rt, amount, create_time, update_time) for exposures and clicks in one aggregation."""
+    return (
+        rows.where(F.col("rt").isin(COUNTED))
+        .withColumn("dt", day_text(F.col("timestamp")))
+        .groupBy("dt", "rt")
+        .agg(
+            F.count(F.lit(1)).alias("amount"),
+            F.min("timestamp").alias("create_time"),
+            F.max("timestamp").alias("update_time"),
+        )
+    )
+
+
+def split_report_rows(by_kind: DataFrame, code: str, prefix: str) -> DataFrame:
+    """One report's rows (``<prefix>_dt``, ``<prefix>_amounts``, times) from report_rows_by_kind."""
+    return by_kind.where(F.col("rt") == code).select(
+        F.col("dt").alias(f"{prefix}_dt"), F.col("amount").alias(f"{prefix}_amounts"), "create_time", "update_time"
+    )
+
+
 def sliding_windows(rows: DataFrame, length_minutes: int = 10, slide_minutes: int = 1) -> DataFrame:
     """Counts in windows [s, s + length) for every s on a slide boundary.
 

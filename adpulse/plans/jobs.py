@@ -194,11 +194,13 @@ def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     exp_t.initialise(tables.table(spark, tables_dir, "exposure_daily"))
     clk_t.initialise(tables.table(spark, tables_dir, "click_daily"))
     rows = counts.counted_rows(tables.envelopes(spark, tables_dir))
-    fresh = {}
-    for table, code in ((exp_t, EXPOSURE), (clk_t, CLICK)):
-        staged = f"{root}/_stage/{table.prefix}"
-        counts.report_rows(rows, code, table.prefix).write.parquet(staged)
-        fresh[table.prefix] = spark.read.parquet(staged)
+    staged = f"{root}/_stage/report_rows"
+    counts.report_rows_by_kind(rows).write.parquet(staged)
+    by_kind = spark.read.parquet(staged)
+    fresh = {
+        "exposure": counts.split_report_rows(by_kind, EXPOSURE, "exposure"),
+        "click": counts.split_report_rows(by_kind, CLICK, "click"),
+    }
     for _ in range(2):
         exp_t.upsert(fresh["exposure"])
         clk_t.upsert(fresh["click"])
