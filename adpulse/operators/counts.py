@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.fields import CLICK, EXPOSURE, POSITION
-from adpulse.functions.timefmt import US_PER_MINUTE, day_text
+from adpulse.functions.timefmt import US_PER_MINUTE, day_text, epoch_bucket
 from adpulse.operators.records import clean, once
 
 COUNTED = [EXPOSURE, CLICK]
@@ -41,8 +41,6 @@ def daily_totals(rows: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def batch_counts(rows: DataFrame, interval_seconds: int = 59) -> DataFrame:
     """(dt, bucket, rt, n): records per behaviour within each batch interval of each day."""
-    from adpulse.functions.timefmt import epoch_bucket
-
     keyed = rows.select(
         day_text(F.col("timestamp")).alias("dt"), epoch_bucket(F.col("timestamp"), interval_seconds).alias("bucket"), "rt"
     )

@@ -12,7 +12,7 @@ from adpulse.functions.timefmt import day_text
 from adpulse.operators import archive, records
 from adpulse.operators.records import once
 from adpulse.plans import tables
-from adpulse.plans.events import _CONCAT, _UNSAFE
+from adpulse.plans.events import LINE_SQL, UNSAFE_SQL
 from adpulse.plans.sqltext import over_clean_records
 from adpulse.plans.topic import GROUP_ID, MODULE
 from adpulse.sources import ledger as ledgers
@@ -158,7 +158,7 @@ def archive_compressed(spark: SparkSession, tables_dir: str, codec: str = "gzip"
 
 
 _SAFE_LINES_SQL = over_clean_records(
-    f""", safe AS (SELECT dt, {_CONCAT} || ';feed' AS value FROM clean WHERE NOT ({_UNSAFE}))"""
+    f""", safe AS (SELECT dt, {LINE_SQL} || ';feed' AS value FROM clean WHERE NOT ({UNSAFE_SQL}))"""
 )
 ARCHIVE_APPEND_SQL = _SAFE_LINES_SQL + "\nSELECT dt, value FROM safe"
 ARCHIVE_COMPRESSED_SQL = ARCHIVE_APPEND_SQL

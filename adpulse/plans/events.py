@@ -58,11 +58,12 @@ def delimited_encode(spark: SparkSession, tables_dir: str, source: str = DEFAULT
     return once(c.select(*POSITION, F.col("line").alias("value"), "line_safe"))
 
 
-_CONCAT = " || ';' || ".join(f"coalesce({f}, '\\N')" for f in EVENT_FIELDS)
-_UNSAFE = " OR ".join(f"coalesce(regexp_matches({f}, '[;\\n\\r]'), false)" for f in EVENT_FIELDS)
+# SQL fragments: the 12 fields joined as an archive line, and "the line is unsafe".
+LINE_SQL = " || ';' || ".join(f"coalesce({f}, '\\N')" for f in EVENT_FIELDS)
+UNSAFE_SQL = " OR ".join(f"coalesce(regexp_matches({f}, '[;\\n\\r]'), false)" for f in EVENT_FIELDS)
 DELIMITED_ENCODE_SQL = over_clean_records(
-    f"""SELECT topic, "partition", "offset", {_CONCAT} || ';feed' AS value,
-       NOT ({_UNSAFE}) AS line_safe FROM clean"""
+    f"""SELECT topic, "partition", "offset", {LINE_SQL} || ';feed' AS value,
+       NOT ({UNSAFE_SQL}) AS line_safe FROM clean"""
 )
 
 
@@ -143,7 +144,7 @@ REJECT_QUARANTINE_SQL = over_clean_records(
         WHERE reject_reason IS NOT NULL
         UNION ALL
         SELECT topic, "partition", "offset", "timestamp", value, '{UNSAFE_LINE}' FROM clean
-        WHERE {_UNSAFE}"""
+        WHERE {UNSAFE_SQL}"""
 )
 
 
@@ -166,7 +167,7 @@ def daily_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAILY_REJECT_COUNTS_SQL = over_clean_records(
     f""", q AS (
       SELECT "timestamp", reject_reason FROM decoded WHERE reject_reason IS NOT NULL
-      UNION ALL SELECT "timestamp", '{UNSAFE_LINE}' FROM clean WHERE {_UNSAFE}
+      UNION ALL SELECT "timestamp", '{UNSAFE_LINE}' FROM clean WHERE {UNSAFE_SQL}
     ), d AS (
       SELECT strftime("timestamp", '%Y-%m-%d') AS dt, count(*) AS n FROM rec GROUP BY 1
     )

@@ -19,7 +19,7 @@ from adpulse.operators import archive, counts, records, reports
 from adpulse.operators.records import once
 from adpulse.plans import tables
 from adpulse.plans.counts import DAILY_TOTALS_SQL
-from adpulse.plans.events import _UNSAFE
+from adpulse.plans.events import UNSAFE_SQL
 from adpulse.plans.sqltext import over_clean_records
 from adpulse.plans.topic import GROUP_ID, MODULE
 from adpulse.sources import ledger as ledgers
@@ -159,7 +159,7 @@ def tracking_batch_replay(spark: SparkSession, tables_dir: str, settings: JobSet
 
 TRACKING_JOB_SQL = over_clean_records(
     f""", q AS (SELECT topic, "partition", "offset" FROM decoded WHERE reject_reason IS NOT NULL
-              UNION ALL SELECT topic, "partition", "offset" FROM clean WHERE {_UNSAFE}),
+              UNION ALL SELECT topic, "partition", "offset" FROM clean WHERE {UNSAFE_SQL}),
        r AS (SELECT rec.*, strftime("timestamp", '%Y-%m-%d') AS dt,
                     (q.topic IS NOT NULL) AS is_rejected FROM rec
              LEFT JOIN q USING (topic, "partition", "offset"))
@@ -172,7 +172,7 @@ TRACKING_JOB_SQL = over_clean_records(
 
 
 STREAM_PIPELINE_SQL = over_clean_records(
-    f""", safe AS (SELECT dt FROM clean WHERE NOT ({_UNSAFE})),
+    f""", safe AS (SELECT dt FROM clean WHERE NOT ({UNSAFE_SQL})),
        a AS (SELECT dt, count(*) AS archived FROM safe GROUP BY dt),
        n AS (SELECT dt, count(*) FILTER (WHERE rt = '1') AS e, count(*) FILTER (WHERE rt = '2') AS c
              FROM clean GROUP BY dt)
