@@ -143,3 +143,15 @@ def test_quarantine_run_logs_accepted_and_rejected_counts(spark, odd, tmp_path):
     total = env.select("topic", "partition", "offset").distinct().count()
     assert log[0].records == total == log[0].accepted + log[0].rejected
     assert log[0].rejected == got.count()
+
+
+def test_compaction_into_several_files_keeps_every_line(spark, small, tmp_path):
+    lines = tables.archive_lines(spark, small)
+    dst = str(tmp_path / "compact3")
+    archive.compact(lines, dst, 3)
+    back = archive.read_archive_folder(spark, dst)
+    assert Counter((r.dt, r.value) for r in back.collect()) == Counter(
+        (r.dt, r.value) for r in lines.select("dt", "value").collect()
+    )
+    files = back.groupBy("dt").agg(F.count_distinct("file_name").alias("n")).collect()
+    assert all(1 <= r.n <= 3 for r in files)
