@@ -8,7 +8,7 @@ overwrite so only the chosen day folders are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.fields import EVENT_FIELDS
@@ -123,17 +123,20 @@ def misfiled(lines: DataFrame) -> DataFrame:
 def compact(lines: DataFrame, dst: str, files_per_day: int = 1) -> None:
     """Rewrite archive lines into ``files_per_day`` files per day folder under ``dst``.
 
-    Each line gets a slot in [0, files_per_day) and each (day, slot) becomes
-    one write task, so a large day is split over several writers instead of
-    one; size ``files_per_day`` to the day (one file per few hundred MB).
-    ``dst`` must be a new location: the source is never rewritten in place.
+    Each line gets a slot in [0, files_per_day) from a hash of the line, and
+    each (day, slot) pair is placed in a write task of its own with
+    ``repartitionById``, so every day ends up with exactly ``files_per_day``
+    files (fewer only when a day has fewer lines) and a large day is written
+    by that many tasks.  Size ``files_per_day`` to the day (one file per few
+    hundred MB).  ``dst`` must be a new location: the source is never
+    rewritten in place.
     """
-    slotted = lines.select(
-        "dt", "value", F.pmod(F.xxhash64("dt", "value", *( ["file_name"] if "file_name" in lines.columns else [])), F.lit(files_per_day)).alias("_slot")
-    )
-    groups = slotted.select("dt", "_slot").distinct().count() if files_per_day > 1 else None
-    if groups is None:
-        spread = slotted.repartition("dt")
-    else:
-        spread = slotted.repartitionByRange(groups, "dt", "_slot")
+    # One row per archive day: a short, calendar-bounded list.
+    days = lines.select("dt").distinct()
+    indexed = days.withColumn("_day", (F.row_number().over(Window.orderBy("dt")) - 1).cast("long"))
+    n_days = indexed.count()
+    extra = ["file_name"] if "file_name" in lines.columns else []
+    slot = F.pmod(F.xxhash64("dt", "value", *extra), F.lit(files_per_day))
+    placed = lines.join(indexed, "dt").withColumn("_pid", (F.col("_day") * files_per_day + slot).cast("int"))
+    spread = placed.repartitionById(max(1, n_days * files_per_day), F.col("_pid"))
     spread.select("value", "dt").write.mode("errorifexists").partitionBy("dt").text(dst)

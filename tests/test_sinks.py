@@ -153,5 +153,9 @@ def test_compaction_into_several_files_keeps_every_line(spark, small, tmp_path):
     assert Counter((r.dt, r.value) for r in back.collect()) == Counter(
         (r.dt, r.value) for r in lines.select("dt", "value").collect()
     )
-    files = back.groupBy("dt").agg(F.count_distinct("file_name").alias("n")).collect()
-    assert all(1 <= r.n <= 3 for r in files)
+    per_day = lines.groupBy("dt").count().collect()
+    files = {r.dt: r.n for r in back.groupBy("dt").agg(F.count_distinct("file_name").alias("n")).collect()}
+    for r in per_day:
+        assert 1 <= files[r.dt] <= 3
+        if r["count"] >= 10:
+            assert files[r.dt] == 3
