@@ -37,8 +37,12 @@ def spread_narrow_scan(envelopes: DataFrame) -> DataFrame:
     """
     if envelopes.isStreaming:
         return envelopes
-    cores = envelopes.sparkSession.sparkContext.defaultParallelism
-    if envelopes.rdd.getNumPartitions() * 2 < cores:
+    try:
+        cores = envelopes.sparkSession.sparkContext.defaultParallelism
+        splits = envelopes.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return envelopes
+    if splits * 2 < cores:
         return envelopes.repartition(cores)
     return envelopes
 
