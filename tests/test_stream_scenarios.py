@@ -125,3 +125,19 @@ def test_unsafe_and_broken_records_go_to_rejects_and_still_count(topic):
     assert (t.archived, t.rejected, t.exposure_amounts) == (0, 3, 1)
     rejects = topic.spark.read.parquet(topic.paths.rejects).select("reject_reason").collect()
     assert sorted(r.reject_reason for r in rejects) == ["empty", "malformed", "unsafe_line"]
+
+
+def test_stream_totals_equal_batch_replay_whatever_the_batch_cuts(spark, small, tmp_path):
+    from adpulse.plans import jobs, tables
+
+    landing = str(tmp_path / "landing")
+    tables.envelopes(spark, small).repartitionByRange(4, "timestamp").write.parquet(landing)
+    stream_paths = JobPaths(str(tmp_path / "stream"))
+    stream_job.run_to_end(spark, stream_envelopes(spark, landing, max_files_per_trigger=1), stream_paths)
+    batch_paths = JobPaths(str(tmp_path / "batch"))
+    jobs.seed_job(spark, small, batch_paths)
+    batch = sorted(tuple(r) for r in jobs.replay(spark, tables.envelopes(spark, small), batch_paths).collect())
+    assert sorted(tuple(r) for r in stream_job.read_totals(spark, stream_paths).collect()) == batch
+    assert sorted(tuple(r) for r in archive_ops.read_lines(spark, stream_paths.archive).collect()) == sorted(
+        tuple(r) for r in archive_ops.read_lines(spark, batch_paths.archive).collect()
+    )
