@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +113,7 @@ def write_archive(
         c.select(*POSITION, "timestamp", day_text(F.col("timestamp")).alias("dt"), "line", "value",
                  "quarantine_reason")
     )
-    stage_path = f"{rejects}_stage/{uuid.uuid4().hex}"
+    stage_path = f"{run_dir(spark, 'archive-stage')}/records"
     staged.write.parquet(stage_path)
     recs = spark.read.parquet(stage_path)
     lines = recs.where(F.col("quarantine_reason").isNull()).select("dt", F.col("line").alias("value"))
