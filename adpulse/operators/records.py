@@ -5,9 +5,10 @@
 filters that later queries place on the decoded fields (a pushed-down filter
 would otherwise re-parse each payload).
 
-Nothing here deduplicates: redelivered copies of a position are identical
-rows and decode identically, so callers project the few columns they need and
-then collapse copies, which keeps the dedup shuffle narrow.
+The decoding steps do not deduplicate: redelivered copies of a position are
+identical rows and decode identically, so callers project the few columns
+they need and then collapse copies with ``once``, which keeps the dedup
+shuffle narrow.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def clean(envelopes: DataFrame) -> DataFrame:
 
 
 def with_line(records: DataFrame, source: str = DEFAULT_SOURCE_TAG) -> DataFrame:
-    """Add the archive line ``value_line`` and its ``line_safe`` flag to clean records."""
+    """Add the archive line ``line`` and its ``line_safe`` flag to clean records."""
     fields = [F.col(f) for f in EVENT_FIELDS]
     return records.withColumn("line", encode_line(fields, F.lit(source))).withColumn(
         "line_safe", line_safe(fields)
