@@ -94,30 +94,3 @@ def star_edges(groups: DataFrame, group_cols: list[str]) -> DataFrame:
         .select(F.col("unified_id").alias("src"), "dst")
         .distinct()
     )
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(id, component_id): the smallest id reachable from each node.
-
-    Iterative min-label propagation over the undirected edges with pointer
-    jumping (each node also takes its label's label), which halves path
-    lengths every round.  Each round is checkpointed to cut the lineage, and
-    stops when no label changes.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        pushed = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), "label")
-        cand = pushed.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        hop = cand.alias("a").join(cand.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least("a.label", "b.label").alias("label")
-        )
-        new = hop.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("component_id"))

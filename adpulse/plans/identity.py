@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.fields import EXPOSURE, POSITION, normalize_code
 from adpulse.functions.timefmt import day_text
 from adpulse.operators import devices, identity, records
+from adpulse.operators.components import connected_components
 from adpulse.operators.records import once
 from adpulse.plans import tables
 from adpulse.plans.counts import CAMPAIGN_SQL
@@ -105,7 +106,7 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         identity.star_edges(by_record, POSITION)
     )
     nodes = links.select(F.col("unified_id").alias("id"))
-    comp = identity.connected_components(nodes, edges)
+    comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component_id").select(F.col("id").alias("unified_id"), "component_id", "size")
 

@@ -8,7 +8,7 @@ import pytest
 
 
 from adpulse.operators.attribution import attribute_clicks
-from adpulse.operators.identity import connected_components
+from adpulse.operators.components import connected_components
 from adpulse.operators.partitions import ahead_times, offset_gaps
 from tests.helpers import ts
 
@@ -111,3 +111,11 @@ def test_connected_components_match_union_find(spark):
         spark.createDataFrame(edges, "src long, dst long"),
     )
     assert {r.id: r.component_id for r in got.collect()} == want
+
+
+def test_components_of_a_long_chain_in_the_hardest_order(spark):
+    # Id 1 next to the largest: its label has to travel the whole chain.
+    ids = [1, *range(1000, 1, -1)]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = connected_components(spark.createDataFrame([(i,) for i in ids], "id long"), edges)
+    assert {r.component_id for r in got.collect()} == {1}
