@@ -14,19 +14,23 @@ candidates), which is cheaper than storing all shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.linking import linked_groups
+from adpulse.llm.linking import distinct_buckets, linked_groups
 from adpulse.llm.slotfilter import may_hold, slot_filter
 from adpulse.llm.words import NOT_SPACE, in_slices, mix, shingles, words_of
 
 #: Partitions of the shingle domain for each element of the largest set of a band.
 PARTITIONS_PER_ELEMENT = 0.4
+#: 64-bit words of a sketch.
+SKETCH_WORDS = 16
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -126,8 +130,25 @@ def _candidates(rows: DataFrame) -> DataFrame:
     ).select(F.col("s.signature").alias("bucket"), "id", "rank")
 
 
+def _sketch(elements: np.ndarray) -> np.ndarray:
+    """A bit for the parity of each of 1024 parts of a set: sketches differ in no more bits than sets in elements."""
+    odd = np.bincount((elements >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _near(percent: int) -> Callable[[Column, Column], Column]:
+    """Whether sizes and sketches allow two sets to link."""
+
+    def near(x: Column, y: Column) -> Column:
+        bits = (F.bit_count(x["sketch"][i].bitwiseXOR(y["sketch"][i])) for i in range(SKETCH_WORDS))
+        differ = reduce(add, bits)
+        return (100 + percent) * differ <= (100 - percent) * (x["size"] + y["size"])
+
+    return near
+
+
 def _sets_of(docs: DataFrame, key: str, text: str, size: int, chosen: DataFrame) -> DataFrame:
-    """(digest, elements) of the documents whose keys ``chosen`` has; a few others may come along."""
+    """(digest, elements, about) of the documents whose keys ``chosen`` has; a few others may come along."""
     table = slot_filter(chosen, "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,11 +161,13 @@ def _sets_of(docs: DataFrame, key: str, text: str, size: int, chosen: DataFrame)
             sets = [s for s in sets if len(s)]
             yield pa.record_batch(
                 [pa.array([_digest(s) for s in sets], pa.int64()),
-                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["digest", "elements"],
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                names=["digest", "elements", "sketch"],
             )
 
-    return docs.select(key, text).mapInArrow(run, "digest long, elements array<long>").dropDuplicates(["digest"])
+    found = docs.select(key, text).mapInArrow(run, "digest long, elements array<long>, sketch array<long>")
+    return found.select("digest", "elements", F.struct(F.size("elements").alias("size"), "sketch").alias("about"))
 
 
 def near_duplicates(
@@ -160,7 +183,7 @@ def near_duplicates(
     repeat a key get a row each.  Other columns of ``docs`` are not looked at.
     """
     sets = shingle_sets(docs, key, text, size).checkpoint()
-    buckets = _candidates(_signature_rows(docs, key, text, size, percent)).checkpoint()
+    buckets = distinct_buckets(_candidates(_signature_rows(docs, key, text, size, percent)).checkpoint()).checkpoint()
     chosen = (
         sets.join(buckets.select(F.col("id").alias("digest")).distinct(), "digest")
         .groupBy("digest").agg(F.min("key").alias("key"))
@@ -174,7 +197,9 @@ def near_duplicates(
         common = F.size(F.array_intersect("x", "y"))
         return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    groups = linked_groups(buckets, confirm).select(F.col("src").alias("digest"), F.col("dst").alias("group"))
+    about = elements.groupBy(F.col("digest").alias("id")).agg(F.first("about").alias("about"))
+    links = linked_groups(buckets.join(about, "id").checkpoint(), _near(percent), confirm)
+    groups = links.select(F.col("src").alias("digest"), F.col("dst").alias("group"))
     placed = sets.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest"))
     first = placed.where("group is not null").groupBy("group").agg(F.min("key").alias("first"))
     return placed.join(first, "group", "left").select(

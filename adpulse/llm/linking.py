@@ -4,46 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.operators.components import component_stars
 
 
-def _pairs(x: str, y: str) -> list:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+def distinct_buckets(buckets: DataFrame) -> DataFrame:
+    """Without buckets of one member, and one bucket for all that have the same members.
 
+    ``buckets`` has (bucket, id, ...).  Near copies meet in very many buckets,
+    nearly all of which say the same.
+    """
+    members = buckets.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
+        F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
+    )
+    kept = members.where("low != high").groupBy("n", "low", "high", "x", "y").agg(F.min("bucket").alias("bucket"))
+    return buckets.join(kept.select("bucket"), "bucket")
 
-def linked_groups(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def linked_groups(
+    buckets: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """(src, dst): each id linked to others, with the smallest id that links lead to.
 
-    ``buckets`` has (bucket, id, rank): ids that share a bucket may link.
+    ``buckets`` has (bucket, id, rank, about): ids that share a bucket may
+    link.  ``near`` tells from the ``about`` of two ids if they still may, and
     ``confirm`` gets pairs (a, b) and returns those that do.  First every
     member is compared with its bucket's leader, the member of the highest
     rank.  Members that this connects need no comparison with each other, so
     only pairs that are still apart follow, each of them once: groups of
     thousands of copies cost a comparison per member, and no link is lost.
     """
-    lead = buckets.groupBy("bucket").agg(F.max_by("id", F.struct("rank", "id")).alias("leader"))
-    led = buckets.join(lead, "bucket").select("bucket", "id", "leader").checkpoint()
-    tried = led.where("id != leader").select(*_pairs("id", "leader")).distinct()
-    first = confirm(tried).select(F.col("b").alias("src"), F.col("a").alias("dst")).checkpoint()
-    stars = component_stars(first)
-
-    group = stars.select(F.col("src").alias("id"), F.col("dst").alias("group"))
-    own = led.join(group, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    apart = (
-        own.join(group.select(F.col("id").alias("leader"), F.col("group").alias("led")), "leader", "left")
-        .where(F.col("group") != F.coalesce("led", "leader"))
-        .select("bucket", "id", "group")
-    )
-    others = own.select("bucket", F.col("id").alias("other"), F.col("group").alias("other_group"))
+    lead = buckets.groupBy("bucket").agg(F.max_by(F.struct("id", "about"), F.struct("rank", "id")).alias("lead"))
+    led = buckets.join(lead, "bucket")
+    pair = [F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")]
+    tried = led.where((F.col("id") != F.col("lead.id")) & near(F.col("about"), F.col("lead.about"))).select(*pair)
+    first = confirm(tried.distinct()).select(F.col("b").alias("src"), F.col("a").alias("dst")).checkpoint()
+    stars = component_stars(first).select(F.col("src").alias("id"), F.col("dst").alias("group"))
+
+    own = buckets.join(stars, "id", "left").withColumn("group", F.coalesce("group", "id")).checkpoint()
+    leading = own.groupBy("bucket").agg(F.max_by("group", F.struct("rank", "id")).alias("led"))
+    apart = own.join(leading, "bucket").where(F.col("group") != F.col("led")).select("bucket", "id", "group", "about")
+    others = own.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "about")))
     more = (
         apart.join(others, "bucket")
-        .where("group != other_group")
-        .select(*_pairs("id", "other"))
+        .where((F.col("group") != F.col("other_group")) & near(F.col("about"), F.col("other_about")))
+        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
         .distinct()
-        .join(tried, ["a", "b"], "left_anti")
     )
-    second = confirm(more).select(F.col("b").alias("src"), F.col("a").alias("dst")).checkpoint()
-    return component_stars(stars.unionByName(second))
+    second = confirm(more).select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    return component_stars(first.unionByName(second))

@@ -1,6 +1,6 @@
 """Words of whole Arrow columns as 64-bit hashes, without a Python step per word.
 
-Words are runs of bytes of one class, lower-cased from A to Z, and are hashed
+Words are runs of bytes of one class, on request with A to Z lower-cased, and are hashed
 with a rolling polynomial, so equal words have equal hashes in every task.
 UTF-8 bytes above 0x7F belong to every class, so no character is ever split.
 """
@@ -19,7 +19,8 @@ NOT_SPACE = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 #: Digits, the letters A to Z in either case, and every character beyond ASCII.
 ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint64) + np.uint64(1)
+_PLAIN = np.arange(1, 257, dtype=np.uint64)
+_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _PLAIN + np.uint64(32), _PLAIN)
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 16
 
@@ -28,7 +29,8 @@ _SEGMENT = 1 << 16
 class Words:
     """``hashes`` of all words of a column; row i has those from ``bounds[i]`` to ``bounds[i + 1]``.
 
-    ``starts`` and ``ends`` are the words' places in ``data``, the bytes of all rows.
+    ``starts`` and ``ends`` are the words' places in ``data``, the bytes of all rows, of which row i
+    has those from ``offsets[i]`` to ``offsets[i + 1]``.
     """
 
     hashes: np.ndarray
@@ -36,6 +38,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -56,7 +59,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = (_powers(b, 2 * _SEGMENT) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashed(values: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash per word: the sum of byte times power, shifted back to the word's own start."""
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
@@ -66,7 +69,7 @@ def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         n = int(ends[to - 1] - first)
         up, down = (_UP, _DOWN) if n <= len(_UP) else (_powers(b, n) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
         sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_LOWER[data[first : first + n]] * up[:n], out=sums[1:])
+        np.cumsum(values[data[first : first + n]] * up[:n], out=sums[1:])
         s, e = starts[at:to] - first, ends[at:to] - first
         out[at:to] = (sums[e] - sums[s]) * down[s]
         at = to
@@ -83,8 +86,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words_of(column: pa.Array, word_bytes: np.ndarray) -> Words:
-    """All words of a text column; ``word_bytes`` tells for each byte value if it belongs to words."""
+def words_of(column: pa.Array, word_bytes: np.ndarray, fold_case: bool = True) -> Words:
+    """All words of a text column; ``word_bytes`` tells for each byte value if it belongs to words.
+
+    With ``fold_case``, A to Z count as a to z.
+    """
     data, offsets = text_bytes(column)
     inside = word_bytes[data]
     first, last = inside.copy(), inside.copy()
@@ -93,7 +99,8 @@ def words_of(column: pa.Array, word_bytes: np.ndarray) -> Words:
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
     first[cuts], last[cuts - 1] = inside[cuts], inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(_hashed(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
+    hashes = _hashed(_LOWER if fold_case else _PLAIN, data, starts, ends)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], text: int, max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
