@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.chat_tree import build_tree, read_back
 from adpulse.llm.jaccard_join import near_duplicates
 from adpulse.llm.license_scan import scan_licenses
 from adpulse.llm.line_dedup import drop_repeated_lines
 from adpulse.llm.packing import pack
+from adpulse.llm.page_text import extract_text
 from adpulse.llm.phrase_index import contamination
 from adpulse.llm.quality_model import score_quality
 from adpulse.llm.quality_rules import judge_quality
@@ -81,3 +83,22 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), usable=~held_out
     )
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """Each conversation as read back from the tree of all conversations: checksums of its turns and of what is learned."""
+    path = tokenizer("byte_bpe_50k.json")
+    found = read_back(*build_tree(rows, path), path)
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join(F.transform("turns", lambda t: F.coalesce(t["learned"], F.lit(""))), "")
+    return found.select(
+        F.col("conv").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    found = extract_text(table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
