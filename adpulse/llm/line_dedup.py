@@ -18,7 +18,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.linking import distinct_buckets, linked_groups
+from adpulse.llm.linking import distinct_buckets, linked_groups, shared_buckets
+from adpulse.workspace import run_dir
 
 _SUMS = 21
 _LANES = sum(1 << (_SUMS * i) for i in range(3))
@@ -28,24 +29,24 @@ _BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 15))
 _FAR = 20
 
 
+def _words(line: Column) -> Column:
+    """A line's runs of digits, letters and characters beyond ASCII, in lower case."""
+    return F.array_remove(F.split(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+
+
 def _lines(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """(doc, at, line, words, plain): the lines of at least ``min_words`` words; ``line`` is the plain text's hash."""
+    """(doc, at, words, line): the lines of at least ``min_words`` words; ``line`` is a hash of the words."""
+    # The generator yields finished words, so that no later filter splits a line again.
     every = docs.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "raw")
-    )
-    plain = F.trim(F.regexp_replace(F.lower("raw"), r"[^\p{L}\p{N}]+", " "))
-    return (
-        every.select("doc", "at", plain.alias("plain"))
-        .select("doc", "at", "plain", F.split("plain", " ").alias("words"))
-        .where((F.col("plain") != "") & (F.size("words") >= min_words))
-        .withColumn("line", F.xxhash64("plain"))
+        F.col(key).alias("doc"), F.posexplode(F.transform(F.split(text, "\n"), _words)).alias("at", "words")
     )
+    return every.where(F.size("words") >= min_words).withColumn("line", F.xxhash64("words"))
 
 
 def _hashed_lines(lines: DataFrame) -> DataFrame:
     """(doc, at, line, simhash)."""
     fits = F.size("words") < 1 << _SUMS  # a longer line counts as one word, so only copies match it
-    words = F.when(fits, F.col("words")).otherwise(F.array("plain"))
+    words = F.when(fits, F.col("words")).otherwise(F.array(F.array_join("words", " ")))
     word = lines.select("doc", "at", "line", F.explode(words).alias("word")).withColumn("h", F.xxhash64("word"))
     sums = word.groupBy("doc", "at", "line").agg(
         F.count(F.lit(1)).alias("n"),
@@ -66,6 +67,16 @@ def _buckets(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(F.array(*pairs)).alias("bucket"), F.col("line").alias("id"), "simhash")
 
 
+def _texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame:
+    """(line, plain): the words of the ``chosen`` lines, read from their first occurrences."""
+    # A written table has a known size, by which Spark decides if it can go to all tasks.
+    table = run_dir(docs.sparkSession, "chosen_lines")
+    chosen.select("first.doc").distinct().write.parquet(table)
+    few = docs.join(docs.sparkSession.read.parquet(table), F.col(key) == F.col("doc"), "left_semi")
+    lines = _lines(few, key, text, 1).select("line", F.array_join("words", " ").alias("plain"))
+    return lines.join(chosen.select("line"), "line").groupBy("line").agg(F.first("plain").alias("plain"))
+
+
 def repeated_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 3, percent: int = 90
 ) -> DataFrame:
@@ -80,13 +91,10 @@ def repeated_lines(
     known = places.groupBy("line").agg(
         F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("simhash").alias("simhash")
     ).checkpoint()
-    buckets = distinct_buckets(_buckets(known)).select(
+    buckets = distinct_buckets(shared_buckets(_buckets(known)).checkpoint()).select(
         "bucket", "id", F.lit(0).alias("rank"), F.col("simhash").alias("about")
     ).checkpoint()
-    texts = (
-        lines.select("line", "plain").join(buckets.select(F.col("id").alias("line")).distinct(), "line")
-        .groupBy("line").agg(F.first("plain").alias("plain")).checkpoint()
-    )
+    texts = _texts(docs, key, text, known.join(buckets.select(F.col("id").alias("line")).distinct(), "line")).checkpoint()
 
     def near(x: Column, y: Column) -> Column:
         return F.bit_count(x.bitwiseXOR(y)) <= _FAR

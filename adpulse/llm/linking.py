@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators.components import component_stars
 
 
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of (bucket, id, ...) whose bucket has more than one id."""
+    own = Window.partitionBy("bucket")
+    ends = buckets.withColumns({"low": F.min("id").over(own), "high": F.max("id").over(own)})
+    return ends.where("low != high").drop("low", "high")
+
+
 def distinct_buckets(buckets: DataFrame) -> DataFrame:
     """Without buckets of one member, and one bucket for all that have the same members.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from adpulse.llm.bpe import WordTokens
+from adpulse.llm.bpe import word_tokens
 from adpulse.llm.words import in_slices
 
 #: In tokens of padding: what it costs to end a sequence inside a text, and inside a sentence.
@@ -75,11 +75,11 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer)
+        words, end = word_tokens(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         for part in in_slices(batches, 1, 1 << 23):
-            own = [np.array([*words.ids(t or ""), end_id], dtype="<u4") for t in part.column(1).to_pylist()]
-            ids, sizes = np.concatenate(own), np.array([len(x) for x in own])
+            own = [words.ids(t or "") + end for t in part.column(1).to_pylist()]
+            ids, sizes = np.frombuffer(b"".join(own), dtype="<u4"), np.array([len(x) // 4 for x in own])
             ends = np.cumsum(sizes)
             cuts = best_cuts(*_allowed(ends, np.flatnonzero(words.ends_sentence[ids]) + 1, length), length)
             starts = np.union1d(cuts[:-1], ends - sizes)

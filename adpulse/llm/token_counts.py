@@ -152,6 +152,12 @@ class TokenCounter:
         return np.diff(sums[np.searchsorted(starts, rows)]) + segments - 1
 
 
+@cache
+def token_counter(path: str) -> TokenCounter:
+    """One for each process, whose later tasks find most pieces known."""
+    return TokenCounter(path)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_bytes, n_tokens) for each row of ``docs``.
 
@@ -161,7 +167,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer)
+        counter = token_counter(tokenizer)
         for part in in_slices(batches, 1):
             texts = [t or "" for t in part.column(1).to_pylist()]
             sizes = [len(t.encode()) for t in texts]
