@@ -8,18 +8,14 @@ from pyspark.sql import types as T
 
 from adpulse.functions.fields import EVENT_FIELDS, is_blank
 
-CORRUPT = "_corrupt"
-
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in EVENT_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
+# A payload is parsed inside an array, before an element that marks its end.
+_END = "_end"
+_ELEMENTS = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*EVENT_FIELDS, _END]]))
 
 # Strict JSON: no single quotes, NaN, leading zeros, comments or raw control
-# characters; a record that fails to parse lands in the corrupt column.
+# characters; a record that fails to parse gives null.
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -37,19 +33,28 @@ MALFORMED = "malformed"
 UNSAFE_LINE = "unsafe_line"
 
 
+def _end_mark(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
+
+
 def parse_payload(value: Column) -> Column:
-    """Struct of the 12 event fields (strings) plus the corrupt-record text."""
-    return F.from_json(value, PAYLOAD_SCHEMA, STRICT_JSON)
+    """The payload's elements: the object itself and the end mark, if it is one strict JSON object.
+
+    The parser stops after the first JSON value it finds, so a payload alone
+    could have anything behind its first object.  In an array all of it is
+    read: two objects give a third element, and other text is an error.
+    """
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"'), _end_mark(value), F.lit('"}]'))
+    return F.from_json(marked, _ELEMENTS, STRICT_JSON)
 
 
-def reject_reason(value: Column, parsed: Column) -> Column:
-    """'empty', 'malformed' or null for a payload and its parsed struct."""
-    # One object and nothing else around it but JSON white space.  The parser
-    # stops after the first value, so text after the closing brace and a
-    # leading byte-order mark are caught by this shape test.
+def reject_reason(value: Column, elements: Column) -> Column:
+    """'empty', 'malformed' or null for a payload and its parsed elements."""
+    # The shape test tells a literal null from an object, and catches a leading byte-order mark.
     body = F.btrim(value, F.lit(_JSON_SPACE))
-    one_object = body.startswith("{") & body.endswith("}")
+    braces = body.startswith("{") & body.endswith("}")
+    whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == _end_mark(value))
     return (
         F.when(is_blank(value), F.lit(EMPTY))
-        .when(~one_object | parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit(MALFORMED))
+        .when(~braces | ~F.coalesce(whole, F.lit(False)), F.lit(MALFORMED))
     )

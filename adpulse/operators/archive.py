@@ -77,18 +77,18 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
     A repeated line is any copy beyond the first of an identical value in
     the same day; the first copy is counted in the smallest file name holding
-    it.  Copies are counted with partial aggregations, so even a line repeated
+    it.  Only digests of lines are shuffled, and copies are counted with partial aggregations, so even a line repeated
     millions of times never lands in one task as raw rows.
     """
     n = F.size(split_line(strip_trailer(F.col("value"))))
-    per_file = lines.groupBy("dt", "file_name", "value").agg(
+    per_file = lines.groupBy("dt", "file_name", F.md5("value").alias("digest")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("value").endswith("\t ")).alias("trailing_tab"),
         F.count_if(n < FIELDS_PER_LINE).alias("short_lines"),
         F.count_if(n > FIELDS_PER_LINE).alias("long_lines"),
     )
-    first_file = per_file.groupBy("dt", "value").agg(F.min("file_name").alias("_first"))
-    tagged = per_file.join(first_file, ["dt", "value"]).withColumn(
+    first_file = per_file.groupBy("dt", "digest").agg(F.min("file_name").alias("_first"))
+    tagged = per_file.join(first_file, ["dt", "digest"]).withColumn(
         "repeated", F.col("copies") - F.when(F.col("file_name") == F.col("_first"), 1).otherwise(0)
     )
     return tagged.groupBy("dt", "file_name").agg(
@@ -120,23 +120,35 @@ def misfiled(lines: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``_n``, numbering the lines of each day from 0 without gathering a day in one task.
+
+    Lines are numbered within (day, task), and the counts of the tasks before are added.
+    """
+    placed = lines.withColumn("_task", F.spark_partition_id()).checkpoint()
+    per_task = placed.groupBy("dt", "_task").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = F.sum("_lines").over(Window.partitionBy("dt").orderBy("_task")) - F.col("_lines")
+    own = F.row_number().over(Window.partitionBy("dt", "_task").orderBy("value")) - 1
+    return placed.withColumn("_own", own).join(per_task.select("dt", "_task", earlier.alias("_before")), ["dt", "_task"]).select(
+        *lines.columns, (F.col("_own") + F.col("_before")).alias("_n")
+    )
+
+
 def compact(lines: DataFrame, dst: str, files_per_day: int = 1) -> None:
     """Rewrite archive lines into ``files_per_day`` files per day folder under ``dst``.
 
-    Each line gets a slot in [0, files_per_day) from a hash of the line, and
-    each (day, slot) pair is placed in a write task of its own with
-    ``repartitionById``, so every day ends up with exactly ``files_per_day``
-    files (fewer only when a day has fewer lines) and a large day is written
-    by that many tasks.  Size ``files_per_day`` to the day (one file per few
-    hundred MB).  ``dst`` must be a new location: the source is never
-    rewritten in place.
+    The lines of a day are dealt to its files in turn, and each (day, file)
+    has a write task of its own, so every day gets exactly ``files_per_day``
+    files of equal length (fewer only when it has fewer lines).  Size
+    ``files_per_day`` to the day (one file per few hundred MB).  ``dst`` must
+    be a new location: the source is never rewritten in place.
     """
     # One row per archive day: a short, calendar-bounded list.
     days = lines.select("dt").distinct()
     indexed = days.withColumn("_day", (F.row_number().over(Window.orderBy("dt")) - 1).cast("long"))
     n_days = indexed.count()
-    extra = ["file_name"] if "file_name" in lines.columns else []
-    slot = F.pmod(F.xxhash64("dt", "value", *extra), F.lit(files_per_day))
-    placed = lines.join(indexed, "dt").withColumn("_pid", (F.col("_day") * files_per_day + slot).cast("int"))
+    slot = F.col("_n") % files_per_day if files_per_day > 1 else F.lit(0)
+    dealt = _numbered(lines) if files_per_day > 1 else lines
+    placed = dealt.join(indexed, "dt").withColumn("_pid", (F.col("_day") * files_per_day + slot).cast("int"))
     spread = placed.repartitionById(max(1, n_days * files_per_day), F.col("_pid"))
     spread.select("value", "dt").write.mode("errorifexists").partitionBy("dt").text(dst)

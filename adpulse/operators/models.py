@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,13 +33,13 @@ def device_type(cols: dict) -> F.Column:
     return expr.otherwise(F.lit("none"))
 
 
-def fit_click_model(train: DataFrame, max_iter: int = 30, reg: float = 0.01):
-    """Logistic regression on one-hot campaign, channel, hour and device type."""
+def fit_click_model(train: DataFrame, max_iter: int = 30, reg: float = 0.01, features: int = 1 << 14):
+    """Logistic regression on campaign, channel, hour and device type.
+
+    Values are hashed into ``features`` columns, so free campaign texts need no list of all of them.
+    """
     stages = [
-        StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL], outputCol="features"),
+        FeatureHasher(inputCols=CATEGORICAL, outputCol="features", numFeatures=features),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=reg),
     ]
     return Pipeline(stages=stages).fit(train)
@@ -48,23 +48,25 @@ def fit_click_model(train: DataFrame, max_iter: int = 30, reg: float = 0.01):
 def daily_scores(scored: DataFrame) -> DataFrame:
     """Per day: exposures, clicked exposures, expected clicks, log loss and ROC AUC.
 
-    AUC uses the rank-sum identity over each day's scores, so it is computed
-    with a window and an aggregation rather than on the driver.
+    Exposures of equal features have equal scores, so they are counted by
+    score first.  AUC ranks these few distinct scores of a day (the rank-sum
+    identity, ties at their mean rank).
     """
     p = vector_to_array("probability")[1]
-    s = scored.select("dt", F.col("label").cast("double").alias("y"), p.alias("p"))
-    ranked = s.withColumn("r", F.rank().over(Window.partitionBy("dt").orderBy("p")))
-    # Average ranks over ties: rank r spans r .. r + ties - 1.
-    ties = Window.partitionBy("dt", "p")
-    ranked = ranked.withColumn("r", F.col("r") + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
+    by_score = scored.select("dt", F.col("label").cast("double").alias("y"), p.alias("p")).groupBy("dt", "p").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")
+    )
+    upto = F.sum("n").over(Window.partitionBy("dt").orderBy("p"))
+    ranked = by_score.withColumn("r", upto - (F.col("n") - 1) / 2.0)
     eps = 1e-12
+    loss = -(F.col("y") * F.log(F.greatest("p", F.lit(eps)))
+             + (F.col("n") - F.col("y")) * F.log(F.greatest(1 - F.col("p"), F.lit(eps))))
     agg = ranked.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("exposures"),
+        F.sum("n").alias("exposures"),
         F.sum("y").cast("long").alias("clicked"),
-        F.sum("p").alias("expected_clicks"),
-        F.avg(-(F.col("y") * F.log(F.greatest("p", F.lit(eps)))
-                + (1 - F.col("y")) * F.log(F.greatest(1 - F.col("p"), F.lit(eps))))).alias("log_loss"),
-        F.sum(F.when(F.col("y") == 1, F.col("r"))).alias("_rsum"),
+        F.sum(F.col("p") * F.col("n")).alias("expected_clicks"),
+        (F.sum(loss) / F.sum("n")).alias("log_loss"),
+        F.sum(F.col("y") * F.col("r")).alias("_rsum"),
     )
     npos, nneg = F.col("clicked"), F.col("exposures") - F.col("clicked")
     auc = (F.col("_rsum") - npos * (npos + 1) / 2) / (npos * nneg)

@@ -13,7 +13,7 @@ shuffle narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.fields import (
@@ -23,44 +23,24 @@ from adpulse.functions.fields import (
     blank_to_null,
 )
 from adpulse.functions.lines import encode_line, line_safe
-from adpulse.functions.payload import CORRUPT, UNSAFE_LINE, parse_payload, reject_reason
+from adpulse.functions.payload import UNSAFE_LINE, parse_payload, reject_reason
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def spread_narrow_scan(envelopes: DataFrame) -> DataFrame:
-    """Round-robin a batch input that yields far fewer splits than the session has cores.
-
-    Parsing JSON is the costly step, and a table stored as one large row group
-    would otherwise be parsed by a single task.  Large tables already yield
-    many splits and are left exactly as scanned, so this never adds a shuffle
-    at scale.
-    """
-    if envelopes.isStreaming:
-        return envelopes
-    try:
-        cores = envelopes.sparkSession.sparkContext.defaultParallelism
-        splits = envelopes.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return envelopes
-    if splits * 2 < cores:
-        return envelopes.repartition(cores)
-    return envelopes
-
-
 def decoded(envelopes: DataFrame) -> DataFrame:
     """Envelope columns, the 12 fields as decoded (untrimmed) and reject_reason.
 
     Rejected rows carry null fields.  The reason is computed in a second
     generator for the same reason as the parse: each check runs once per row.
     """
-    envelopes = spread_narrow_scan(envelopes)
     cols = [c for c in ENVELOPE_COLUMNS if c in envelopes.columns]
-    parsed = envelopes.select(*cols, F.inline(F.array(parse_payload(F.col("value")))))
-    reason = reject_reason(F.col("value"), F.struct(*[F.col(f) for f in EVENT_FIELDS], F.col(CORRUPT)))
+    elements = F.struct(parse_payload(F.col("value")).alias("_elements"))
+    parsed = envelopes.select(*cols, F.inline(F.array(elements)))
+    event = F.get("_elements", F.lit(0))
     labelled = F.struct(
-        *[F.col(f) for f in EVENT_FIELDS],
-        reason.alias("reject_reason"),
+        *[event[f].alias(f) for f in EVENT_FIELDS],
+        reject_reason(F.col("value"), F.col("_elements")).alias("reject_reason"),
     )
     out = parsed.select(*cols, F.inline(F.array(labelled)))
     rejected = F.col("reject_reason").isNotNull()
@@ -121,6 +101,15 @@ def classified(envelopes: DataFrame, source: str = DEFAULT_SOURCE_TAG) -> DataFr
     )
 
 
+def line_or_payload() -> list[Column]:
+    """``line`` of classified records that are archived and ``value`` of those set aside, else nulls.
+
+    Each record needs only one of them, so staged tables hold no payload that the archive line repeats.
+    """
+    aside = F.col("quarantine_reason").isNotNull()
+    return [F.when(~aside, F.col("line")).alias("line"), F.when(aside, F.col("value")).alias("value")]
+
+
 def quarantine(envelopes: DataFrame) -> DataFrame:
     """Records set aside: undecodable payloads and clean records with unsafe lines."""
     c = classified(envelopes)

@@ -26,7 +26,7 @@ def write_rejects(spark: SparkSession, envelopes: DataFrame, rejects: str, run_l
     run_id = uuid.uuid4().hex
     c = records.classified(envelopes)
     staged = once(
-        c.select(*POSITION, "timestamp", "value", F.col("quarantine_reason").alias("reject_reason"))
+        c.select(*POSITION, "timestamp", records.line_or_payload()[1], F.col("quarantine_reason").alias("reject_reason"))
     ).withColumn("dt", day_text(F.col("timestamp")))
     stage_path = f"{stage}/{run_id}"
     staged.write.parquet(stage_path)

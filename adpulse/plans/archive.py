@@ -110,8 +110,8 @@ def write_archive(
         return
     c = records.classified(envelopes)
     staged = once(
-        c.select(*POSITION, "timestamp", day_text(F.col("timestamp")).alias("dt"), "line", "value",
-                 "quarantine_reason")
+        c.select(*POSITION, "timestamp", day_text(F.col("timestamp")).alias("dt"), "quarantine_reason",
+                 *records.line_or_payload())
     )
     stage_path = f"{run_dir(spark, 'archive-stage')}/records"
     staged.write.parquet(stage_path)
@@ -192,8 +192,15 @@ def rebuild_days(envelopes: DataFrame, root: str, days: DataFrame) -> None:
     dataset, so it too ends up holding exactly what the topic gives for it.
     """
     chosen = days.select("dt").distinct()
-    lines = safe_lines(envelopes).join(chosen, "dt", "left_semi")
-    spark = lines.sparkSession
+    spark = envelopes.sparkSession
+    # Records of other days are left out before any payload is parsed; the time range lets the scan skip files.
+    first, last = chosen.agg(F.min("dt"), F.max("dt")).first()
+    of_days = envelopes.where(
+        (F.col("timestamp") >= F.to_timestamp(F.lit(f"{first} 00:00:00 +00:00"), "yyyy-MM-dd HH:mm:ss XXX"))
+        & (F.col("timestamp") < F.to_timestamp(F.lit(f"{last} 00:00:00 +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
+           + F.expr("interval 24 hours"))
+    ).join(chosen, day_text(F.col("timestamp")) == F.col("dt"), "left_semi") if first else envelopes.limit(0)
+    lines = safe_lines(of_days)
     staged = f"{run_dir(spark, 'archive-rebuild-stage')}/lines"
     lines.write.parquet(staged)
     rebuilt = spark.read.parquet(staged)

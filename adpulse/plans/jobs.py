@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,15 +46,16 @@ def envelope_stream(spark: SparkSession, tables_dir: str, **options) -> DataFram
 def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic read to its end as a stream, each record position once."""
     root = run_dir(spark, "stream-source")
-    deduped = stream_job.deduplicated(envelope_stream(spark, tables_dir), "1 hour")
+    deduped = stream_job.deduplicated(envelope_stream(spark, tables_dir))
     out = deduped.select(*POSITION, F.col("timestamp").alias("event_time"), "key", "value")
-    q = (
+    writer = (
         out.writeStream.format("parquet")
         .option("path", f"{root}/records")
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    with stream_job.state_on_disk(spark):
+        q = writer.start()
     q.awaitTermination()
     return spark.read.schema(out.schema).parquet(f"{root}/records")
 
@@ -122,7 +124,7 @@ def replay(spark: SparkSession, envelopes: DataFrame, paths: JobPaths, settings:
     """
     c = records.classified(envelopes, settings.source).withColumn("dt", day_text(F.col("timestamp")))
     staged = once(
-        c.select(*POSITION, "timestamp", "dt", "rt", "reject_reason", "quarantine_reason", "line", "value")
+        c.select(*POSITION, "timestamp", "dt", "rt", "reject_reason", "quarantine_reason", *records.line_or_payload())
     )
     stage_path = f"{paths.root}/_stage/{uuid.uuid4().hex}"
     staged.write.parquet(stage_path)
@@ -275,6 +277,51 @@ def report_backfill_from_archive(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.as_long_form(exp_t.read(spark), clk_t.read(spark))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def add_unread(spark: SparkSession, envelopes: DataFrame, paths: JobPaths, module: str, group_id: str) -> DataFrame:
+    """Add the records past the group's committed positions to the reports, then commit; returns new counts per day.
+
+    What the reports become is worked out and stored first, under a name made
+    from the positions it starts at.  A run that broke off before its commit
+    starts at the same positions, finds these rows and writes them again, so
+    no record is added twice.
+    """
+    positions = ledgers.group_positions(ledgers.read_ledger(spark, paths.ledger), module, group_id)
+    start = positions.agg(F.bit_xor(F.xxhash64("topic", "partition", "position"))).first()[0] or 0
+    stage = f"{paths.root}/_stage/from-{start & (2**64 - 1):016x}"
+    if not _exists(spark, f"{stage}/ready"):
+        fresh = ledgers.unread(envelopes, positions)
+        counts.counted_rows(fresh).write.mode("overwrite").parquet(f"{stage}/unread")
+        rows = spark.read.parquet(f"{stage}/unread")
+        counts.daily_totals(rows).select(
+            "dt", F.col("exposure_amounts").alias("new_exposures"), F.col("click_amounts").alias("new_clicks")
+        ).write.mode("overwrite").parquet(f"{stage}/new_counts")
+        for table, code in ((paths.exposure, EXPOSURE), (paths.click, CLICK)):
+            delta = counts.report_rows(rows, code, table.prefix).alias("d")
+            delta.join(table.read(spark).alias("s"), table.key, "left").select(
+                table.key,
+                (F.coalesce(F.col(f"s.{table.amount}"), F.lit(0)) + F.col(f"d.{table.amount}")).alias(table.amount),
+                F.least("s.create_time", "d.create_time").alias("create_time"),
+                F.greatest("s.update_time", "d.update_time").alias("update_time"),
+            ).write.mode("overwrite").parquet(f"{stage}/{table.prefix}")
+        fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset")).write.mode(
+            "overwrite").parquet(f"{stage}/ends")
+        spark.createDataFrame([("ready",)], "value string").write.mode("overwrite").text(f"{stage}/ready")
+    for table in (paths.exposure, paths.click):
+        table.upsert(spark.read.parquet(f"{stage}/{table.prefix}"))
+    stream_job.commit_positions(spark, spark.read.parquet(f"{stage}/ends"), paths.ledger, module, group_id)
+    return spark.read.parquet(f"{stage}/new_counts")
+
+
 def incremental_ledger_run(
     spark: SparkSession, tables_dir: str, module: str = MODULE, group_id: str = GROUP_ID
 ) -> DataFrame:
@@ -285,33 +332,7 @@ def incremental_ledger_run(
     """
     paths = JobPaths(run_dir(spark, "incremental"))
     seed_job(spark, tables_dir, paths)
-    env = tables.envelopes(spark, tables_dir)
-    positions = ledgers.group_positions(ledgers.read_ledger(spark, paths.ledger), module, group_id)
-    fresh = ledgers.unread(env, positions)
-    rows_path = f"{paths.root}/_stage/unread_counted"
-    counts.counted_rows(fresh).write.parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
-    new = counts.daily_totals(rows).select(
-        "dt", F.col("exposure_amounts").alias("new_exposures"), F.col("click_amounts").alias("new_clicks")
-    )
-    new_path = f"{paths.root}/new_counts"
-    new.write.parquet(new_path)
-    new = spark.read.parquet(new_path)
-    for table, code in ((paths.exposure, EXPOSURE), (paths.click, CLICK)):
-        delta = counts.report_rows(rows, code, table.prefix)
-        stored = table.read(spark).alias("s")
-        merged = delta.alias("d").join(stored, table.key, "left").select(
-            table.key,
-            (F.coalesce(F.col(f"s.{table.amount}"), F.lit(0)) + F.col(f"d.{table.amount}")).alias(table.amount),
-            F.least("s.create_time", "d.create_time").alias("create_time"),
-            F.greatest("s.update_time", "d.update_time").alias("update_time"),
-        )
-        staged = f"{paths.root}/_stage/{table.prefix}"
-        merged.write.parquet(staged)
-        table.upsert(spark.read.parquet(staged))
-    ends = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    stream_job.commit_positions(spark, ends, paths.ledger, module, group_id)
-    return new
+    return add_unread(spark, tables.envelopes(spark, tables_dir), paths, module, group_id)
 
 
 INCREMENTAL_LEDGER_RUN_SQL = over_clean_records(

@@ -183,7 +183,7 @@ def field_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.col("text")
     blank = text.isNotNull() & is_blank(text)
     low = "[\\x00-\\x20]"
-    padded = text.isNotNull() & ~blank & (text.rlike("^" + low) | text.rlike(low + "$"))
+    padded = text.isNotNull() & ~blank & (text.rlike("^" + low) | text.rlike(low + r"\z"))
     return stacked.groupBy("field").agg(
         F.count_if(text.isNull()).alias("missing"),
         F.count_if(blank).alias("blank"),

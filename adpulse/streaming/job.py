@@ -16,20 +16,25 @@ and three queries that stream from that table:
   payload, also a file sink;
 * **totals**: one streaming aggregation keyed by day (and by topic partition
   for read positions) in update mode.  Each micro-batch upserts the changed
-  days' absolute totals into the job totals and both report tables, then
-  commits the next offsets to the ledger, so a replayed batch rewrites the
-  same rows.
+  days' absolute totals into the job totals and both report tables, so a
+  replayed batch rewrites the same rows.
 
-Redelivered copies of a position are dropped by a deduplication whose state
-expires on arrival time, not event time: a record stamped days late still
+Read positions are committed to the ledger when all three have finished what
+lies before them.
+
+Redelivered copies of a position are dropped whenever they arrive: every
+position seen stays in the state store on disk.  A record stamped days late
 counts under its own day.  The aggregation state is one row per day and one
 per topic partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +62,8 @@ class JobPaths:
     """Locations of everything the tracking job writes."""
 
     root: str
+    #: Names a run with checkpoints of its own, such as one that starts again from ledger positions.
+    run: str = ""
 
     @property
     def archive(self) -> str:
@@ -84,10 +91,20 @@ class JobPaths:
 
     @property
     def records(self) -> str:
-        return f"{self.root}/records"
+        return f"{self.root}/records{self.run}"
 
     def checkpoint(self, query: str) -> str:
-        return f"{self.root}/_checkpoints/{query}"
+        return f"{self.root}/_checkpoints{self.run}/{query}"
+
+    @property
+    def ends(self) -> str:
+        """The end of what the totals hold of each topic partition, a row per change."""
+        return f"{self.root}/_ends{self.run}"
+
+    @property
+    def base(self) -> str:
+        """The totals stored before this run."""
+        return f"{self.root}/_base{self.run}"
 
 
 @dataclass(frozen=True)
@@ -95,14 +112,30 @@ class JobSettings:
     module: str = "adtrack"
     group_id: str = "adtrack-report"
     source: str = DEFAULT_SOURCE_TAG
-    redelivery_window: str = "1 hour"
     trigger_seconds: int = 59
+    #: For a new run that starts from ledger positions: its counts add to the stored totals, which otherwise
+    #: are replaced by those of a run over the whole topic.
+    add_to_stored: bool = False
+
+
+def deduplicated(envelopes: DataFrame) -> DataFrame:
+    """Each position once, however late a copy of it is delivered."""
+    return envelopes.dropDuplicates(POSITION)
+
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, beyond what memory holds.
 
-def deduplicated(envelopes: DataFrame, window: str) -> DataFrame:
-    """Drop redelivered copies of a position seen within ``window`` of arrival."""
-    arrived = envelopes.withColumn("_arrival", F.current_timestamp())
-    return arrived.withWatermark("_arrival", window).dropDuplicatesWithinWatermark(POSITION)
+    A query takes its settings when it starts, so the session's own are put back.
+    """
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
 
 
 RECORD_SCHEMA = T.StructType(
@@ -126,7 +159,7 @@ def decoded_records(envelopes: DataFrame, settings: JobSettings) -> DataFrame:
 
     The raw payload is kept only for quarantined records.
     """
-    c = records.classified(deduplicated(envelopes, settings.redelivery_window), settings.source)
+    c = records.classified(deduplicated(envelopes), settings.source)
     return c.select(
         *POSITION,
         "timestamp",
@@ -134,8 +167,7 @@ def decoded_records(envelopes: DataFrame, settings: JobSettings) -> DataFrame:
         "rt",
         "reject_reason",
         "quarantine_reason",
-        F.when(F.col("quarantine_reason").isNull(), F.col("line")).alias("line"),
-        F.when(F.col("quarantine_reason").isNotNull(), F.col("value")).alias("value"),
+        *records.line_or_payload(),
     )
 
 
@@ -174,11 +206,53 @@ def totals_rows(classified: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot(read: Callable[[], DataFrame], spark: SparkSession) -> DataFrame | None:
+    """A small table as it is now, or None before its first write; later writes don't change it."""
+    try:
+        table = read()
+        return spark.createDataFrame(table.collect(), table.schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def keep_base(spark: SparkSession, paths: JobPaths) -> None:
+    """Store the totals that this run adds to, once: a restart of the run finds them."""
+    totals, exposures, clicks = (
+        _snapshot(read, spark) for read in (lambda: read_totals(spark, paths), lambda: paths.exposure.read(spark),
+                                             lambda: paths.click.read(spark))
+    )
+    totals = totals or spark.createDataFrame([], TOTALS_SCHEMA)
+    exposures = exposures or spark.createDataFrame([], paths.exposure.schema)
+    clicks = clicks or spark.createDataFrame([], paths.click.schema)
+    e = exposures.select(F.col("exposure_dt").alias("dt"), "exposure_amounts",
+                         F.col("create_time").alias("exposure_first"), F.col("update_time").alias("exposure_last"))
+    c = clicks.select(F.col("click_dt").alias("dt"), "click_amounts",
+                      F.col("create_time").alias("click_first"), F.col("update_time").alias("click_last"))
+    stored = totals.select("dt", "archived", "rejected").join(e, "dt", "full_outer").join(c, "dt", "full_outer")
+    stored.write.mode("ignore").parquet(paths.base)
+
+
+def with_base(days: DataFrame, base: DataFrame) -> DataFrame:
+    """Each day's totals and times with those of ``base`` added."""
+    sums = ["archived", "rejected", "exposure_amounts", "click_amounts"]
+    both = days.alias("d").join(base.alias("b"), "dt", "left")
+    return both.select(
+        "dt",
+        *((F.col(f"d.{c}") + F.coalesce(f"b.{c}", F.lit(0))).alias(c) for c in sums),
+        *(F.least(f"d.{c}", f"b.{c}").alias(c) for c in ("exposure_first", "click_first")),
+        *(F.greatest(f"d.{c}", f"b.{c}").alias(c) for c in ("exposure_last", "click_last")),
+    )
+
+
 def apply_totals(spark: SparkSession, changed: DataFrame, paths: JobPaths, settings: JobSettings) -> None:
-    """Upsert changed days into the totals and report tables, then commit read positions."""
+    """Upsert changed days into the totals and report tables, then note how far the topic was counted."""
     changed = changed.persist()
     try:
         days = changed.where(F.col("kind") == "day")
+        if settings.add_to_stored:
+            days = with_base(days, spark.read.parquet(paths.base))
         days.select("archived", "rejected", "exposure_amounts", "click_amounts", "dt").write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(paths.totals)
@@ -193,7 +267,7 @@ def apply_totals(spark: SparkSession, changed: DataFrame, paths: JobPaths, setti
         )
         paths.click.upsert(clk)
         ends = changed.where(F.col("kind") == "part").select("topic", "partition", "end_offset")
-        commit_positions(spark, ends, paths.ledger, settings.module, settings.group_id)
+        ends.write.mode("append").parquet(paths.ends)
     finally:
         changed.unpersist()
 
@@ -215,6 +289,30 @@ def commit_positions(spark: SparkSession, ends: DataFrame, ledger_path: str, mod
     ).write.mode("append").parquet(ledger_path)
 
 
+def reached(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """(topic, partition, end_offset) up to which the totals have counted."""
+    return spark.read.parquet(paths.ends).groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
+
+
+def commit_finished(
+    spark: SparkSession, sinks: list[StreamingQuery], paths: JobPaths, settings: JobSettings = JobSettings()
+) -> None:
+    """Commit the read positions that the archive, rejects and totals have all passed.
+
+    Takes the positions that the totals have reached, waits until every query
+    in ``sinks`` has processed what it had until then, and commits.  A query
+    that failed raises its error here, and nothing is committed.
+    """
+    ends = _snapshot(lambda: reached(spark, paths), spark)
+    for q in sinks:
+        if q.isActive:
+            q.processAllAvailable()
+        if q.exception() is not None:
+            raise q.exception()
+    if ends is not None:
+        commit_positions(spark, ends, paths.ledger, settings.module, settings.group_id)
+
+
 def start_records(
     spark: SparkSession, envelopes: DataFrame, paths: JobPaths, settings: JobSettings, available_now: bool
 ) -> StreamingQuery:
@@ -223,7 +321,7 @@ def start_records(
     The table is partitioned by day, so days that every sink has passed can
     be expired by folder.
     """
-    return _trigger(
+    writer = _trigger(
         decoded_records(envelopes, settings)
         .writeStream.format("parquet")
         .partitionBy("dt")
@@ -231,13 +329,17 @@ def start_records(
         .option("checkpointLocation", paths.checkpoint("records")),
         settings,
         available_now,
-    ).start()
+    )
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def start_sinks(
     spark: SparkSession, paths: JobPaths, settings: JobSettings, available_now: bool
 ) -> list[StreamingQuery]:
     """The archive, rejects and totals queries, streaming from the decoded records table."""
+    if settings.add_to_stored:
+        keep_base(spark, paths)
     recs = spark.readStream.schema(RECORD_SCHEMA).parquet(paths.records)
     archive_q = _trigger(
         recs.where(F.col("quarantine_reason").isNull())
@@ -280,7 +382,9 @@ def start(
     """Start the records query and the three sink queries over a stream of envelopes.
 
     The sink queries read the records table once it exists, so the records
-    query runs its first micro-batch before they start.
+    query runs its first micro-batch before they start.  Call
+    ``commit_finished`` with the sink queries, the last three, to commit read
+    positions.
     """
     records_q = start_records(spark, envelopes, paths, settings, available_now)
     while records_q.isActive and records_q.lastProgress is None:
@@ -300,10 +404,13 @@ def _await(queries: list[StreamingQuery]) -> None:
 def run_to_end(spark: SparkSession, envelopes: DataFrame, paths: JobPaths, settings: JobSettings = JobSettings()) -> None:
     """Process everything available now and stop (resuming from the checkpoints if any).
 
-    The records query finishes first, then the sinks drain the decoded table.
+    The records query finishes first, then the sinks drain the decoded table,
+    and the read positions are committed last.
     """
     _await([start_records(spark, envelopes, paths, settings, available_now=True)])
-    _await(start_sinks(spark, paths, settings, available_now=True))
+    sinks = start_sinks(spark, paths, settings, available_now=True)
+    _await(sinks)
+    commit_finished(spark, sinks, paths, settings)
 
 
 def read_totals(spark: SparkSession, paths: JobPaths) -> DataFrame:

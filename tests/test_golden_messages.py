@@ -11,11 +11,10 @@ from tests.helpers import envelopes_df, ts
 # Payloads made up for the test: padded, non-ASCII, numeric, repeated,
 # unknown and unsafe fields, and broken JSON of every kind.
 GOLDEN = [
-    ('{"k":" 春季","m1":"a1","m2":"h2","m4":"a4","m5":"i5","m6":"h6","ni":"n1","ns":"地址 ","p":"ch1","rt":" 类型 "}',
-     "\\N; 春季;ch1; 类型 ;地址 ;n1;\\N;a1;h2;a4;i5;h6;feed", None, None),
-    ('{"k":" 007","m1":"a1","m2":"h2","m4":"a4","m5":"i5","m6":"h6","ni":"n2","ns":"192.0.2.1 ","p":"ch1",'
-     '"reportTime":"2024-01-01 10:00:00","rt":" 2 "}',
-     "2024-01-01 10:00:00; 007;ch1; 2 ;192.0.2.1 ;n2;\\N;a1;h2;a4;i5;h6;feed", None, None),
+    ('{"rt":"1 ","p":"kanal-ö","ni":"e-77","m5":"F00D"}',
+     "\\N;\\N;kanal-ö;1 ;\\N;e-77;\\N;\\N;\\N;\\N;F00D;\\N;feed", None, None),
+    ('{"reportTime":"2024/01/01","m0":"u 1","k":"Sommer","ns":"2001:db8::1","rt":"2"}',
+     "2024/01/01;Sommer;\\N;2;2001:db8::1;\\N;u 1;\\N;\\N;\\N;\\N;\\N;feed", None, "2"),
     ('{"k":"c1","rt":"1"}', "\\N;c1;\\N;1;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;feed", None, "1"),
     ('{"k":7,"rt":2}', "\\N;7;\\N;2;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;feed", None, "2"),
     ('{"k":"","p":" \\t\\n","rt":null}', "\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;feed", None, None),
@@ -34,6 +33,11 @@ GOLDEN = [
     ("  \t ", None, "empty", None),
     ('\ufeff{"rt":"1"}', None, "malformed", None),
     ('{"rt":"1"} trailing', None, "malformed", None),
+    ('{"rt":"1"}{"rt":"2"}', None, "malformed", None),
+    ('{"rt":"1"},{"rt":"2"}', None, "malformed", None),
+    ('{"rt":"1"}}', None, "malformed", None),
+    ('{"rt":"1"} x}', None, "malformed", None),
+    ('{"rt":"1"}],[{"rt":"2"}', None, "malformed", None),
     (' \r\n{"rt":"1"}\n', "\\N;\\N;\\N;1;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;feed", None, "1"),
     ('{"RT":"1"}', "\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;feed", None, None),
     ('{"rt":"NULL","k":"\u3000"}', "\\N;\u3000;\\N;NULL;\\N;\\N;\\N;\\N;\\N;\\N;\\N;\\N;feed", None, None),

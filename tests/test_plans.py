@@ -23,11 +23,19 @@ def test_flagship_has_one_wide_shuffle_and_partial_aggregation(spark, small):
     assert "HashAggregate" in plan
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    # Dedup by position and the per-day count: two exchanges at most, plus
-    # the round-robin spread of a scan narrower than the cores.
+    # Dedup by position and the per-day count.
     assert final.count("Exchange hashpartitioning") <= 2
 
 
 def test_device_jobs_stay_in_the_jvm(spark, small):
     plan = plan_text(devices.click_attribution(spark, small))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_building_a_plan_runs_no_job(spark, small):
+    spark.sparkContext.setJobGroup("plan-only", "building a plan")
+    try:
+        counts.daily_totals(spark, small)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan-only")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from adpulse.operators import archive as archive_ops
 from adpulse.sources.envelopes import stream_envelopes
@@ -141,3 +143,65 @@ def test_stream_totals_equal_batch_replay_whatever_the_batch_cuts(spark, small,
     assert sorted(tuple(r) for r in archive_ops.read_lines(spark, stream_paths.archive).collect()) == sorted(
         tuple(r) for r in archive_ops.read_lines(spark, batch_paths.archive).collect()
     )
+
+
+def test_copy_delivered_long_after_the_original_counts_once(topic):
+    first = (0, "2024-01-01 10:00:00", event("1"), 0)
+    topic.send([first])
+    topic.run()
+    for day in (2, 3):
+        topic.send([(0, f"2024-01-0{day} 10:00:00", event("1"))])
+        topic.run()
+    topic.send([first])
+    topic.run()
+    assert topic.totals() == {f"2024-01-0{d}": (1, 0) for d in (1, 2, 3)}
+    assert len(topic.archive()) == 3
+
+
+def test_no_position_is_committed_when_the_archive_fails(topic):
+    topic.send([(0, "2024-01-01 10:00:00", event("1"))])
+    os.makedirs(topic.paths.archive)
+    with open(f"{topic.paths.archive}/dt=2024-01-01", "w") as f:
+        f.write("a file where the day's folder should be")
+    with pytest.raises(StreamingQueryException):
+        topic.run()
+    with pytest.raises(AnalysisException):
+        topic.spark.read.parquet(topic.paths.ledger)
+
+
+def test_new_run_from_ledger_positions_adds_to_the_day(topic, tmp_path):
+    topic.send([(0, f"2024-01-01 10:00:0{i}", event("1")) for i in range(5)])
+    topic.run()
+    later = Topic(topic.spark, str(tmp_path / "later"))
+    later.paths = JobPaths(topic.paths.root, run="-2")
+    later.send([(0, "2024-01-01 11:00:00", event("1"), 5)])
+    settings = stream_job.JobSettings(add_to_stored=True)
+    for _ in range(2):  # a restart of the new run changes nothing
+        stream_job.run_to_end(topic.spark, stream_envelopes(topic.spark, later.landing), later.paths, settings)
+        assert later.totals() == {"2024-01-01": (6, 0)}
+        assert [r.exposure_amounts for r in topic.paths.exposure.read(topic.spark).collect()] == [6]
+
+
+def test_unread_records_are_added_once_when_a_run_breaks_off(topic, small, monkeypatch):
+    from adpulse.plans import jobs
+    from adpulse.sources import ledger as ledgers
+
+    spark, paths = topic.spark, topic.paths
+    jobs.seed_job(spark, small, paths)
+    before = {r.exposure_dt: r.exposure_amounts for r in paths.exposure.read(spark).collect()}
+    env = envelopes_df(spark, [("t", 0, i, ts("2026-03-01 10:00:00"), 1, None, event("1")) for i in range(3)])
+
+    def broken(*_args):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(stream_job, "commit_positions", broken)
+        with pytest.raises(RuntimeError):
+            jobs.add_unread(spark, env, paths, "adtrack", "new-group")
+    for want in ([(3, 0)], []):  # the repeated run, then one that finds nothing unread
+        got = jobs.add_unread(spark, env, paths, "adtrack", "new-group").collect()
+        assert [(r.new_exposures, r.new_clicks) for r in got] == want
+        after = {r.exposure_dt: r.exposure_amounts for r in paths.exposure.read(spark).collect()}
+        assert after == {**before, "2026-03-01": before["2026-03-01"] + 3}
+        pos = ledgers.group_positions(ledgers.read_ledger(spark, paths.ledger), "adtrack", "new-group").collect()
+        assert [r.position for r in pos] == [3]
