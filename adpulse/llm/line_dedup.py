@@ -44,12 +44,12 @@ def _lines(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
 
 
 def _hashed_lines(lines: DataFrame) -> DataFrame:
-    """(doc, at, line, simhash)."""
+    """(doc, at, line, simhash, chars, words)."""
     fits = F.size("words") < 1 << _SUMS  # a longer line counts as one word, so only copies match it
     words = F.when(fits, F.col("words")).otherwise(F.array(F.array_join("words", " ")))
     word = lines.select("doc", "at", "line", F.explode(words).alias("word")).withColumn("h", F.xxhash64("word"))
     sums = word.groupBy("doc", "at", "line").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), F.sum(F.length("word")).alias("chars"),
         *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_LANES))).alias(f"s{i}") for i in range(_SUMS)),
     )
     bits = [
@@ -57,14 +57,20 @@ def _hashed_lines(lines: DataFrame) -> DataFrame:
                F.lit(1 << (_SUMS * lane + i))).otherwise(F.lit(0))
         for i in range(_SUMS) for lane in range(3)
     ]
-    return sums.select("doc", "at", "line", reduce(Column.bitwiseOR, bits).alias("simhash"))
+    return sums.select("doc", "at", "line", reduce(Column.bitwiseOR, bits).alias("simhash"), "chars", F.col("n").alias("words"))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """(bucket, id, simhash): each line under every pair of blocks of its hash."""
+    """(bucket, id, rank, about): each line under every pair of blocks of its hash.
+
+    The line with the most copies leads, as variants mostly come from it.
+    """
     blocks = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << n) - 1)) for at, n in _BLOCKS]
     pairs = [F.xxhash64(F.lit(i), a, b) for i, (a, b) in enumerate(combinations(blocks, 2))]
-    return lines.select(F.explode(F.array(*pairs)).alias("bucket"), F.col("line").alias("id"), "simhash")
+    return lines.select(
+        F.explode(F.array(*pairs)).alias("bucket"), F.col("line").alias("id"), F.col("n").alias("rank"),
+        F.struct("simhash", "chars", "words").alias("about"),
+    )
 
 
 def _texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame:
@@ -89,15 +95,16 @@ def repeated_lines(
     lines = _lines(docs, key, text, min_words)
     places = _hashed_lines(lines).checkpoint()
     known = places.groupBy("line").agg(
-        F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("simhash").alias("simhash")
-    ).checkpoint()
-    buckets = distinct_buckets(shared_buckets(_buckets(known)).checkpoint()).select(
-        "bucket", "id", F.lit(0).alias("rank"), F.col("simhash").alias("about")
+        F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("simhash", "chars", "words")),
     ).checkpoint()
+    buckets = distinct_buckets(shared_buckets(_buckets(known)).checkpoint()).checkpoint()
     texts = _texts(docs, key, text, known.join(buckets.select(F.col("id").alias("line")).distinct(), "line")).checkpoint()
 
     def near(x: Column, y: Column) -> Column:
-        return F.bit_count(x.bitwiseXOR(y)) <= _FAR
+        # Each edit adds or takes one character or one blank at most.
+        most = F.floor((F.greatest(x["chars"] + x["words"], y["chars"] + y["words"]) - 1) * (100 - percent) / 100)
+        apart = F.greatest(F.abs(x["chars"] - y["chars"]), F.abs(x["words"] - y["words"]))
+        return (most > 0) & (apart <= most) & (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= _FAR)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("line").alias("a"), F.col("plain").alias("x"))
