@@ -83,3 +83,8 @@ def parse_report_time(c: Column, offset: str = REPORT_TIME_OFFSET) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, fractions kept."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(US_PER_SECOND))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The hour of the day from 0 to 23 in UTC, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / US_PER_HOUR), F.lit(24)).cast("int")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.timefmt import US_PER_HOUR
+from adpulse.functions.timefmt import US_PER_HOUR, utc_hour
 
 # The identifier a record's device key came from, as a coarse device type.
 DEVICE_TYPE_BY_FIELD = {
@@ -97,7 +97,7 @@ def flag_anomalies(hourly: DataFrame, key: str, threshold: float = 4.0, min_delt
     clicks lie more than ``threshold`` robust deviations and at least
     ``min_delta`` events from the baseline.
     """
-    h = hourly.withColumn("hod", F.hour(F.col("hour_start")))
+    h = hourly.withColumn("hod", utc_hour(F.col("hour_start")))
     base = h.groupBy(key, "hod").agg(
         F.percentile_approx("exposures", 0.5, 10000).alias("exp_med"),
         F.percentile_approx("clicks", 0.5, 10000).alias("clk_med"),

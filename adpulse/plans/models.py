@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.fields import CLICK, EXPOSURE, POSITION, normalize_code
-from adpulse.functions.timefmt import US_PER_HOUR, day_text, truncate
+from adpulse.functions.timefmt import US_PER_HOUR, day_text, truncate, utc_hour
 from adpulse.operators import counts, devices, models, records
 from adpulse.operators.attribution import attribute_clicks
 from adpulse.operators.records import once
@@ -49,7 +49,7 @@ def click_rate_model(spark: SparkSession, tables_dir: str, holdout_days: int = 7
         exposures.join(clicked, POSITION, "left")
         .fillna(0.0, ["label"])
         .fillna("none", ["campaign", "channel"])
-        .withColumn("hour", F.hour(F.col("timestamp")).cast("string"))
+        .withColumn("hour", utc_hour(F.col("timestamp")).cast("string"))
         .withColumn("dt", day_text(F.col("timestamp")))
     )
     # Features and labels are read by several passes (indexing, encoding,
