@@ -28,12 +28,12 @@ def identity_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _CANON_LINK = CANON_SQL["m0"].replace("m0", "id_value")
-_REC_IDS = " UNION ALL ".join(
+RECORD_IDS_SQL = " UNION ALL ".join(
     f"SELECT topic, \"partition\", \"offset\", '{t}' AS id_type, {CANON_SQL[f]} AS id_value FROM clean"
     for f, t in [("m0", "openudid"), ("m1", "android_id"), ("m2", "imei_md5"), ("m4", "aaid"), ("m5", "idfa"),
                  ("m6", "mac_md5")]
 )
-_ENRICH_CTE = f""", ids AS (SELECT * FROM ({_REC_IDS}) WHERE id_value IS NOT NULL),
+_ENRICH_CTE = f""", ids AS (SELECT * FROM ({RECORD_IDS_SQL}) WHERE id_value IS NOT NULL),
    lk AS (SELECT DISTINCT id_type, {_CANON_LINK} AS id_value, unified_id FROM id_links WHERE {_CANON_LINK} IS NOT NULL),
    per AS (SELECT topic, "partition", "offset", count(DISTINCT unified_id) AS c, min(unified_id) AS u
            FROM ids JOIN lk USING (id_type, id_value) GROUP BY ALL),

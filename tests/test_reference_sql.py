@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adpulse.plans import archive, counts, devices, events, identity, jobs, topic
+from adpulse.plans import archive, audiences, counts, devices, events, history, identity, jobs, persons, topic
 from tests.helpers import assert_same
 
 CASES = {
@@ -79,6 +79,13 @@ CASES = {
     "report_upsert": (jobs.report_upsert, jobs.REPORT_UPSERT_SQL),
     "report_reconcile": (jobs.report_reconcile, jobs.REPORT_RECONCILE_SQL),
     "incremental_ledger_run": (jobs.incremental_ledger_run, jobs.INCREMENTAL_LEDGER_RUN_SQL),
+    "device_sessions": (audiences.device_sessions, audiences.DEVICE_SESSIONS_SQL),
+    "retargeting_audience": (audiences.retargeting_audience, audiences.RETARGETING_AUDIENCE_SQL),
+    "campaign_audience_overlap": (audiences.campaign_audience_overlap, audiences.CAMPAIGN_AUDIENCE_OVERLAP_SQL),
+    "billable_traffic_report": (audiences.billable_traffic_report, audiences.BILLABLE_TRAFFIC_REPORT_SQL),
+    "person_profiles": (persons.person_profiles, persons.PERSON_PROFILES_SQL),
+    "person_erasure": (persons.person_erasure, persons.PERSON_ERASURE_SQL),
+    "event_history_build": (history.event_history_build, history.EVENT_HISTORY_BUILD_SQL),
 }
 
 
