@@ -1,19 +1,21 @@
 """Repeated and nearly repeated lines of a corpus, of which one occurrence stays.
 
-Lines are compared without case, marks and spacing.  A SimHash of 63 bits
-over a line's words falls into four blocks; lines that agree in two blocks
-are candidates, which holds for all lines whose hashes differ in two bits at
-most and for many that differ in more.  Candidates link when their edit
-distance is small, and links join lines into groups.
-
-Everything here runs as SQL functions.  The sums behind a SimHash are counted
-three to a number, 21 bits apart.
+Lines are compared without case, marks and spacing.  Candidates are lines of
+like length that share a key.  A short line has all its runs of a few
+characters as keys, one of which survives any edits that are few enough.  A
+longer line has pairs of neighbouring words: those with the smallest hashes,
+pairs of long words first, as these are rare.  An edited line keeps most of
+them wherever the edits are.  Candidates link when their edit distance is
+small, and links join lines into groups.
+
+Everything here runs as SQL functions.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
-from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +23,18 @@ from pyspark.sql import functions as F
 from adpulse.llm.linking import distinct_buckets, linked_groups, shared_buckets
 from adpulse.workspace import run_dir
 
-_SUMS = 21
-_LANES = sum(1 << (_SUMS * i) for i in range(3))
-#: First bit and width of each block of a SimHash.
-_BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 15))
-#: Hashes of lines at the least similarity that counts hardly ever differ in more bits.
-_FAR = 20
+#: Lines of fewer characters are compared by runs of characters.
+_SHORT = 45
+#: Word pairs of a longer line that serve as keys.
+_PAIRS = 16
+#: Two words with so many characters together are rarely neighbours by chance.
+_LONG_PAIR = 12
+#: Characters of scripts that set no blanks between words: Thai to Burmese, Khmer, kana and ideographs.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+#: Words of so many characters are cut up like unspaced ones.
+_LONG_WORD = 20
+#: Each edit changes the counts of two characters by one at most.
+_COUNTED = " etaoinsrhldcump"
 
 
 def _words(line: Column) -> Column:
@@ -34,42 +42,59 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _lines(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """(doc, at, words, line): the lines of at least ``min_words`` words; ``line`` is a hash of the words."""
+def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(doc, at, words, line): the lines of three words or more; ``line`` is a hash of the words."""
     # The generator yields finished words, so that no later filter splits a line again.
     every = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), F.posexplode(F.transform(F.split(text, "\n"), _words)).alias("at", "words")
     )
-    return every.where(F.size("words") >= min_words).withColumn("line", F.xxhash64("words"))
+    return every.where(F.size("words") >= 3).withColumn("line", F.xxhash64("words"))
 
 
-def _hashed_lines(lines: DataFrame) -> DataFrame:
-    """(doc, at, line, simhash, chars, words)."""
-    fits = F.size("words") < 1 << _SUMS  # a longer line counts as one word, so only copies match it
-    words = F.when(fits, F.col("words")).otherwise(F.array(F.array_join("words", " ")))
-    word = lines.select("doc", "at", "line", F.explode(words).alias("word")).withColumn("h", F.xxhash64("word"))
-    sums = word.groupBy("doc", "at", "line").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.length("word")).alias("chars"),
-        *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_LANES))).alias(f"s{i}") for i in range(_SUMS)),
-    )
-    bits = [
-        F.when(2 * F.shiftrightunsigned(f"s{i}", _SUMS * lane).bitwiseAND(F.lit((1 << _SUMS) - 1)) > F.col("n"),
-               F.lit(1 << (_SUMS * lane + i))).otherwise(F.lit(0))
-        for i in range(_SUMS) for lane in range(3)
-    ]
-    return sums.select("doc", "at", "line", reduce(Column.bitwiseOR, bits).alias("simhash"), "chars", F.col("n").alias("words"))
+def _runs(text: Column, size: int) -> Column:
+    """All runs of ``size`` characters."""
+    return F.regexp_extract_all(text, F.lit(f"(?=({'.' * size}))"), F.lit(1))
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """(bucket, id, rank, about): each line under every pair of blocks of its hash.
+def _word_pairs(words: Column) -> Column:
+    """Hashes of words with the next and the next but one; those to prefer are the smallest."""
 
-    The line with the most copies leads, as variants mostly come from it.
-    """
-    blocks = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << n) - 1)) for at, n in _BLOCKS]
-    pairs = [F.xxhash64(F.lit(i), a, b) for i, (a, b) in enumerate(combinations(blocks, 2))]
-    return lines.select(
-        F.explode(F.array(*pairs)).alias("bucket"), F.col("line").alias("id"), F.col("n").alias("rank"),
-        F.struct("simhash", "chars", "words").alias("about"),
+    def parts(word: Column) -> Column:
+        cut = (F.length(word) >= _LONG_WORD) | (word.rlike(_UNSPACED) & (F.length(word) > 3))
+        return F.when(cut, _runs(word, 3)).otherwise(F.array(word))
+
+    def pair(a: Column, b: Column) -> Column:
+        h, half = F.xxhash64(a, b), F.lit(1 << 62)
+        own = F.shiftrightunsigned(h, 2)
+        return F.when(b.isNotNull(), F.when(F.length(a) + F.length(b) >= _LONG_PAIR, own).otherwise(own + half))
+
+    units = F.flatten(F.transform(words, parts))
+    later = [F.zip_with(units, F.slice(units, n, F.size(units)), pair) for n in (2, 3)]
+    return F.slice(F.array_sort(F.array_distinct(F.array_compact(F.concat(*later)))), 1, _PAIRS)
+
+
+def _described(lines: DataFrame, percent: int) -> DataFrame:
+    """(doc, at, line, about, keys); ``about`` has the length and the counts of some characters."""
+    # Of a line with room for one edit, this many characters in a row stay at least.
+    run = max(1, math.ceil(percent / max(1, 100 - percent) / 2))
+    plain = lines.withColumn("plain", F.array_join("words", " ")).withColumn("chars", F.length("plain"))
+    counts = [(F.col("chars") - F.length(F.replace("plain", F.lit(c), F.lit("")))).alias(c) for c in _COUNTED]
+    short = F.transform(_runs(F.col("plain"), run), lambda r: F.xxhash64(r))
+    none = F.array().cast("array<bigint>")
+    keys = F.concat(
+        F.when(F.col("chars") < _SHORT, F.array_distinct(short)).otherwise(none),
+        F.when(100 * F.col("chars") >= percent * _SHORT, _word_pairs(F.col("words"))).otherwise(none),
+    )
+    return plain.select("doc", "at", "line", F.struct("chars", F.array(*counts).alias("counts")).alias("about"), keys.alias("keys"))
+
+
+def _buckets(lines: DataFrame, percent: int) -> DataFrame:
+    """(bucket, id): each line under its keys, together with its class of length and that of the longest like it."""
+    wide = math.log(max(1.5, 100 / percent))
+    classes = [F.floor(F.log(F.col("about.chars") * by) / wide) for by in (1.0, 100 / percent)]
+    keyed = lines.select("line", F.array_distinct(F.array(*classes)).alias("classes"), F.explode("keys").alias("key"))
+    return keyed.select("line", "key", F.explode("classes").alias("class")).select(
+        F.xxhash64("class", "key").alias("bucket"), F.col("line").alias("id")
     )
 
 
@@ -79,34 +104,36 @@ def _texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame
     table = run_dir(docs.sparkSession, "chosen_lines")
     chosen.select("first.doc").distinct().write.parquet(table)
     few = docs.join(docs.sparkSession.read.parquet(table), F.col(key) == F.col("doc"), "left_semi")
-    lines = _lines(few, key, text, 1).select("line", F.array_join("words", " ").alias("plain"))
+    lines = _lines(few, key, text).select("line", F.array_join("words", " ").alias("plain"))
     return lines.join(chosen.select("line"), "line").groupBy("line").agg(F.first("plain").alias("plain"))
 
 
-def repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 3, percent: int = 90
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90) -> DataFrame:
     """(doc, at, first_doc, first_at): each line to drop, with the occurrence that stays for it.
 
-    The one of the smallest key and line number stays.  Lines of under
-    ``min_words`` words are no repeats.  Two lines link at an edit distance of
-    at most 100 - ``percent`` hundredths of the longer one.
+    The one of the smallest key and line number stays.  Lines of under three words
+    are no repeats.  Two lines link at an edit distance of at most
+    100 - ``percent`` hundredths of the longer one, so very short lines link
+    only to their copies.
     """
-    lines = _lines(docs, key, text, min_words)
-    places = _hashed_lines(lines).checkpoint()
+    places = _described(_lines(docs, key, text), percent).checkpoint()
     known = places.groupBy("line").agg(
-        F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("simhash", "chars", "words")),
+        F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("about").alias("about"), F.first("keys").alias("keys"),
     ).checkpoint()
-    buckets = distinct_buckets(shared_buckets(_buckets(known)).checkpoint()).checkpoint()
-    texts = _texts(docs, key, text, known.join(buckets.select(F.col("id").alias("line")).distinct(), "line")).checkpoint()
+    shared = distinct_buckets(shared_buckets(_buckets(known, percent)).checkpoint())
+    # The line with the most copies leads, as variants mostly come from it.
+    about = known.select(F.col("line").alias("id"), F.col("n").alias("rank"), "about")
+    buckets = shared.join(about, "id").select("bucket", "id", "rank", "about").checkpoint()
 
     def near(x: Column, y: Column) -> Column:
-        # Each edit adds or takes one character or one blank at most.
-        most = F.floor((F.greatest(x["chars"] + x["words"], y["chars"] + y["words"]) - 1) * (100 - percent) / 100)
-        apart = F.greatest(F.abs(x["chars"] - y["chars"]), F.abs(x["words"] - y["words"]))
-        return (most > 0) & (apart <= most) & (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= _FAR)
+        most = F.floor(F.greatest(x["chars"], y["chars"]) * (100 - percent) / 100)
+        moved = reduce(add, (F.abs(x["counts"][i] - y["counts"][i]) for i in range(len(_COUNTED))))
+        return (most > 0) & (F.abs(x["chars"] - y["chars"]) <= most) & (moved <= 2 * most)
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        chosen = known.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line")
+        texts = _texts(docs, key, text, chosen).checkpoint()
         left = texts.select(F.col("line").alias("a"), F.col("plain").alias("x"))
         right = texts.select(F.col("line").alias("b"), F.col("plain").alias("y"))
         most = f"cast(greatest(length(x), length(y)) * {100 - percent} div 100 as int)"
@@ -121,16 +148,14 @@ def repeated_lines(
     )
 
 
-def drop_repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 3, percent: int = 90
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and ``dropped_lines``, their number.
 
     All other columns, lines and line breaks stay as they are.  A null or
     empty text, and a row without a key, stay too.  Rows that repeat a key
     count as one document, so they keep the same lines.
     """
-    gone = repeated_lines(docs, key, text, min_words, percent)
+    gone = repeated_lines(docs, key, text, percent)
     per_doc = gone.groupBy(F.col("doc").alias("_doc")).agg(F.array_sort(F.collect_set("at")).alias("_gone"))
     lines = F.split(text, "\n")
     before = F.concat(F.array(F.lit(-1)), "_gone")

@@ -80,6 +80,20 @@ def test_one_line_of_each_kind_stays(spark):
     assert kept == {1: (rows[0][1], 0), 2: ("short", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: ("same line here", 0)}
 
 
+def test_edited_lines_of_all_lengths_are_found(spark):
+    rng, rows = random.Random(8), []
+    for n in [3, 5, 8, 10, 20, 50] * 20:
+        line = prose(rng, n)
+        room = len(line) // 10
+        words = line.split()
+        i = min(range(n), key=lambda i: (len(words[i]) > room, rng.random()))
+        words[i] = "z" * min(len(words[i]), room) + words[i][room:]
+        rows += [(len(rows), line), (len(rows) + 1, " ".join(words))]
+    rows = [r for r in rows if len(rows[r[0] & ~1][1]) >= 10]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.dropped_lines} == {i for i, _ in rows if i % 2}
+
+
 def test_rule_counts_and_verdicts(docs, texts, nothing, spark):
     labels = spark.createDataFrame([(i, 1) for i in range(25)] + [(0, None)], "doc_id long, quality int")
     for r in judge_quality(docs.where("doc_id is not null"), labels).collect():
