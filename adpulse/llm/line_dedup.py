@@ -43,12 +43,12 @@ def _words(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, at, words, line): the lines of three words or more; ``line`` is a hash of the words."""
+    """(doc, at, words, line): the lines with a word; ``line`` is a hash of the words."""
     # The generator yields finished words, so that no later filter splits a line again.
     every = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), F.posexplode(F.transform(F.split(text, "\n"), _words)).alias("at", "words")
     )
-    return every.where(F.size("words") >= 3).withColumn("line", F.xxhash64("words"))
+    return every.where(F.size("words") > 0).withColumn("line", F.xxhash64("words"))
 
 
 def _runs(text: Column, size: int) -> Column:
@@ -78,7 +78,8 @@ def _described(lines: DataFrame, percent: int) -> DataFrame:
     # Of a line with room for one edit, this many characters in a row stay at least.
     run = max(1, math.ceil(percent / max(1, 100 - percent) / 2))
     plain = lines.withColumn("plain", F.array_join("words", " ")).withColumn("chars", F.length("plain"))
-    counts = [(F.col("chars") - F.length(F.replace("plain", F.lit(c), F.lit("")))).alias(c) for c in _COUNTED]
+    # Counts that end at 127 differ no more than the full ones.
+    counts = [F.least(F.col("chars") - F.length(F.replace("plain", F.lit(c), F.lit(""))), F.lit(127)).cast("byte") for c in _COUNTED]
     short = F.transform(_runs(F.col("plain"), run), lambda r: F.xxhash64(r))
     none = F.array().cast("array<bigint>")
     keys = F.concat(
@@ -111,7 +112,7 @@ def _texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90) -> DataFrame:
     """(doc, at, first_doc, first_at): each line to drop, with the occurrence that stays for it.
 
-    The one of the smallest key and line number stays.  Lines of under three words
+    The one of the smallest key and line number stays.  Lines without a word
     are no repeats.  Two lines link at an edit distance of at most
     100 - ``percent`` hundredths of the longer one, so very short lines link
     only to their copies.
@@ -127,7 +128,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     def near(x: Column, y: Column) -> Column:
         most = F.floor(F.greatest(x["chars"], y["chars"]) * (100 - percent) / 100)
-        moved = reduce(add, (F.abs(x["counts"][i] - y["counts"][i]) for i in range(len(_COUNTED))))
+        moved = reduce(add, (F.abs(x["counts"][i].cast("int") - y["counts"][i].cast("int")) for i in range(len(_COUNTED))))
         return (most > 0) & (F.abs(x["chars"] - y["chars"]) <= most) & (moved <= 2 * most)
 
     def confirm(pairs: DataFrame) -> DataFrame:

@@ -94,6 +94,14 @@ def test_edited_lines_of_all_lengths_are_found(spark):
     assert {r.doc_id for r in got if r.dropped_lines} == {i for i, _ in rows if i % 2}
 
 
+def test_lines_of_few_words_repeat_too(spark):
+    # Ideographs in made-up order, without marks or blanks.
+    unspaced = "".join(chr(0x4E00 + random.Random(i).randrange(3000)) for i in range(60))
+    rows = [(1, f"Read more\n{unspaced}\n--"), (2, f"read more!\n{unspaced}\n--"), (3, f"own\n{unspaced[:30]}x{unspaced[31:]}")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "--", 3: "own"}
+
+
 def test_rule_counts_and_verdicts(docs, texts, nothing, spark):
     labels = spark.createDataFrame([(i, 1) for i in range(25)] + [(0, None)], "doc_id long, quality int")
     for r in judge_quality(docs.where("doc_id is not null"), labels).collect():
