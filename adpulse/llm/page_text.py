@@ -1,17 +1,15 @@
-"""The main text of web pages, from templates deduced from pages of the same host.
+"""The main text of web pages, without what the pages of a host share.
 
-Containers that occur alike on all pages of a host, that is with equal vectors
-of occurrences, belong together: they were printed by one template.  Classes
-of such containers nest along the page, and the text varies in the slots
-between them.  The slot that holds nearly all running text of the host is the
-article; menus, notices, adverts, forms and comments within it are left out.
+Text that nearly all pages of a host have was printed by their template.  The
+rest fills the template's slots and is kept from all of them, but for menus,
+notices, adverts, forms and comments, which tags and names tell.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -29,7 +27,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Containers that make up a page's structure; other tags don't count for templates.
+#: Containers that make up a page's structure.
 _CONTAINERS = set("html body header nav main article section div aside footer ul ol dl table form figure".split())
 #: Tags that end a block of text; all others stand within a line.
 _BLOCKS = _CONTAINERS | set("h1 h2 h3 h4 h5 h6 p li dt dd blockquote pre tr td th figcaption hr address details".split())
@@ -51,21 +49,18 @@ def _left_out(tag: str, names: str, inside: bool) -> bool:
     return tag in _BLOCKS and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
-    """(path of containers, text) of each block of running text, in page order.
-
-    A path is like ``/html/body/article``, each step with its class names.
-    """
-    path: list[tuple[str, str]] = []  # (tag, path down to it)
+def blocks(html: str) -> Iterator[str]:
+    """The text of each block of running text, in page order."""
+    path: list[str] = []  # the open containers
     hidden, depth = "", 0  # the tag of the part being left out, and how deep it is nested in itself
     text: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> Iterator[str]:
         said = " ".join(unescape("".join(text)).split())
         text.clear()
         if said:
-            yield (path[-1][1] if path else ""), said
+            yield said
 
     for m in _TOKEN.finditer(html):
         if not hidden:
@@ -83,96 +78,73 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             continue
         yield from block()
         if closing:
-            if any(t == tag for t, _ in path):
-                while path.pop()[0] != tag:
+            if tag in path:
+                while path.pop() != tag:
                     pass
             continue
         names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4]))
-        if _left_out(tag, names, any(t in ("article", "main") for t, _ in path)):
+        if _left_out(tag, names, "article" in path or "main" in path):
             if tag not in _VOID:
                 hidden, depth = tag, 1
         elif tag in _CONTAINERS:
-            above = path[-1][1] if path else ""
-            path.append((tag, f"{above}/{tag}" + "".join(f".{n}" for n in sorted(set(names.split())))))
+            path.append(tag)
     if not hidden:
         text.append(html[at:])
         yield from block()
 
 
-def _above(path: str) -> list[str]:
-    """The path and all that it lies in."""
-    steps = path.split("/")
-    return ["/".join(steps[:i]) for i in range(1, len(steps) + 1)]
+def _mark(said: str) -> int:
+    """A hash of a block's text, the same in every process."""
+    return int.from_bytes(blake2b(said.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _occurrences(pages: DataFrame, html: str) -> DataFrame:
-    """(host, page, slot, chars): the running text within each container of each page."""
+def template_texts(pages: DataFrame, html: str, percent: int = 90, least: int = 3) -> DataFrame:
+    """(host, template): hashes of the blocks that ``percent`` of a host's pages have, and ``least`` pages at least.
+
+    Copies of a page count once, so an article that was stored often is no template.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, 2):
-            rows, slots, chars = [], [], []
-            for i, page in enumerate(part.column(2).to_pylist()):
-                found: Counter[str] = Counter()
-                for path, said in blocks(page or ""):
-                    for slot in _above(path):
-                        found[slot] += len(said)
-                rows += [i] * len(found)
-                slots += found.keys()
-                chars += found.values()
-            at = pa.array(rows, pa.int64())
-            yield pa.record_batch(
-                [part.column(0).take(at), part.column(1).take(at), pa.array(slots, pa.string()), pa.array(chars, pa.int64())],
-                names=["host", "page", "slot", "chars"],
-            )
-
-    found = pages.select("host", F.monotonically_increasing_id().alias("page"), html)
-    return found.mapInArrow(run, "host string, page long, slot string, chars long")
-
-
-def article_slots(pages: DataFrame, html: str, percent: int = 90) -> DataFrame:
-    """(host, slot): the innermost container of the host's template with ``percent`` of its running text.
-
-    Containers of one occurrence vector form a class.  Classes on at least
-    half of a host's pages are its template.
-    """
-    slots = _occurrences(pages, html).groupBy("host", "slot").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("page")).alias("vector")
-    )
-    classes = slots.groupBy("host", "vector", "pages").agg(
-        F.collect_list(F.struct(F.length("slot").alias("deep"), "slot", "chars")).alias("members")
-    )
-    whole = slots.where("slot = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    template = classes.join(whole, "host").where("2 * pages >= all_pages").select("host", "all_chars", F.inline("members"))
-    return template.where(100 * F.col("chars") >= percent * F.col("all_chars")).groupBy("host").agg(
-        F.max_by("slot", F.struct("deep", "slot")).alias("slot")
+            found = [{_mark(said) for said in blocks(page or "")} for page in part.column(2).to_pylist()]
+            at = pa.array([i for i, own in enumerate(found) for _ in range(len(own) + 1)], pa.int64())
+            marks = pa.array([mark for own in found for mark in (None, *own)], pa.int64())  # null stands for the page
+            yield pa.record_batch([part.column(0).take(at), part.column(1).take(at), marks], names=["host", "page", "mark"])
+
+    found = pages.select("host", F.xxhash64(html).alias("page"), html).mapInArrow(run, "host string, page long, mark long")
+    counts = found.distinct().groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    every = counts.where("mark is null").select("host", F.col("n").alias("all_pages"))
+    shared = counts.where((F.col("n") >= least) & F.col("mark").isNotNull()).join(every, "host")
+    return shared.where(100 * F.col("n") >= percent * F.col("all_pages")).groupBy("host").agg(
+        F.collect_list("mark").alias("template")
     )
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(key, url, text) for each row of ``pages``.
 
-    ``text`` has the blocks of the article in page order, one to a line, with
+    ``text`` has the page's own blocks in page order, one to a line, with
     character references decoded and white space as single blanks.  A page
-    that lacks its host's article container gives all its running text.  A
+    that has nothing but its host's template gives all its running text.  A
     null or empty page has an empty text; pages without an address share a
     template; repeated rows get equal texts.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     own = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     # A written table has a known size, by which Spark decides if it can go to all tasks.
-    table = run_dir(pages.sparkSession, "article_slots")
-    article_slots(own, "html").write.parquet(table)
-    slots = pages.sparkSession.read.parquet(table)
+    table = run_dir(pages.sparkSession, "page_templates")
+    template_texts(own, "html").write.parquet(table)
+    templates = pages.sparkSession.read.parquet(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, 2):
             texts = []
-            for page, slot in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
-                found = list(blocks(page or ""))
-                inner = [said for path, said in found if slot and f"{path}/".startswith(f"{slot}/")]
-                texts.append("\n".join(inner or [said for _, said in found]))
+            for page, template in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
+                found, shared = list(blocks(page or "")), set(template or ())
+                own_text = [said for said in found if _mark(said) not in shared] if shared else found
+                texts.append("\n".join(own_text or found))
             yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.string())], names=[key, url, "text"])
 
     kind = pages.schema[key].dataType.simpleString()
-    joined = own.join(slots, "host", "left").select("key", "url", "html", "slot")
+    joined = own.join(templates, "host", "left").select("key", "url", "html", "template")
     return joined.mapInArrow(run, f"`{key}` {kind}, `{url}` string, text string")

@@ -29,6 +29,15 @@ def test_articles_come_without_the_rest(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_titles_and_later_parts_stay(spark):
+    page = "<article><h1>Title {0}</h1><div class=content><p>" + "long text {0} " * 90 + "</div><div><p>part two {0}</div></article>"
+    rows = [(i, f"https://host.example/{i}", page.format(i)) for i in range(4)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in got:
+        lines = r.text.split("\n")
+        assert (lines[0], len(lines), lines[2]) == (f"Title {r.page_id}", 3, f"part two {r.page_id}")
+
+
 def test_escaping_is_reversible():
     for text in ("<|end|>", "<\\|end|>", "<\\\\|x", "a <| b", "</s>[INST]", ""):
         assert unescape(escape(text)) == text
