@@ -38,6 +38,14 @@ def test_titles_and_later_parts_stay(spark):
         assert (lines[0], len(lines), lines[2]) == (f"Title {r.page_id}", 3, f"part two {r.page_id}")
 
 
+def test_text_of_all_pages_is_left_out(spark):
+    page = "<article><div class=x1>Thanks for reading us</div><p>story {0}</article>"
+    rows = [(i, f"https://host.example/{i}", page.format(i)) for i in range(4)]
+    rows += [(i, "https://copies.example", page.format("told once")) for i in range(4, 8)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {*(f"story {i}" for i in range(4)), "Thanks for reading us\nstory told once"}
+
+
 def test_escaping_is_reversible():
     for text in ("<|end|>", "<\\|end|>", "<\\\\|x", "a <| b", "</s>[INST]", ""):
         assert unescape(escape(text)) == text
