@@ -32,6 +32,8 @@ _CONTAINERS = set("html body header nav main article section div aside footer ul
 #: Tags that end a block of text; all others stand within a line.
 _BLOCKS = _CONTAINERS | set("h1 h2 h3 h4 h5 h6 p li dt dd blockquote pre tr td th figcaption hr address details".split())
 _NEVER_TEXT = set("nav footer aside form button select iframe object dialog menu head".split())
+#: Containers of whole pages and articles, whose names tell of the layout.
+_WHOLE = {"html", "body", "main", "article"}
 #: Words in a container's class, id or role that mark it as no part of the article.
 _ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -39,6 +41,15 @@ _ASIDE_WORDS = set(
     "notices popup promo promoted recommended related replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: What an open element of a kind ends at, besides its end tag, and the containers in which these are others' own.
+_ENDED_BY = {
+    "p": (_BLOCKS | _NEVER_TEXT - {"button", "select", "iframe", "object"}, set()),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("td", "th"), ({"td", "th", "tr"}, {"table"})),
+    "head": (_BLOCKS, set()),
+}
 _VOID = set("br hr img input meta link area base col embed source track wbr".split())
 
 
@@ -46,13 +57,32 @@ def _left_out(tag: str, names: str, inside: bool) -> bool:
     """Whether a container is no part of an article; an article's own header is."""
     if tag in _NEVER_TEXT or (tag == "header" and not inside):
         return True
-    return tag in _BLOCKS and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    return tag in _BLOCKS - _WHOLE and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+
+
+def _still_hidden(hidden: list[str], path: list[str], tag: str, closing: bool) -> bool:
+    """Whether a tag belongs to the part being left out, whose open elements are ``hidden``; keeps these up to date."""
+    if closing:
+        if tag in hidden:
+            while hidden.pop() != tag:
+                pass
+            return True
+        if tag in path:  # the end of what the part lies in
+            hidden.clear()
+        return bool(hidden)
+    for i in range(len(hidden) - 1, -1, -1):
+        enders, own = _ENDED_BY.get(hidden[i], (set(), set()))
+        if tag in enders and own.isdisjoint(hidden[i + 1 :]):
+            del hidden[i:]
+    if hidden and tag not in _VOID and (tag in _BLOCKS or tag in _NEVER_TEXT):
+        hidden.append(tag)
+    return bool(hidden)
 
 
 def blocks(html: str) -> Iterator[str]:
     """The text of each block of running text, in page order."""
     path: list[str] = []  # the open containers
-    hidden, depth = "", 0  # the tag of the part being left out, and how deep it is nested in itself
+    hidden: list[str] = []  # the open elements of the part being left out
     text: list[str] = []
     at = 0
 
@@ -67,10 +97,7 @@ def blocks(html: str) -> Iterator[str]:
             text.append(html[at : m.start()])
         at = m.end()
         closing, tag = m[2], (m[3] or "").lower()
-        if hidden:
-            if tag == hidden:
-                depth += -1 if closing else 1
-                hidden = hidden if depth else ""
+        if hidden and _still_hidden(hidden, path, tag, bool(closing)):
             continue
         if tag == "br":
             text.append(" ")
@@ -85,7 +112,7 @@ def blocks(html: str) -> Iterator[str]:
         names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4]))
         if _left_out(tag, names, "article" in path or "main" in path):
             if tag not in _VOID:
-                hidden, depth = tag, 1
+                hidden.append(tag)
         elif tag in _CONTAINERS:
             path.append(tag)
     if not hidden:

@@ -10,7 +10,7 @@ import os
 import corpus_pipeline
 from adpulse.llm import queries
 from adpulse.llm.chat_tree import build_tree, escape, read_back, unescape
-from adpulse.llm.page_text import extract_text
+from adpulse.llm.page_text import blocks, extract_text
 
 PAGE = """<html><head><title>t</title></head><body><nav><a href=x>menu</a></nav><div class="cookie-notice">ok?</div>
 <article><header><h1>Big &amp; {0}</h1></header><p>one<br>two &nbsp; <b>{0}<div class=ad>buy</div><form>f</form>
@@ -46,6 +46,16 @@ def test_text_of_all_pages_is_left_out(spark):
     assert {r.text for r in got} == {*(f"story {i}" for i in range(4)), "Thanks for reading us\nstory told once"}
 
 
+def test_names_of_whole_pages_and_open_elements_hide_nothing():
+    assert list(blocks("<body class=has-sidebar><main class=no-ads><p>text</main>")) == ["text"]
+    assert list(blocks("<p class=notice>Hi<p>text")) == ["text"]
+    assert list(blocks("<ul><li class=ad>buy<ul><li>this</ul><li>text</ul>end")) == ["text", "end"]
+    assert list(blocks("<table><tr><td class=ad>buy<td>text<tr class=ad><td>buy<tr><td>more</table>")) == ["text", "more"]
+    assert list(blocks("<div><dl><dt class=ad>buy<dd>text</dl><p class=ad>buy</div>end")) == ["text", "end"]
+    assert list(blocks("<head><meta charset=x><body>text")) == ["text"]
+    assert list(blocks("<div class=ad><p>buy<div>this</div>now</div>text")) == ["text"]
+
+
 def test_escaping_is_reversible():
     for text in ("<|end|>", "<\\|end|>", "<\\\\|x", "a <| b", "</s>[INST]", ""):
         assert unescape(escape(text)) == text
