@@ -1,9 +1,10 @@
 """Benchmark passages in a corpus, found through a positional index of rare words.
 
-Each run of 13 words of a benchmark item is looked up by the one of its words
-that the corpus uses least.  The index has the places of these words only,
-each with the words around it, so that the other words of a passage are
-matched at their distance from the rarest without reading a text again.
+Each run of 13 words of a benchmark item is looked up by those of its words
+that the corpus uses least, by so many that a near match can't lack them all.
+The index has the places of these words only, each with the words around it,
+so that the other words of a passage are matched at their distance from a rare
+one without reading a text again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.slotfilter import may_hold, slot_filter
@@ -102,28 +103,39 @@ def find_passages(
     ``texts`` has (row, key, n_words) for each row of ``docs``.  ``matches``
     has (row, passage, start, length, exact): an exact match is the whole
     passage in order from word ``start``; otherwise at least ``near_percent``
-    of its words stand, in any order, within ``size`` words of its rarest.
+    of its words stand, in any order, within ``size`` words of one of its rare
+    words.  Of matches of a passage that a text has within ``size`` words, those
+    of the rarest word count.
     Words are digits, letters and characters beyond ASCII, A to Z lower-cased.
     """
     runs = passages(items, item_key, item_text, size).select("passage", "terms").distinct().checkpoint()
     places = runs.select("passage", "terms", F.posexplode("terms").alias("offset", "term"))
     counts = term_counts(docs, text, places.select("term").distinct())
-    # A passage with a word that no text has can't occur whole, but may nearly.
+    # Words that no text has are the rarest: a passage with one can't occur whole, but may nearly.
+    first = places.where(F.array_position("terms", F.col("term")) == F.col("offset") + 1)
+    known = first.join(counts, "term", "left").groupBy("passage").agg(
+        F.first("terms").alias("terms"),
+        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term"))).alias("words"),
+    )
+    may_lack = F.floor(F.size("words") * (100 - near_percent) / 100).cast("int")
     rarest = (
-        places.join(counts, "term")
-        .groupBy("passage").agg(F.min(F.struct("n", "offset", "term")).alias("r"), F.first("terms").alias("terms"))
-        .select("passage", "terms", "r.offset", "r.term").checkpoint()
+        known.select("passage", "terms", F.posexplode(F.slice("words", F.lit(1), may_lack + 1)).alias("rank", "r"))
+        .where("r.n > 0").select("passage", "terms", "rank", "r.offset", "r.term").checkpoint()
     )
     index = positional_index(docs, key, text, slot_filter(rarest, "term"), size).checkpoint()
     texts = index.where("term is null").select("row", "key", "n_words")
     length = F.size("terms")
     same = F.slice("around", F.lit(size) - F.col("offset"), length) == F.col("terms")
     near = 100 * F.size(F.array_intersect("terms", "around")) >= near_percent * F.size(F.array_distinct("terms"))
-    matches = (
+    found = (
         index.where("term is not null").select("row", "term", "at", "around").join(rarest, "term")
-        .select("row", "passage", (F.col("at") - F.col("offset")).alias("start"), length.alias("length"),
+        .select("row", "passage", "rank", "at", (F.col("at") - F.col("offset")).alias("start"), length.alias("length"),
                 same.alias("exact"), near.alias("near"))
-        .where("exact or near").drop("near")
+        .where("exact or near")
+    )
+    close = Window.partitionBy("row", "passage").orderBy("at").rangeBetween(1 - size, size - 1)
+    matches = found.withColumn("best", F.min("rank").over(close)).where("exact or rank = best").select(
+        "row", "passage", "start", "length", "exact"
     )
     return texts, matches
 

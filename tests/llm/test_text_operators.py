@@ -134,6 +134,16 @@ def test_contamination_matches_a_search(docs, texts, nothing, spark):
     assert contamination(docs, table.limit(0)).where("contaminated").count() == 0
 
 
+def test_near_passages_may_lack_their_rarest_words(spark):
+    words = prose(random.Random(6), 13).split()
+    common = " ".join(words[:3] + words[4:9] + words[10:])
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:3], "other", *words[4:]])), (3, common), (4, common),
+            (5, " ".join([*words[:3], "other", *words[4:9], "other", *words[10:]])), (6, " ".join(words[:8]))]
+    items = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    got = contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {r.doc_id: (r.n_hit, r.n_near) for r in got} == {1: (13, 0), 2: (0, 1), 3: (0, 1), 4: (0, 1), 5: (0, 1), 6: (0, 0)}
+
+
 def test_licence_phrases_and_notices(spark, nothing):
     notice = ("Permission is hereby granted free of charge to any kind person obtaining a copy of this software and "
               "associated documentation files to deal in the software without restriction")
