@@ -93,3 +93,14 @@ def test_stages_keep_the_columns_of_documents(spark, data_root, tmp_path):
         before = docs.count()
     packed = corpus_pipeline.packing(spark, docs, tables)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_rows_without_an_id_of_their_own_are_judged(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "odd")
+    words = [" ".join(f"{c}{i}" for i in range(80)) for c in "abc"]
+    rows = [(1, words[0]), (1, words[0]), (1, words[1]), (None, words[2]), (None, "short"), (None, words[1])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.near_duplicate_removal(spark, docs, tables).collect()
+    assert sorted(r.text for r in kept) == sorted([*words, "short"])
+    assert "short" not in {r.text for r in corpus_pipeline.quality_rules(spark, docs, tables).collect()}
