@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 CACHE = 800_000
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary: itself where it is visible,
     else the next one from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -28,7 +28,7 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-_LETTERS = _byte_letters()
+_LETTERS = byte_letters()
 #: Writers of so many little-endian 32-bit numbers; quicker than arrays for the few ids of a word.
 _PACK = [Struct(f"<{n}I").pack for n in range(32)]
 

@@ -2,7 +2,8 @@
 
 ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``pages``
 (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and
-``labels`` (doc_id, quality) are parquet tables of these names.
+``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding) are
+parquet tables of these names.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.centroids import cluster
 from adpulse.llm.chat_tree import build_tree, read_back
 from adpulse.llm.jaccard_join import near_duplicates
 from adpulse.llm.license_scan import scan_licenses
@@ -21,7 +23,9 @@ from adpulse.llm.page_text import extract_text
 from adpulse.llm.phrase_index import contamination
 from adpulse.llm.quality_model import score_quality
 from adpulse.llm.quality_rules import judge_quality
+from adpulse.llm.token_alignment import align_tokens
 from adpulse.llm.token_counts import count_tokens
+from adpulse.llm.toxicity import score_toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +106,23 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
     found = extract_text(table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens under a byte-level tokenizer link to those under a sentence-piece tokenizer."""
+    docs = table(spark, tables_dir, "documents")
+    return align_tokens(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster among 40, its squared distance to the centroid, and the sums of these distances."""
+    return cluster(table(spark, tables_dir, "embeddings"), k=40, rounds=5, width=64, seed=2)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's learned toxicity; a fifth of the documents is held out of the learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = score_toxicity(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), usable=~held_out
+    )
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
