@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.words import ALPHANUMERIC, Words, in_slices, words_of
+from adpulse.llm.words import ALPHANUMERIC, Words, in_slices, shingles, words_of
 
 #: Words that address the reader, in English, German, French and Spanish.
 ADDRESSING = (
@@ -120,18 +120,33 @@ def measures(texts: pa.Array, lexicon: Lexicon, fold: np.ndarray) -> np.ndarray:
     ])
 
 
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """With the smallest hash of three neighbouring words, which copies of a text have in common."""
+    for part in in_slices(batches, 2):
+        words = words_of(part.column(2), _WORD)
+        least = [int(shingles(words.hashes[a:b], 3)[0]) >> 1 if b > a else 0
+                 for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
+        yield pa.record_batch([*part.columns, pa.array(least, pa.int64())], names=["label", "fold", "text", "signature"])
+
+
 def _sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, usable: Column, rows: int) -> DataFrame:
-    """(label, fold, text) of at most ``rows`` labelled texts, taken in the order of a hash of their keys."""
+    """(label, fold, text) of at most ``rows`` labelled texts, taken in the order of a hash of their keys.
+
+    One of several copies stays, as all words of a much copied text would seem to be toxic.
+    """
     known = labels.where(F.col(label).isin(0, 1) & usable).select(
         F.col(key).alias("_key"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("_rank")
     )
     fold = F.pmod(F.shiftright("_rank", 7), F.lit(_FOLDS)).cast("int").alias("fold")
     known = known.orderBy("_rank", "_key", "label").limit(rows)
-    return docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(known, "_key").select("label", fold, "text")
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(known, "_key").select("label", fold, "text")
+    signed = texts.mapInArrow(_signed, "label int, fold int, text string, signature long")
+    one = signed.groupBy("label", "signature").agg(F.min(F.struct("fold", "text")).alias("one"))
+    return one.select("label", "one.fold", "one.text")
 
 
-def learn_lexicon(sample: DataFrame, least_texts: int, least_lift: float, size: int) -> Lexicon:
-    """Terms that at least ``least_texts`` toxic texts have, and ``least_lift`` times as often as other texts.
+def learn_lexicon(sample: DataFrame, least_share: float, least_lift: float, size: int) -> Lexicon:
+    """Terms that a ``least_share`` of toxic texts has, two at least, and ``least_lift`` times as often as other texts.
 
     Of more than ``size`` such terms, those of most toxic texts are taken.
     """
@@ -153,6 +168,7 @@ def learn_lexicon(sample: DataFrame, least_texts: int, least_lift: float, size:
     totals = np.zeros(2 * _FOLDS)
     for r in sample.groupBy((F.col("label") * _FOLDS + F.col("fold")).alias("group")).count().collect():
         totals[r.group] = r["count"]
+    least_texts = max(2, least_share * float(totals[_FOLDS:].sum()))
     by_group = sample.mapInArrow(counted, "term long, group long, n long").groupBy("term").agg(
         *(F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)).alias(f"g{g}") for g in groups)
     )
@@ -165,13 +181,13 @@ def learn_lexicon(sample: DataFrame, least_texts: int, least_lift: float, size:
         kept = [f for f in range(_FOLDS) if f != left_out]
         n, all_n = counts[:, :, kept].sum(2), totals.reshape(2, _FOLDS)[:, kept].sum(1)
         lift = (n[:, 1] + 0.5) / (all_n[1] + 1) / ((n[:, 0] + 0.5) / (all_n[0] + 1))
-        weights.append(np.where((n[:, 1] >= least_texts) & (lift >= least_lift), np.log(lift), 0))
+        weights.append(np.where((n[:, 1] >= least_texts * len(kept) / _FOLDS) & (lift >= least_lift), np.log(lift), 0))
     return Lexicon(np.array([r[0] for r in rows], dtype=np.int64), np.column_stack(weights))
 
 
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    usable: Column | None = None, sample_rows: int = 8000, least_texts: int = 2, least_lift: float = 5.0,
+    usable: Column | None = None, sample_rows: int = 8000, least_share: float = 0.01, least_lift: float = 5.0,
     lexicon_size: int = 4000,
 ) -> DataFrame:
     """(key, score) for each row of ``docs``: how likely a text is to have the label 1.
@@ -181,7 +197,7 @@ def score_toxicity(
     text counts as empty; repeated rows get equal scores.  Other columns are not looked at.
     """
     sample = _sample(docs, labels, key, text, label, F.lit(True) if usable is None else usable, sample_rows).checkpoint()
-    lexicon = learn_lexicon(sample, least_texts, least_lift, lexicon_size)
+    lexicon = learn_lexicon(sample, least_share, least_lift, lexicon_size)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, 2):
