@@ -34,7 +34,7 @@ _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The quicker of the two libraries fails on runs of about a million blanks.
 _LONG_BLANK = re.compile(r"\s{10000}")
 #: Documents whose texts fill so many bytes share one count of their pairs.
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 20
 
 _COLUMNS = (
     "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, refs array<int>, times array<int>,"
@@ -72,10 +72,11 @@ class TokenizerPair:
         piece = self._b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Both sides' ids; none for an empty text or one whose bytes either side changes."""
+        none = np.zeros(0, dtype=np.int32)
         if not text:
-            return [], []
+            return none, none
         led = " " + text
         if _LONG_BLANK.search(led):
             a = self._whole.encode(led, add_special_tokens=False).ids
@@ -84,7 +85,7 @@ class TokenizerPair:
         b = self._b.encode(text, num_threads=1)
         raw = led.encode()
         kept = all(b"".join(map(t.__getitem__, x)) == raw for t, x in ((self.bytes_a, a), (self.bytes_b, b)))
-        return (a, b) if kept else ([], [])
+        return (np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)) if kept else (none, none)
 
 
 @cache
@@ -136,7 +137,7 @@ def _written(size: int, stop: str) -> np.ndarray:
 def align(pair: TokenizerPair, texts: list[str | None]) -> Links:
     tokens = [pair.encode(t) for t in texts]
     n = np.array([[len(a), len(b)] for a, b in tokens], dtype=np.int64).reshape(-1, 2)
-    a, b = (np.array([i for t in tokens for i in t[side]], dtype=np.int64) for side in (0, 1))
+    a, b = (np.concatenate([t[side] for t in tokens]).astype(np.int64) for side in (0, 1))
     of_a, of_b = (np.repeat(np.arange(len(texts)), n[:, side]) for side in (0, 1))
     # A text's tokens have the same bytes on both sides, so places in the joined texts agree too.
     end_a, end_b = np.cumsum(pair.lengths[0][a]), np.cumsum(pair.lengths[1][b])
