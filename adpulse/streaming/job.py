@@ -33,6 +33,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Event
+from time import monotonic
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +100,7 @@ class JobPaths:
 
     @property
     def ends(self) -> str:
-        """The end of what the totals hold of each topic partition, a row per change."""
+        """The end of what the totals hold of each topic partition, a row for each."""
         return f"{self.root}/_ends{self.run}"
 
     @property
@@ -266,8 +268,8 @@ def apply_totals(spark: SparkSession, changed: DataFrame, paths: JobPaths, setti
             F.col("click_first").alias("create_time"), F.col("click_last").alias("update_time"),
         )
         paths.click.upsert(clk)
-        ends = changed.where(F.col("kind") == "part").select("topic", "partition", "end_offset")
-        ends.write.mode("append").parquet(paths.ends)
+        ends = changed.where(F.col("kind") == "part").select("end_offset", "topic", "partition")
+        ends.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "partition").parquet(paths.ends)
     finally:
         changed.unpersist()
 
@@ -290,8 +292,12 @@ def commit_positions(spark: SparkSession, ends: DataFrame, ledger_path: str, mod
 
 
 def reached(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    """(topic, partition, end_offset) up to which the totals have counted."""
-    return spark.read.parquet(paths.ends).groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
+    """(topic, partition, end_offset) up to which the totals have counted.
+
+    A row that a batch is just replacing may be missing; its position is then committed the next time.
+    """
+    reader = spark.read.schema("end_offset long, topic string, partition int").option("ignoreMissingFiles", "true")
+    return reader.parquet(paths.ends).select("topic", "partition", "end_offset")
 
 
 def commit_finished(
@@ -384,7 +390,7 @@ def start(
     The sink queries read the records table once it exists, so the records
     query runs its first micro-batch before they start.  Call
     ``commit_finished`` with the sink queries, the last three, to commit read
-    positions.
+    positions; ``run_until`` does so by itself.
     """
     records_q = start_records(spark, envelopes, paths, settings, available_now)
     while records_q.isActive and records_q.lastProgress is None:
@@ -413,6 +419,20 @@ def run_to_end(spark: SparkSession, envelopes: DataFrame, paths: JobPaths, setti
     commit_finished(spark, sinks, paths, settings)
 
 
+def run_until(
+    stop: Event, spark: SparkSession, envelopes: DataFrame, paths: JobPaths, settings: JobSettings = JobSettings()
+) -> None:
+    """Run the job once every ``trigger_seconds`` until ``stop`` is set.
+
+    Each run processes what has arrived and then commits the read positions, so consumers see them move while
+    the job goes on, and a run that fails raises its error and leaves them where they were.
+    """
+    while not stop.is_set():
+        begun = monotonic()
+        run_to_end(spark, envelopes, paths, settings)
+        stop.wait(max(0.0, begun + settings.trigger_seconds - monotonic()))
+
+
 def read_totals(spark: SparkSession, paths: JobPaths) -> DataFrame:
     """(dt, archived, rejected, exposure_amounts, click_amounts) as the job keeps them."""
     return spark.read.schema(TOTALS_SCHEMA).parquet(paths.totals).select(

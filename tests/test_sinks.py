@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 from collections import Counter
 
@@ -29,6 +30,15 @@ def test_append_adds_files_and_leaves_existing_ones(spark, tmp_path):
     assert got == Counter({("2024-01-01", "a;1"): 2, ("2024-01-02", "b;2"): 1})
 
 
+def test_compressed_archive_has_only_gzip_files(spark, tmp_path):
+    root = str(tmp_path / "archive")
+    archive.write_lines(spark.createDataFrame([("2024-01-01", "a;1")], "dt string, value string"), root, compression="gzip")
+    files = list(files_under(root))
+    assert files and all(f.endswith(".gz") for f in files)
+    with gzip.open(files[0], "rt") as f:
+        assert f.read() == "a;1\n"
+
+
 def test_compaction_keeps_every_line_in_one_file_per_day(spark, small, tmp_path):
     lines = tables.archive_lines(spark, small)
     dst = str(tmp_path / "compact")

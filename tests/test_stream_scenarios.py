@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from threading import Event
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from adpulse.operators import archive as archive_ops
 from adpulse.sources.envelopes import stream_envelopes
+from adpulse.sources.ledger import group_positions, read_ledger
 from adpulse.streaming import job as stream_job
 from adpulse.streaming.job import JobPaths
 from tests.helpers import envelopes_df, ts
@@ -205,3 +207,24 @@ def test_unread_records_are_added_once_when_a_run_breaks_off(topic, small, monke
         assert after == {**before, "2026-03-01": before["2026-03-01"] + 3}
         pos = ledgers.group_positions(ledgers.read_ledger(spark, paths.ledger), "adtrack", "new-group").collect()
         assert [r.position for r in pos] == [3]
+
+
+def test_positions_are_committed_while_the_job_goes_on(topic):
+    class Arrivals(Event):
+        """Instead of waiting, notes the positions committed so far and lets the next records arrive."""
+
+        seen: list[dict] = []
+
+        def wait(self, timeout=None):
+            ledger = group_positions(read_ledger(topic.spark, topic.paths.ledger), "adtrack", "adtrack-report")
+            self.seen.append({r.partition: r.position for r in ledger.collect()})
+            if len(self.seen) == 3:
+                self.set()
+            topic.send([(0, f"2024-01-0{len(self.seen)} 12:00:00", event("2"))])
+
+    topic.send([(0, "2024-01-01 10:00:00", event("1")), (1, "2024-01-01 10:00:01", event("1"))])
+    stop = Arrivals()
+    stream_job.run_until(stop, topic.spark, stream_envelopes(topic.spark, topic.landing), topic.paths)
+    assert stop.seen == [{0: 1, 1: 1}, {0: 2, 1: 1}, {0: 3, 1: 1}]
+    files = [f for _, _, names in os.walk(topic.paths.ends) for f in names if f.endswith(".parquet")]
+    assert len(files) == 2
