@@ -1,4 +1,4 @@
-"""Audience jobs: visits, retargeting, audience overlap and billable traffic."""
+"""Audience jobs: visits, retargeting, lookalikes, audience overlap and billable traffic."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.fields import CLICK, EXPOSURE, POSITION, normalize_code, strip_low
 from adpulse.functions.timefmt import day_text
-from adpulse.operators import audiences, devices, records
+from adpulse.operators import audiences, devices, identity, lookalikes, records
 from adpulse.operators.counts import COUNTED
 from adpulse.operators.records import once
 from adpulse.plans import tables
 from adpulse.plans.counts import CAMPAIGN_SQL, IP_BURST_DETECTION_SQL, IP_SQL, RETRY_DEDUP_SQL
 from adpulse.plans.devices import CLICK_ATTRIBUTION_SQL, DEVICE_KEY_SQL
+from adpulse.plans.identity import IDENTITY_ENRICH_SQL
 from adpulse.plans.sqltext import over_clean_records
 from adpulse.workspace import run_dir
 
@@ -59,6 +60,36 @@ RETARGETING_AUDIENCE_SQL = over_clean_records(
 )
 
 
+def lookalike_audience(spark: SparkSession, tables_dir: str, audience: int = 500) -> DataFrame:
+    """For each campaign the ``audience`` persons most like its clickers among those who haven't clicked it."""
+    clicks = records.clean(tables.envelopes(spark, tables_dir)).where((F.col("rt") == CLICK) & normalize_code(F.col("k")).isNotNull())
+    known = devices.with_device_ids(clicks).select(*POSITION, normalize_code(F.col("k")).alias("campaign"), *devices.ID_FIELDS)
+    persons = identity.enrich(known, tables.table(spark, tables_dir, "id_links")).where(F.col("unified_id").isNotNull())
+    found = lookalikes.lookalikes(persons.select(F.col("unified_id").alias("person"), "campaign"), audience)
+    return found.withColumnRenamed("person", "unified_id")
+
+
+LOOKALIKE_AUDIENCE_SQL = over_clean_records(
+    f""", persons AS ({IDENTITY_ENRICH_SQL}),
+       c AS (SELECT unified_id, {CAMPAIGN_SQL} AS campaign FROM clean JOIN persons USING (topic, "partition", "offset")
+             WHERE rt = '2' AND unified_id IS NOT NULL AND {CAMPAIGN_SQL} IS NOT NULL),
+       p AS (SELECT unified_id, list_sort(list(DISTINCT campaign)) AS clicked, count(*) AS clicks FROM c GROUP BY 1),
+       asked AS (SELECT unified_id, unnest(clicked) AS campaign FROM p WHERE len(clicked) <= 100),
+       n AS (SELECT campaign, count(*) AS size FROM asked GROUP BY 1),
+       near AS (SELECT a.campaign, b.campaign AS near, round(count(*) / sqrt(na.size * nb.size), 9) AS likeness
+                FROM asked a JOIN asked b ON a.unified_id = b.unified_id AND a.campaign != b.campaign
+                JOIN n na ON na.campaign = a.campaign JOIN n nb ON nb.campaign = b.campaign
+                GROUP BY a.campaign, b.campaign, na.size, nb.size
+                QUALIFY row_number() OVER (PARTITION BY a.campaign ORDER BY likeness DESC, b.campaign) <= 50),
+       rated AS (SELECT near AS campaign, unified_id, clicked, clicks, CAST(sum(CAST(likeness AS DECIMAL(20, 9))) AS DOUBLE) AS likeness
+                 FROM (SELECT *, unnest(clicked) AS own FROM p) JOIN near ON near.campaign = own
+                 WHERE NOT list_contains(clicked, near) GROUP BY ALL)
+       SELECT campaign, row_number() OVER (PARTITION BY campaign ORDER BY likeness DESC, clicked, clicks DESC, unified_id) AS rank,
+              unified_id, likeness, clicks
+       FROM rated QUALIFY rank <= 500"""
+)
+
+
 def campaign_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices that each pair of campaigns shares, and their share of the smaller audience."""
     exposures = _touches(spark, tables_dir).where((F.col("rt") == EXPOSURE) & F.col("campaign").isNotNull())

@@ -81,6 +81,7 @@ CASES = {
     "incremental_ledger_run": (jobs.incremental_ledger_run, jobs.INCREMENTAL_LEDGER_RUN_SQL),
     "device_sessions": (audiences.device_sessions, audiences.DEVICE_SESSIONS_SQL),
     "retargeting_audience": (audiences.retargeting_audience, audiences.RETARGETING_AUDIENCE_SQL),
+    "lookalike_audience": (audiences.lookalike_audience, audiences.LOOKALIKE_AUDIENCE_SQL),
     "campaign_audience_overlap": (audiences.campaign_audience_overlap, audiences.CAMPAIGN_AUDIENCE_OVERLAP_SQL),
     "billable_traffic_report": (audiences.billable_traffic_report, audiences.BILLABLE_TRAFFIC_REPORT_SQL),
     "person_profiles": (persons.person_profiles, persons.PERSON_PROFILES_SQL),
