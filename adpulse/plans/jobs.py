@@ -19,7 +19,8 @@ from adpulse.functions.timefmt import day_text, parse_report_time
 from adpulse.operators import archive, counts, records, reports
 from adpulse.operators.records import once
 from adpulse.plans import tables
-from adpulse.plans.counts import DAILY_TOTALS_SQL
+from adpulse.plans.counts import CAMPAIGN_SQL, DAILY_TOTALS_SQL
+from adpulse.plans.devices import CLICK_ATTRIBUTION_SQL, DEVICE_KEY_SQL
 from adpulse.plans.events import UNSAFE_SQL
 from adpulse.plans.sqltext import over_clean_records
 from adpulse.plans.topic import GROUP_ID, MODULE
@@ -27,6 +28,7 @@ from adpulse.sources import ledger as ledgers
 from adpulse.sources.envelopes import stream_envelopes
 from adpulse.streaming import daily as daily_stream
 from adpulse.streaming import job as stream_job
+from adpulse.streaming import outcomes
 from adpulse.streaming.job import JobPaths, JobSettings
 from adpulse.workspace import run_dir
 
@@ -102,6 +104,23 @@ def stream_pipeline(spark: SparkSession, tables_dir: str, settings: JobSettings
     return read_back_sinks(spark, paths)
 
 
+def live_exposure_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow every exposure through the stream: how many clicks it got, and how soon the first came."""
+    paths = outcomes.OutcomePaths(run_dir(spark, "exposure-outcomes"))
+    outcomes.run_to_end(spark, envelope_stream(spark, tables_dir), paths)
+    return outcomes.read_outcomes(spark, paths)
+
+
+LIVE_EXPOSURE_OUTCOMES_SQL = over_clean_records(
+    f""", won AS (SELECT exposure_topic AS topic, exposure_partition AS "partition", exposure_offset AS "offset",
+                     count(*) AS clicks, min(seconds_since) AS seconds_to_click
+              FROM ({CLICK_ATTRIBUTION_SQL}) WHERE exposure_topic IS NOT NULL GROUP BY ALL)
+       SELECT topic, "partition", "offset", {CAMPAIGN_SQL} AS campaign, coalesce(clicks, 0) AS clicks, seconds_to_click
+       FROM clean LEFT JOIN won USING (topic, "partition", "offset")
+       WHERE rt = '1' AND {CAMPAIGN_SQL} IS NOT NULL AND {DEVICE_KEY_SQL} IS NOT NULL"""
+)
+
+
 def batch_totals(classified: DataFrame) -> DataFrame:
     """Per-day job totals of classified records (one row per record position)."""
     clean = F.col("reject_reason").isNull()

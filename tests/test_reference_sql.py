@@ -76,6 +76,7 @@ CASES = {
     "tracking_stream_job": (jobs.tracking_stream_job, jobs.TRACKING_JOB_SQL),
     "tracking_batch_replay": (jobs.tracking_batch_replay, jobs.TRACKING_JOB_SQL),
     "stream_pipeline": (jobs.stream_pipeline, jobs.STREAM_PIPELINE_SQL),
+    "live_exposure_outcomes": (jobs.live_exposure_outcomes, jobs.LIVE_EXPOSURE_OUTCOMES_SQL),
     "report_upsert": (jobs.report_upsert, jobs.REPORT_UPSERT_SQL),
     "report_reconcile": (jobs.report_reconcile, jobs.REPORT_RECONCILE_SQL),
     "incremental_ledger_run": (jobs.incremental_ledger_run, jobs.INCREMENTAL_LEDGER_RUN_SQL),
