@@ -11,8 +11,8 @@ from adpulse.operators.attribution import attribute_clicks
 from adpulse.operators.counts import COUNTED, tally
 
 
-def sessions(touches: DataFrame, limit_minutes: int) -> DataFrame:
-    """(device_key, session_start, session_end, exposures, clicks) from (device_key, timestamp, rt).
+def _visit_spans(touches: DataFrame, limit_minutes: int) -> DataFrame:
+    """(device_key, span, visit, first, last, exposures, clicks) from (device_key, timestamp, rt).
 
     Records of a device within one span of the limit's length always belong
     together.  They are summed up first, so the windows hold a row per span,
@@ -25,12 +25,24 @@ def sessions(touches: DataFrame, limit_minutes: int) -> DataFrame:
     in_time = Window.partitionBy("device_key").orderBy("span")
     idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
     begins = spans.withColumn("begins", F.coalesce(idle > limit_minutes * US_PER_MINUTE, F.lit(True)).cast("int"))
-    return begins.withColumn("visit", F.sum("begins").over(in_time)).groupBy("device_key", "visit").agg(
+    return begins.withColumn("visit", F.sum("begins").over(in_time)).drop("begins")
+
+
+def sessions(touches: DataFrame, limit_minutes: int) -> DataFrame:
+    """(device_key, session_start, session_end, exposures, clicks) from (device_key, timestamp, rt)."""
+    return _visit_spans(touches, limit_minutes).groupBy("device_key", "visit").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"),
         F.sum("exposures").alias("exposures"), F.sum("clicks").alias("clicks"),
     ).drop("visit")
 
 
+def with_visits(touches: DataFrame, limit_minutes: int) -> DataFrame:
+    """``touches`` with the number ``visit`` of the device's visit that each record belongs to."""
+    visits = _visit_spans(touches, limit_minutes).select("device_key", "span", "visit")
+    spans = touches.withColumn("span", epoch_bucket(F.col("timestamp"), 60 * limit_minutes))
+    return spans.join(visits, ["device_key", "span"]).drop("span")
+
+
 def overlaps(exposures: DataFrame) -> DataFrame:
     """Pairs of campaigns with common devices, from (campaign, device_key) rows.
 
