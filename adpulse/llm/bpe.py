@@ -63,7 +63,7 @@ class WordTokens:
     def _work_out(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             ids = [t.id for t in self.tokenizer.model.tokenize(word.lower())]
-        elif word[-1:] in self._STOPS and word[:-1].isalpha():
+        elif word[-1:] in self._STOPS and word[:-1].isalpha() and self._PLAIN.fullmatch(word):
             return self._word(word[:-1]) + self._word(word[-1])
         elif not self._PLAIN.fullmatch(word) or any(s in word for s in self._special):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids

@@ -34,13 +34,21 @@ _BLOCKS = _CONTAINERS | set("h1 h2 h3 h4 h5 h6 p li dt dd blockquote pre tr td t
 _NEVER_TEXT = set("nav footer aside form button select iframe object dialog menu head".split())
 #: Containers of whole pages and articles, whose names tell of the layout.
 _WHOLE = {"html", "body", "main", "article"}
-#: Words in a container's class, id or role that mark it as no part of the article.
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that no form holds but one that a site builder set around the whole page.
+_IN_WHOLE_PAGES = {"main", "article", "header", "nav", "footer"}
+#: Names made up of these words alone mark a container as no part of the article.
 _ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo promoted recommended related replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside them in a name and tell only of the layout, as in ``sidebar-left`` or ``comments_list``.
+_NEUTRAL_WORDS = set(
+    "area bar block body bottom box center col column container content div form group holder inner item items left "
+    "link links list main mobile module outer page panel post right row section site slot top unit wrap wrapper".split()
+)
 #: What an open element of a kind ends at, besides its end tag, and the containers in which these are others' own.
 _ENDED_BY = {
     "p": (_BLOCKS | _NEVER_TEXT - {"button", "select", "iframe", "object"}, set()),
@@ -53,11 +61,17 @@ _ENDED_BY = {
 _VOID = set("br hr img input meta link area base col embed source track wbr".split())
 
 
+def _says_aside(name: str) -> bool:
+    """Whether a class, id or role names a part beside the article: ``ad-300`` does, ``no-sidebar`` doesn't."""
+    words = {w for w in re.split(r"[^a-z]+", name.lower()) if len(w) > 1}
+    return not words.isdisjoint(_ASIDE_WORDS) and words <= _ASIDE_WORDS | _NEUTRAL_WORDS
+
+
 def _left_out(tag: str, names: str, inside: bool) -> bool:
     """Whether a container is no part of an article; an article's own header is."""
     if tag in _NEVER_TEXT or (tag == "header" and not inside):
         return True
-    return tag in _BLOCKS - _WHOLE and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    return tag in _BLOCKS - _WHOLE and any(map(_says_aside, names.split()))
 
 
 def _still_hidden(hidden: list[str], path: list[str], tag: str, closing: bool) -> bool:
@@ -79,18 +93,24 @@ def _still_hidden(hidden: list[str], path: list[str], tag: str, closing: bool) -
     return bool(hidden)
 
 
-def blocks(html: str) -> Iterator[str]:
-    """The text of each block of running text, in page order."""
+def _parse(html: str, whole: set[int]) -> tuple[list[tuple[str, bool]], int | None]:
+    """(each block's text and whether it is a heading, None).
+
+    If a part that was left out turns out to hold the page's main part, its place in ``html`` comes instead of None;
+    the places in ``whole`` are never left out.
+    """
+    found: list[tuple[str, bool]] = []
     path: list[str] = []  # the open containers
     hidden: list[str] = []  # the open elements of the part being left out
+    began, telling = 0, set()  # where that part began, and which elements tell that it was none to leave out
     text: list[str] = []
-    at = 0
+    at, heading = 0, False
 
-    def block() -> Iterator[str]:
+    def end_block() -> None:
         said = " ".join(unescape("".join(text)).split())
         text.clear()
         if said:
-            yield said
+            found.append((said, heading))
 
     for m in _TOKEN.finditer(html):
         if not hidden:
@@ -98,26 +118,47 @@ def blocks(html: str) -> Iterator[str]:
         at = m.end()
         closing, tag = m[2], (m[3] or "").lower()
         if hidden and _still_hidden(hidden, path, tag, bool(closing)):
+            if tag in telling and not closing:
+                return found, began
             continue
         if tag == "br":
             text.append(" ")
         if tag not in _BLOCKS and tag not in _NEVER_TEXT:
             continue
-        yield from block()
+        end_block()
+        heading = tag in _HEADINGS and not closing
         if closing:
             if tag in path:
                 while path.pop() != tag:
                     pass
             continue
         names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4]))
-        if _left_out(tag, names, "article" in path or "main" in path):
+        if m.start() not in whole and _left_out(tag, names, "article" in path or "main" in path):
             if tag not in _VOID:
                 hidden.append(tag)
+                began = m.start()
+                telling = _IN_WHOLE_PAGES if tag == "form" else {"main"} if tag not in _NEVER_TEXT else set()
         elif tag in _CONTAINERS:
             path.append(tag)
     if not hidden:
         text.append(html[at:])
-        yield from block()
+        end_block()
+    return found, None
+
+
+def titled_blocks(html: str) -> list[tuple[str, bool]]:
+    """The text of each block of running text, in page order, and whether it is a heading."""
+    whole: set[int] = set()
+    while True:
+        found, again = _parse(html, whole)
+        if again is None:
+            return found
+        whole.add(again)
+
+
+def blocks(html: str) -> Iterator[str]:
+    """The text of each block of running text, in page order."""
+    return (said for said, _ in titled_blocks(html))
 
 
 def _mark(said: str) -> int:
@@ -128,12 +169,14 @@ def _mark(said: str) -> int:
 def template_texts(pages: DataFrame, html: str, percent: int = 90, least: int = 3) -> DataFrame:
     """(host, template): hashes of the blocks that ``percent`` of a host's pages have, and ``least`` pages at least.
 
-    Copies of a page count once, so an article that was stored often is no template.
+    Copies of a page count once, so an article that was stored often is no template.  Nor are headings, which
+    articles of a kind have in common.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, 2):
-            found = [{_mark(said) for said in blocks(page or "")} for page in part.column(2).to_pylist()]
+            pages_of = part.column(2).to_pylist()
+            found = [{_mark(said) for said, heading in titled_blocks(page or "") if not heading} for page in pages_of]
             at = pa.array([i for i, own in enumerate(found) for _ in range(len(own) + 1)], pa.int64())
             marks = pa.array([mark for own in found for mark in (None, *own)], pa.int64())  # null stands for the page
             yield pa.record_batch([part.column(0).take(at), part.column(1).take(at), marks], names=["host", "page", "mark"])
@@ -167,9 +210,9 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
         for part in in_slices(batches, 2):
             texts = []
             for page, template in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
-                found, shared = list(blocks(page or "")), set(template or ())
-                own_text = [said for said in found if _mark(said) not in shared] if shared else found
-                texts.append("\n".join(own_text or found))
+                found, shared = titled_blocks(page or ""), set(template or ())
+                own = [b for b in found if b[1] or _mark(b[0]) not in shared] if shared else found
+                texts.append("\n".join(said for said, _ in own or found))
             yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.string())], names=[key, url, "text"])
 
     kind = pages.schema[key].dataType.simpleString()

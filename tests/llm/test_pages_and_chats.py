@@ -56,6 +56,27 @@ def test_names_of_whole_pages_and_open_elements_hide_nothing():
     assert list(blocks("<div class=ad><p>buy<div>this</div>now</div>text")) == ["text"]
 
 
+def test_names_that_only_contain_a_telling_word_hide_nothing():
+    assert list(blocks("<div class=no-sidebar><article><p>text</article></div>")) == ["text"]
+    assert list(blocks('<article><div class="post comments-open"><p>text</div></article>')) == ["text"]
+    assert list(blocks("<article><h2 class=share-price>Shares fall</h2><p>text</article>")) == ["Shares fall", "text"]
+    assert list(blocks('<div class="sidebar-left">x</div><div id=ad_300x250>x</div><div class="a comments_list">x</div>end')) == ["end"]
+
+
+def test_containers_around_a_whole_page_are_kept():
+    page = "<form id=f><header>logo</header>{0}<article><p>text</article><form>search</form>{1}<footer>end</footer></form>"
+    assert list(blocks(page.format("", ""))) == ["text"]
+    assert list(blocks("<div class=widget><nav>menu</nav><main><p>text</main></div>")) == ["text"]
+    assert list(blocks("<article><p>text</article><form>name <input> <p>send</form>")) == ["text"]
+
+
+def test_headings_that_all_articles_have_stay(spark):
+    page = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>item {0}<h2>Method</h2><p>step {0}</article>"
+    rows = [(i, f"https://host.example/{i}", page.format(i), "a") for i in range(6)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, template string")).collect()
+    assert {r.text for r in got} == {f"Dish {i}\nIngredients\nitem {i}\nMethod\nstep {i}" for i in range(6)}
+
+
 def test_escaping_is_reversible():
     for text in ("<|end|>", "<\\|end|>", "<\\\\|x", "a <| b", "</s>[INST]", ""):
         assert unescape(escape(text)) == text

@@ -10,10 +10,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from adpulse.llm import queries
+from adpulse.llm.bpe import word_tokens
 from adpulse.llm.jaccard_join import near_duplicates
 from adpulse.llm.license_scan import scan_licenses
 from adpulse.llm.line_dedup import drop_repeated_lines
@@ -21,6 +23,7 @@ from adpulse.llm.packing import best_cuts, pack
 from adpulse.llm.phrase_index import contamination
 from adpulse.llm.quality_model import score_quality
 from adpulse.llm.quality_rules import judge_quality
+from adpulse.llm.slotfilter import may_hold, slot_filter
 from adpulse.llm.token_counts import TokenCounter, count_tokens
 
 # Columns beside key and text have names that operators use inside.
@@ -217,3 +220,16 @@ def test_quality_without_labels_is_even(docs, spark, nothing):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in score_quality(docs, none).collect()} == {0.5}
     assert score_quality(nothing, none).count() == 0
+
+
+def test_the_id_filter_tells_ids_apart_that_differ_only_in_high_bits(spark):
+    ids = np.arange(200, dtype=np.int64) << 26
+    table = slot_filter(spark.createDataFrame([(int(ids[7]),), (None,)], "key long"), "key")
+    assert ids[may_hold(table.value, ids)].tolist() == [ids[7]]
+
+
+def test_words_before_a_stop_have_the_library_s_tokens():
+    path = queries.tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    for word in ("İ?", "Aİ.", "word.", "Größe!", "слово,", "i̇?"):
+        assert np.frombuffer(word_tokens(path).ids(word), dtype="<u4").tolist() == library.encode(word, add_special_tokens=False).ids
