@@ -7,20 +7,25 @@ longer line has pairs of neighbouring words: those with the smallest hashes,
 pairs of long words first, as these are rare.  An edited line keeps most of
 them wherever the edits are.  Candidates link when their edit distance is
 small, and links join lines into groups.
-
-Everything here runs as SQL functions.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
+from functools import cache, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.linking import distinct_buckets, linked_groups, shared_buckets
+from adpulse.llm.slotfilter import may_hold, slot_filter
+from adpulse.llm.words import ALPHANUMERIC, in_slices, mix, words_of
 from adpulse.workspace import run_dir
 
 #: Lines of fewer characters are compared by runs of characters.
@@ -29,84 +34,171 @@ _SHORT = 45
 _PAIRS = 16
 #: Two words with so many characters together are rarely neighbours by chance.
 _LONG_PAIR = 12
-#: Characters of scripts that set no blanks between words: Thai to Burmese, Khmer, kana and ideographs.
-_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+#: Scripts that set no blanks between words.
+_UNSPACED = regex.compile(r"[\p{Thai}\p{Lao}\p{Myanmar}\p{Khmer}\p{Hiragana}\p{Katakana}\p{Han}]")
 #: Words of so many characters are cut up like unspaced ones.
 _LONG_WORD = 20
 #: Each edit changes the counts of two characters by one at most.
 _COUNTED = " etaoinsrhldcump"
+_KIND = np.full(128, len(_COUNTED))
+_KIND[[ord(c) for c in _COUNTED]] = np.arange(len(_COUNTED))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _words(line: Column) -> Column:
-    """A line's runs of digits, letters and characters beyond ASCII, in lower case."""
-    return F.array_remove(F.split(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
-
-
-def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, at, words, line): the lines with a word; ``line`` is a hash of the words."""
-    # The generator yields finished words, so that no later filter splits a line again.
-    every = docs.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("doc"), F.posexplode(F.transform(F.split(text, "\n"), _words)).alias("at", "words")
-    )
-    return every.where(F.size("words") > 0).withColumn("line", F.xxhash64("words"))
-
-
-def _runs(text: Column, size: int) -> Column:
-    """All runs of ``size`` characters."""
-    return F.regexp_extract_all(text, F.lit(f"(?=({'.' * size}))"), F.lit(1))
-
-
-def _word_pairs(words: Column) -> Column:
-    """Hashes of words with the next and the next but one; those to prefer are the smallest."""
+def _runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` characters."""
+    n = max(0, len(codes) - size + 1)
+    return mix(reduce(add, (mix(codes[i : i + n].astype(np.uint64) + np.uint64(i) * _STEP) for i in range(size))))
 
-    def parts(word: Column) -> Column:
-        cut = (F.length(word) >= _LONG_WORD) | (word.rlike(_UNSPACED) & (F.length(word) > 3))
-        return F.when(cut, _runs(word, 3)).otherwise(F.array(word))
 
-    def pair(a: Column, b: Column) -> Column:
-        h, half = F.xxhash64(a, b), F.lit(1 << 62)
-        own = F.shiftrightunsigned(h, 2)
-        return F.when(b.isNotNull(), F.when(F.length(a) + F.length(b) >= _LONG_PAIR, own).otherwise(own + half))
+@cache
+def _unspaced() -> np.ndarray:
+    """Whether each code point belongs to a script that sets no blanks between words."""
+    every = "".join(chr(i) if not 0xD800 <= i < 0xE000 else " " for i in range(0x110000))
+    table = np.zeros(len(every), dtype=bool)
+    table[[m.start() for m in _UNSPACED.finditer(every)]] = True
+    return table
 
-    units = F.flatten(F.transform(words, parts))
-    later = [F.zip_with(units, F.slice(units, n, F.size(units)), pair) for n in (2, 3)]
-    return F.slice(F.array_sort(F.array_distinct(F.array_compact(F.concat(*later)))), 1, _PAIRS)
 
+class _Lines:
+    """The lines with a word in a column of texts.
 
-def _described(lines: DataFrame, percent: int) -> DataFrame:
-    """(doc, at, line, about, keys); ``about`` has the length and the counts of some characters."""
-    # Of a line with room for one edit, this many characters in a row stay at least.
-    run = max(1, math.ceil(percent / max(1, 100 - percent) / 2))
-    plain = lines.withColumn("plain", F.array_join("words", " ")).withColumn("chars", F.length("plain"))
-    # Counts that end at 127 differ no more than the full ones.
-    counts = [F.least(F.col("chars") - F.length(F.replace("plain", F.lit(c), F.lit(""))), F.lit(127)).cast("byte") for c in _COUNTED]
-    short = F.transform(_runs(F.col("plain"), run), lambda r: F.xxhash64(r))
-    none = F.array().cast("array<bigint>")
-    keys = F.concat(
-        F.when(F.col("chars") < _SHORT, F.array_distinct(short)).otherwise(none),
-        F.when(100 * F.col("chars") >= percent * _SHORT, _word_pairs(F.col("words"))).otherwise(none),
-    )
-    return plain.select("doc", "at", "line", F.struct("chars", F.array(*counts).alias("counts")).alias("about"), keys.alias("keys"))
+    ``row`` and ``at`` tell where each stands, ``hash`` is one of its words, and ``plain`` has these in lower case
+    with a blank between them.
+    """
 
+    def __init__(self, texts: pa.Array) -> None:
+        words = words_of(pc.utf8_lower(texts), ALPHANUMERIC, fold_case=False)
+        row = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
+        at = breaks[words.starts] - breaks[words.offsets[row]]
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1])
+        first = np.flatnonzero(new)
+        self.row, self.at = row[first], at[first]
+        self.words, self.line = words.hashes, np.cumsum(new) - 1
+        placed = mix(words.hashes + (np.arange(len(row)) - first[self.line]).astype(np.uint64) * _STEP)
+        self.hash = (np.add.reduceat(placed, first) if len(first) else placed).view(np.int64)
+
+        # Of what stands between two words of a line, one blank stays.
+        kept, data = ALPHANUMERIC[words.data], words.data.copy()
+        between = words.ends[:-1][~new[1:]]
+        kept[between], data[between] = True, 32
+        joined = data[kept].tobytes().decode()
+        self.codes = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4")
+        begun = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+        self.letters = begun[words.ends] - begun[words.starts]
+        room = self.letters + np.append(~new[1:], False)[: len(row)]
+        self.starts = np.cumsum(room) - room  # of each word among ``codes``
+        self.chars = np.add.reduceat(room, first) if len(first) else room
+        ends = np.cumsum(self.chars).tolist()
+        self.plain = [joined[i:j] for i, j in zip([0, *ends], ends, strict=False)]
+        self.line_of_char = np.repeat(np.arange(len(first)), self.chars)
+
+    def counts(self) -> np.ndarray:
+        """How often each line has the characters in _COUNTED; 127 stands for more too."""
+        kind, width = _KIND[np.minimum(self.codes, 127)], len(_COUNTED) + 1
+        found = np.bincount(self.line_of_char * width + kind, minlength=len(self.chars) * width).reshape(-1, width)
+        return np.minimum(found[:, :-1], 127).astype(np.int8)
+
+    def _short_keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        # Of a line with room for one edit, this many characters in a row stay at least.
+        size = max(1, math.ceil(percent / max(1, 100 - percent) / 2))
+        runs = _runs(self.codes, size)
+        line = self.line_of_char[: len(runs)]
+        own = (line == self.line_of_char[size - 1 :]) & (self.chars[line] < _SHORT)
+        return line[own], runs[own]
+
+    def _long_keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        # Long and unspaced words are cut into all their runs of three characters.
+        unspaced = np.concatenate([[0], np.cumsum(_unspaced()[self.codes])])
+        cut = (unspaced[self.starts + self.letters] > unspaced[self.starts]) & (self.letters > 3)
+        cut |= self.letters >= _LONG_WORD
+        each = np.where(cut, self.letters - 2, 1)
+        word = np.repeat(np.arange(len(each)), each)
+        place = self.starts[word] + np.arange(len(word)) - (np.cumsum(each) - each)[word]
+        runs = np.append(_runs(self.codes, 3), np.zeros(2, dtype=np.uint64))
+        unit = np.where(cut[word], runs[np.minimum(place, len(runs) - 1)], self.words[word])
+        size, of_line = np.where(cut, 3, self.letters)[word], self.line[word]
+
+        lines, pairs = [], []
+        for step in (1, 2):
+            a, b = unit[:-step], unit[step:]
+            pair = mix(mix(a) * _STEP + b) >> np.uint64(2)
+            rare = size[:-step] + size[step:] >= _LONG_PAIR
+            own = (of_line[:-step] == of_line[step:]) & (100 * self.chars[of_line[step:]] >= percent * _SHORT)
+            pairs.append(np.where(rare, pair, pair + np.uint64(1 << 62))[own])
+            lines.append(of_line[step:][own])
+        line, pair = np.concatenate(lines), np.concatenate(pairs)
+        order = np.lexsort((pair, line))
+        line, pair = line[order], pair[order]
+        new = np.ones(len(line), dtype=bool)
+        new[1:] = (line[1:] != line[:-1]) | (pair[1:] != pair[:-1])
+        line, pair = line[new], pair[new]
+        first = np.arange(len(line)) - np.searchsorted(line, line) < _PAIRS
+        return line[first], pair[first]
+
+    def keys(self, percent: int) -> list[np.ndarray]:
+        """The keys of each line."""
+        line, key = (np.concatenate(x) for x in zip(self._short_keys(percent), self._long_keys(percent), strict=True))
+        order = np.argsort(line, kind="stable")
+        ends = np.cumsum(np.bincount(line, minlength=len(self.chars)))[:-1]
+        return np.split(key[order].view(np.int64), ends)
+
+
+def _described(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """(doc, at, line, about, keys, plain) for each line with a word.
+
+    ``about`` has the length and the counts of some characters.  Of copies that a task meets together, only one has
+    keys and words.
+    """
 
-def _buckets(lines: DataFrame, percent: int) -> DataFrame:
-    """(bucket, id): each line under its keys, together with its class of length and that of the longest like it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_slices(batches, 1):
+            found = _Lines(part.column(1))
+            n = len(found.hash)
+            if not n:
+                continue
+            first = np.zeros(n, dtype=bool)
+            first[np.unique(found.hash, return_index=True)[1]] = True
+            counts = pa.FixedSizeListArray.from_arrays(pa.array(found.counts().ravel()), len(_COUNTED)).cast(pa.list_(pa.int8()))
+            about = pa.StructArray.from_arrays([pa.array(found.chars, pa.int32()), counts], ["chars", "counts"])
+            keys = [k if own else None for k, own in zip(found.keys(percent), first, strict=True)]
+            plain = [p if own else None for p, own in zip(found.plain, first, strict=True)]
+            yield pa.record_batch(
+                [part.column(0).take(pa.array(found.row)), pa.array(found.at, pa.int32()), pa.array(found.hash), about,
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(plain, pa.string())],
+                names=["doc", "at", "line", "about", "keys", "plain"],
+            )
+
+    kind = docs.schema[key].dataType.simpleString()
+    schema = f"doc {kind}, at int, line long, about struct<chars:int,counts:array<byte>>, keys array<long>, plain string"
+    return docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(run, schema)
+
+
+def _buckets(places: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """(bucket, id, rank, about): lines under their shared keys, by class of length and that of the longest like it."""
+    own = Window.partitionBy("key")
+    keyed = places.select(F.col("line").alias("id"), F.explode("keys").alias("key"))
+    ends = keyed.withColumns({"low": F.min("id").over(own), "high": F.max("id").over(own)})
+    shared = ends.where("low != high").select("id", "key").distinct().join(known, F.col("line") == F.col("id"))
     wide = math.log(max(1.5, 100 / percent))
     classes = [F.floor(F.log(F.col("about.chars") * by) / wide) for by in (1.0, 100 / percent)]
-    keyed = lines.select("line", F.array_distinct(F.array(*classes)).alias("classes"), F.explode("keys").alias("key"))
-    return keyed.select("line", "key", F.explode("classes").alias("class")).select(
-        F.xxhash64("class", "key").alias("bucket"), F.col("line").alias("id")
-    )
+    # The line with the most copies leads, as variants mostly come from it.
+    by_class = shared.select("id", "key", F.col("n").alias("rank"), "about", F.explode(F.array_distinct(F.array(*classes))).alias("class"))
+    return by_class.select(F.xxhash64("class", "key").alias("bucket"), "id", "rank", "about")
+
 
+def _texts(places: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(line, plain): the words of the ``chosen`` lines."""
+    table = slot_filter(chosen, "line")
 
-def _texts(docs: DataFrame, key: str, text: str, chosen: DataFrame) -> DataFrame:
-    """(line, plain): the words of the ``chosen`` lines, read from their first occurrences."""
-    # A written table has a known size, by which Spark decides if it can go to all tasks.
-    table = run_dir(docs.sparkSession, "chosen_lines")
-    chosen.select("first.doc").distinct().write.parquet(table)
-    few = docs.join(docs.sparkSession.read.parquet(table), F.col(key) == F.col("doc"), "left_semi")
-    lines = _lines(few, key, text).select("line", F.array_join("words", " ").alias("plain"))
-    return lines.join(chosen.select("line"), "line").groupBy("line").agg(F.first("plain").alias("plain"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(table.value, batch.column(0).to_numpy())))
+
+    few = places.where("plain is not null").select("line", "plain").mapInArrow(run, "line long, plain string")
+    return few.join(chosen, "line", "left_semi").groupBy("line").agg(F.first("plain").alias("plain"))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90) -> DataFrame:
@@ -117,14 +209,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     100 - ``percent`` hundredths of the longer one, so very short lines link
     only to their copies.
     """
-    places = _described(_lines(docs, key, text), percent).checkpoint()
+    path = run_dir(docs.sparkSession, "lines")
+    _described(docs, key, text, percent).write.parquet(path)
+    places = docs.sparkSession.read.parquet(path)
     known = places.groupBy("line").agg(
-        F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("about").alias("about"), F.first("keys").alias("keys"),
+        F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("about").alias("about")
     ).checkpoint()
-    shared = distinct_buckets(shared_buckets(_buckets(known, percent)).checkpoint())
-    # The line with the most copies leads, as variants mostly come from it.
-    about = known.select(F.col("line").alias("id"), F.col("n").alias("rank"), "about")
-    buckets = shared.join(about, "id").select("bucket", "id", "rank", "about").checkpoint()
+    buckets = distinct_buckets(shared_buckets(_buckets(places, known, percent).checkpoint()).checkpoint()).checkpoint()
 
     def near(x: Column, y: Column) -> Column:
         most = F.floor(F.greatest(x["chars"], y["chars"]) * (100 - percent) / 100)
@@ -133,8 +224,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
-        chosen = known.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line")
-        texts = _texts(docs, key, text, chosen).checkpoint()
+        texts = _texts(places, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()).checkpoint()
         left = texts.select(F.col("line").alias("a"), F.col("plain").alias("x"))
         right = texts.select(F.col("line").alias("b"), F.col("plain").alias("y"))
         most = f"cast(greatest(length(x), length(y)) * {100 - percent} div 100 as int)"
@@ -144,7 +234,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     grouped = known.join(links, "line", "left").withColumn("group", F.coalesce("group", "line"))
     stays = grouped.groupBy("group").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1")
     first = grouped.select("line", "group").join(stays, "group").select("line", "first")
-    return places.join(first, "line").where(F.struct("doc", "at") != F.col("first")).select(
+    return places.select("doc", "at", "line").join(first, "line").where(F.struct("doc", "at") != F.col("first")).select(
         "doc", "at", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at")
     )
 
