@@ -43,12 +43,16 @@ _COUNTED = " etaoinsrhldcump"
 _KIND = np.full(128, len(_COUNTED))
 _KIND[[ord(c) for c in _COUNTED]] = np.arange(len(_COUNTED))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a word pair's hash; the others number the lines while they are sorted.
+_PAIR_BITS = 44
 
 
-def _runs(codes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` characters."""
-    n = max(0, len(codes) - size + 1)
-    return mix(reduce(add, (mix(codes[i : i + n].astype(np.uint64) + np.uint64(i) * _STEP) for i in range(size))))
+def _runs(codes: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` characters from each of ``places`` on."""
+    total = np.zeros(len(places), dtype=np.uint64)
+    for i in range(size):
+        total = total * _STEP + codes[places + i]
+    return mix(total)
 
 
 @cache
@@ -84,15 +88,16 @@ class _Lines:
         kept, data = ALPHANUMERIC[words.data], words.data.copy()
         between = words.ends[:-1][~new[1:]]
         kept[between], data[between] = True, 32
-        joined = data[kept].tobytes().decode()
-        self.codes = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4")
+        joined = data[kept].tobytes()
+        self.codes = np.frombuffer(joined.decode().encode("utf-32-le"), dtype="<u4")
         begun = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
         self.letters = begun[words.ends] - begun[words.starts]
         room = self.letters + np.append(~new[1:], False)[: len(row)]
         self.starts = np.cumsum(room) - room  # of each word among ``codes``
         self.chars = np.add.reduceat(room, first) if len(first) else room
-        ends = np.cumsum(self.chars).tolist()
-        self.plain = [joined[i:j] for i, j in zip([0, *ends], ends, strict=False)]
+        room = words.ends - words.starts + room - self.letters
+        ends = np.cumsum(np.append(0, np.add.reduceat(room, first) if len(first) else room))
+        self.plain = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(joined))
         self.line_of_char = np.repeat(np.arange(len(first)), self.chars)
 
     def counts(self) -> np.ndarray:
@@ -104,10 +109,11 @@ class _Lines:
     def _short_keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
         # Of a line with room for one edit, this many characters in a row stay at least.
         size = max(1, math.ceil(percent / max(1, 100 - percent) / 2))
-        runs = _runs(self.codes, size)
-        line = self.line_of_char[: len(runs)]
-        own = (line == self.line_of_char[size - 1 :]) & (self.chars[line] < _SHORT)
-        return line[own], runs[own]
+        places = np.flatnonzero((self.chars < _SHORT)[self.line_of_char])
+        places = places[places + size <= len(self.codes)]
+        line = self.line_of_char[places]
+        own = line == self.line_of_char[places + size - 1]
+        return line[own], _runs(self.codes, places[own], size)
 
     def _long_keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
         # Long and unspaced words are cut into all their runs of three characters.
@@ -116,34 +122,36 @@ class _Lines:
         cut |= self.letters >= _LONG_WORD
         each = np.where(cut, self.letters - 2, 1)
         word = np.repeat(np.arange(len(each)), each)
+        unit, within = self.words[word], cut[word]
         place = self.starts[word] + np.arange(len(word)) - (np.cumsum(each) - each)[word]
-        runs = np.append(_runs(self.codes, 3), np.zeros(2, dtype=np.uint64))
-        unit = np.where(cut[word], runs[np.minimum(place, len(runs) - 1)], self.words[word])
+        unit[within] = _runs(self.codes, place[within], 3)
         size, of_line = np.where(cut, 3, self.letters)[word], self.line[word]
 
+        wanted = (100 * self.chars >= percent * _SHORT)[of_line]
         lines, pairs = [], []
         for step in (1, 2):
-            a, b = unit[:-step], unit[step:]
-            pair = mix(mix(a) * _STEP + b) >> np.uint64(2)
-            rare = size[:-step] + size[step:] >= _LONG_PAIR
-            own = (of_line[:-step] == of_line[step:]) & (100 * self.chars[of_line[step:]] >= percent * _SHORT)
-            pairs.append(np.where(rare, pair, pair + np.uint64(1 << 62))[own])
-            lines.append(of_line[step:][own])
+            own = np.flatnonzero((of_line[:-step] == of_line[step:]) & wanted[step:])
+            pair = mix(unit[own] * _STEP + unit[own + step]) >> np.uint64(65 - _PAIR_BITS)
+            common = size[own] + size[own + step] < _LONG_PAIR
+            pairs.append(pair | common.astype(np.uint64) << np.uint64(_PAIR_BITS - 1))
+            lines.append(of_line[own])
         line, pair = np.concatenate(lines), np.concatenate(pairs)
-        order = np.lexsort((pair, line))
-        line, pair = line[order], pair[order]
-        new = np.ones(len(line), dtype=bool)
-        new[1:] = (line[1:] != line[:-1]) | (pair[1:] != pair[:-1])
-        line, pair = line[new], pair[new]
-        first = np.arange(len(line)) - np.searchsorted(line, line) < _PAIRS
-        return line[first], pair[first]
-
-    def keys(self, percent: int) -> list[np.ndarray]:
-        """The keys of each line."""
+        found, block = [], 1 << (64 - _PAIR_BITS)
+        for low in range(0, len(self.chars), block):
+            inside = (line >= low) & (line < low + block)
+            both = np.sort((line[inside] - low).astype(np.uint64) << np.uint64(_PAIR_BITS) | pair[inside])
+            both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+            at = (both >> np.uint64(_PAIR_BITS)).astype(np.int64)
+            first = np.arange(len(at)) - np.searchsorted(at, at) < _PAIRS
+            found.append((at[first] + low, both[first] & np.uint64((1 << _PAIR_BITS) - 1)))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def keys(self, percent: int, chosen: np.ndarray) -> pa.Array:
+        """The keys of each of the ``chosen`` lines; others have none."""
         line, key = (np.concatenate(x) for x in zip(self._short_keys(percent), self._long_keys(percent), strict=True))
-        order = np.argsort(line, kind="stable")
-        ends = np.cumsum(np.bincount(line, minlength=len(self.chars)))[:-1]
-        return np.split(key[order].view(np.int64), ends)
+        line, key = line[chosen[line]], key[chosen[line]]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(line, minlength=len(self.chars)))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[np.argsort(line, kind="stable")].view(np.int64)))
 
 
 def _described(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
@@ -163,11 +171,10 @@ def _described(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
             first[np.unique(found.hash, return_index=True)[1]] = True
             counts = pa.FixedSizeListArray.from_arrays(pa.array(found.counts().ravel()), len(_COUNTED)).cast(pa.list_(pa.int8()))
             about = pa.StructArray.from_arrays([pa.array(found.chars, pa.int32()), counts], ["chars", "counts"])
-            keys = [k if own else None for k, own in zip(found.keys(percent), first, strict=True)]
-            plain = [p if own else None for p, own in zip(found.plain, first, strict=True)]
+            plain = pc.if_else(pa.array(first), found.plain, pa.scalar(None, pa.large_string())).cast(pa.string())
             yield pa.record_batch(
                 [part.column(0).take(pa.array(found.row)), pa.array(found.at, pa.int32()), pa.array(found.hash), about,
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(plain, pa.string())],
+                 found.keys(percent, first), plain],
                 names=["doc", "at", "line", "about", "keys", "plain"],
             )
 
@@ -176,17 +183,15 @@ def _described(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     return docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(run, schema)
 
 
-def _buckets(places: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """(bucket, id, rank, about): lines under their shared keys, by class of length and that of the longest like it."""
+def _buckets(places: DataFrame, percent: int) -> DataFrame:
+    """(bucket, id): lines under the keys they share, by class of length and that of the longest like it."""
     own = Window.partitionBy("key")
-    keyed = places.select(F.col("line").alias("id"), F.explode("keys").alias("key"))
+    keyed = places.select(F.col("line").alias("id"), F.col("about.chars").alias("chars"), F.explode("keys").alias("key"))
     ends = keyed.withColumns({"low": F.min("id").over(own), "high": F.max("id").over(own)})
-    shared = ends.where("low != high").select("id", "key").distinct().join(known, F.col("line") == F.col("id"))
     wide = math.log(max(1.5, 100 / percent))
-    classes = [F.floor(F.log(F.col("about.chars") * by) / wide) for by in (1.0, 100 / percent)]
-    # The line with the most copies leads, as variants mostly come from it.
-    by_class = shared.select("id", "key", F.col("n").alias("rank"), "about", F.explode(F.array_distinct(F.array(*classes))).alias("class"))
-    return by_class.select(F.xxhash64("class", "key").alias("bucket"), "id", "rank", "about")
+    classes = [F.floor(F.log(F.col("chars") * by) / wide) for by in (1.0, 100 / percent)]
+    by_class = ends.where("low != high").select("id", "key", F.explode(F.array_distinct(F.array(*classes))).alias("class"))
+    return by_class.select(F.xxhash64("class", "key").alias("bucket"), "id").distinct()
 
 
 def _texts(places: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -210,12 +215,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     only to their copies.
     """
     path = run_dir(docs.sparkSession, "lines")
-    _described(docs, key, text, percent).write.parquet(path)
+    _described(docs, key, text, percent).write.option("compression", "zstd").parquet(path)
     places = docs.sparkSession.read.parquet(path)
     known = places.groupBy("line").agg(
         F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("about").alias("about")
     ).checkpoint()
-    buckets = distinct_buckets(shared_buckets(_buckets(places, known, percent).checkpoint()).checkpoint()).checkpoint()
+    shared = distinct_buckets(shared_buckets(_buckets(places, percent)).checkpoint())
+    # The line with the most copies leads, as variants mostly come from it.
+    about = known.select(F.col("line").alias("id"), F.col("n").alias("rank"), "about")
+    buckets = shared.join(about, "id").select("bucket", "id", "rank", "about").checkpoint()
 
     def near(x: Column, y: Column) -> Column:
         most = F.floor(F.greatest(x["chars"], y["chars"]) * (100 - percent) / 100)
