@@ -2,7 +2,7 @@
 
 Lines are compared without case, marks and spacing.  Candidates are lines of
 like length that share a key.  A short line has all its runs of a few
-characters as keys, one of which survives any edits that are few enough.  A
+characters as keys, one of which survives as many edits as the line may have.  A
 longer line has pairs of neighbouring words: those with the smallest hashes,
 pairs of long words first, as these are rare.  An edited line keeps most of
 them wherever the edits are.  Candidates link when their edit distance is
@@ -34,6 +34,8 @@ _SHORT = 45
 _PAIRS = 16
 #: Two words with so many characters together are rarely neighbours by chance.
 _LONG_PAIR = 12
+#: Other pairs are keys only of lines with fewer keys than this.
+_ENOUGH = 8
 #: Scripts that set no blanks between words.
 _UNSPACED = regex.compile(r"[\p{Thai}\p{Lao}\p{Myanmar}\p{Khmer}\p{Hiragana}\p{Katakana}\p{Han}]")
 #: Words of so many characters are cut up like unspaced ones.
@@ -106,14 +108,28 @@ class _Lines:
         found = np.bincount(self.line_of_char * width + kind, minlength=len(self.chars) * width).reshape(-1, width)
         return np.minimum(found[:, :-1], 127).astype(np.int8)
 
+    def sketches(self) -> np.ndarray:
+        """The parity of each of 256 groups of neighbouring characters in each line; an edit flips four at most."""
+        inside = self.line_of_char[1:] == self.line_of_char[:-1]
+        group = _runs(self.codes, np.arange(len(self.codes) - 1), 2) >> np.uint64(56)
+        bit, first = np.uint64(1) << (group & np.uint64(63)), np.cumsum(self.chars) - self.chars
+        words = [np.append(np.where(inside & (group >> np.uint64(6) == i), bit, np.uint64(0)), np.uint64(0)) for i in range(4)]
+        return np.column_stack([np.bitwise_xor.reduceat(w, first) for w in words]).view(np.int64)
+
     def _short_keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        # Of a line with room for one edit, this many characters in a row stay at least.
-        size = max(1, math.ceil(percent / max(1, 100 - percent) / 2))
-        places = np.flatnonzero((self.chars < _SHORT)[self.line_of_char])
-        places = places[places + size <= len(self.codes)]
-        line = self.line_of_char[places]
-        own = line == self.line_of_char[places + size - 1]
-        return line[own], _runs(self.codes, places[own], size)
+        lines, keys, free = [], [], 100 - percent
+        # For each number of edits that a short line and one like it may have between them.
+        for edits in range(1, free * _SHORT // 100 + 1):
+            # The longer one has at least so many characters, and they leave a run of this size untouched.
+            longest = -(-100 * edits // free)
+            size = -(-(longest - edits) // (edits + 1))
+            fits = (self.chars < _SHORT) & (self.chars * free // 100 <= edits) & (self.chars * free // percent >= edits)
+            places = np.flatnonzero(fits[self.line_of_char])
+            places = places[places + size <= len(self.codes)]
+            own = places[self.line_of_char[places] == self.line_of_char[places + size - 1]]
+            lines.append(self.line_of_char[own])
+            keys.append(_runs(self.codes, own, size) + np.uint64(edits))
+        return np.concatenate([self.line[:0], *lines]), np.concatenate([self.words[:0], *keys])
 
     def _long_keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
         # Long and unspaced words are cut into all their runs of three characters.
@@ -142,7 +158,8 @@ class _Lines:
             both = np.sort((line[inside] - low).astype(np.uint64) << np.uint64(_PAIR_BITS) | pair[inside])
             both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
             at = (both >> np.uint64(_PAIR_BITS)).astype(np.int64)
-            first = np.arange(len(at)) - np.searchsorted(at, at) < _PAIRS
+            common = both >> np.uint64(_PAIR_BITS - 1) & np.uint64(1) > 0
+            first = np.arange(len(at)) - np.searchsorted(at, at) < np.where(common, _ENOUGH, _PAIRS)
             found.append((at[first] + low, both[first] & np.uint64((1 << _PAIR_BITS) - 1)))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
@@ -157,7 +174,7 @@ class _Lines:
 def _described(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """(doc, at, line, about, keys, plain) for each line with a word.
 
-    ``about`` has the length and the counts of some characters.  Of copies that a task meets together, only one has
+    ``about`` has the length, the counts of some characters and a sketch of neighbouring ones.  Of copies that a task meets together, only one has
     keys and words.
     """
 
@@ -170,7 +187,8 @@ def _described(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
             first = np.zeros(n, dtype=bool)
             first[np.unique(found.hash, return_index=True)[1]] = True
             counts = pa.FixedSizeListArray.from_arrays(pa.array(found.counts().ravel()), len(_COUNTED)).cast(pa.list_(pa.int8()))
-            about = pa.StructArray.from_arrays([pa.array(found.chars, pa.int32()), counts], ["chars", "counts"])
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array(found.sketches().ravel()), 4).cast(pa.list_(pa.int64()))
+            about = pa.StructArray.from_arrays([pa.array(found.chars, pa.int32()), counts, sketch], ["chars", "counts", "sketch"])
             plain = pc.if_else(pa.array(first), found.plain, pa.scalar(None, pa.large_string())).cast(pa.string())
             yield pa.record_batch(
                 [part.column(0).take(pa.array(found.row)), pa.array(found.at, pa.int32()), pa.array(found.hash), about,
@@ -179,7 +197,7 @@ def _described(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
             )
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"doc {kind}, at int, line long, about struct<chars:int,counts:array<byte>>, keys array<long>, plain string"
+    schema = f"doc {kind}, at int, line long, about struct<chars:int,counts:array<byte>,sketch:array<long>>, keys array<long>, plain string"
     return docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(run, schema)
 
 
@@ -228,7 +246,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     def near(x: Column, y: Column) -> Column:
         most = F.floor(F.greatest(x["chars"], y["chars"]) * (100 - percent) / 100)
         moved = reduce(add, (F.abs(x["counts"][i].cast("int") - y["counts"][i].cast("int")) for i in range(len(_COUNTED))))
-        return (most > 0) & (F.abs(x["chars"] - y["chars"]) <= most) & (moved <= 2 * most)
+        flipped = reduce(add, (F.bit_count(x["sketch"][i].bitwiseXOR(y["sketch"][i])) for i in range(4)))
+        return (most > 0) & (F.abs(x["chars"] - y["chars"]) <= most) & (flipped <= 4 * most) & (moved <= 2 * most)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
@@ -236,7 +255,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
         left = texts.select(F.col("line").alias("a"), F.col("plain").alias("x"))
         right = texts.select(F.col("line").alias("b"), F.col("plain").alias("y"))
         most = f"cast(greatest(length(x), length(y)) * {100 - percent} div 100 as int)"
-        return pairs.join(left, "a").join(right, "b").where(f"levenshtein(x, y, {most}) >= 0").select("a", "b")
+        # Most variants differ in a few characters, which the narrow comparison finds at a fraction of the cost.
+        near = f"levenshtein(x, y, least(3, {most})) >= 0 or levenshtein(x, y, {most}) >= 0"
+        return pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
 
     links = linked_groups(buckets, near, confirm).select(F.col("src").alias("line"), F.col("dst").alias("group"))
     grouped = known.join(links, "line", "left").withColumn("group", F.coalesce("group", "line"))
