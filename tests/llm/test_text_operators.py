@@ -233,3 +233,9 @@ def test_words_before_a_stop_have_the_library_s_tokens():
     library = Tokenizer.from_file(path)
     for word in ("İ?", "Aİ.", "word.", "Größe!", "слово,", "i̇?"):
         assert np.frombuffer(word_tokens(path).ids(word), dtype="<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
+def test_repeated_rows_clashing_columns_and_no_rows_at_all(spark):
+    docs = spark.createDataFrame([(1, "same line\nx", 5), (2, "Same  line!", 6), (2, "Same  line!", 6)], "doc_id long, text string, doc long")
+    assert sorted(tuple(r) for r in drop_repeated_lines(docs).collect()) == [(1, "same line\nx", 5, 0), (2, "", 6, 1), (2, "", 6, 1)]
+    assert drop_repeated_lines(docs.limit(0)).collect() == []
