@@ -1,25 +1,36 @@
 """Conversations as a prefix tree of turns: shared opening turns are stored and trained on once.
 
-A node is a turn after a given history.  Nodes follow each other depth first
-in one stream of tokens.  A node's position ids go on from its parent's, and
-its attention intervals are the places in the stream of itself and its
-ancestors, so each conversation sees exactly its own history.
+Turns follow each other depth first in one stream of tokens.  A branch is a
+run of turns that belongs to one conversation: those of its turns that no
+conversation before it has.  Position ids go on from the turns above a branch.
+A branch attends to itself and to what stands above it, which is one interval
+of the stream for each branch on the way, so each conversation sees exactly
+its own history.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from adpulse.workspace import run_dir
+
 OPEN, BODY, CLOSE = "<|turn|>", "<|text|>", "<|end|>"
 #: What may look like a mark: with one more backslash it is text.
 _MARKED = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<\\(\\*)\|")
+#: Conversations that begin alike meet under one key, whose rows go to so many tasks.
+_SPREAD = 16
+_SPANS = "array<struct<from:long,to:long>>"
+#: Conversations or branches that Python holds at once.
+_ROWS = 256
 
 
 def escape(text: str) -> str:
@@ -30,129 +41,202 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1|", text)
 
 
-def _turns(rows: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
-    """(conv, turns): the turns of each conversation in order, as (role, text)."""
-    ordered = F.struct(F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
-                       F.coalesce(text, F.lit("")).alias("text"))
-    return rows.groupBy(F.col(key).alias("conv")).agg(F.array_sort(F.collect_list(ordered)).alias("turns"))
-
+def _histories(rows: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
+    """(conv, turns, path, leaf): the turns (role, text) in order, a digest of the history up to each, and the last digest."""
+    said = F.struct(F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    whole = rows.groupBy(F.col(key).alias("conv")).agg(F.array_sort(F.collect_list(said)).alias("turns"))
 
-def _paths(convs: DataFrame) -> DataFrame:
-    """(conv, path): for each conversation the ids of its nodes; an id is a digest of the history up to there."""
-    step = F.aggregate(
-        "turns",
-        F.array().cast("array<string>"),
-        lambda path, t: F.concat(path, F.array(F.sha2(F.concat_ws(
-            "\0", F.coalesce(F.element_at(F.concat(F.array(F.lit("")), path), -1), F.lit("")),
-            F.length(t["role"]).cast("string"), t["role"], t["text"]), 256))),
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turns = batch.column(1)
+            roles, texts = (turns.flatten().field(c) for c in ("role", "text"))
+            ends = np.cumsum(turns.value_lengths().to_numpy(zero_copy_only=False))
+            path, digest, new = [], b"", {0, *ends.tolist()}
+            for i, (r, t) in enumerate(zip(roles, texts, strict=True)):
+                above = b"" if i in new else digest
+                own = r.as_py().encode()
+                digest = blake2b(b"%d %d " % (len(above), len(own)) + above + own + t.as_py().encode(), digest_size=16).digest()
+                path.append(digest)
+            bounds = pa.array([0, *ends], pa.int32())
+            paths = pa.ListArray.from_arrays(bounds, pa.array(path, pa.binary()))
+            said = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([roles, texts], ["role", "text"]))
+            leaves = pa.array([path[e - 1] for e in ends], pa.binary())
+            yield pa.record_batch([batch.column(0), said, paths, leaves], names=["conv", "turns", "path", "leaf"])
+
+    kind = rows.schema[key].dataType.simpleString()
+    return whole.mapInArrow(run, f"conv {kind}, turns array<struct<role:string,text:string>>, path array<binary>, leaf binary")
+
+
+def _looked_up(rows: DataFrame, table: DataFrame, key: str, by: str) -> DataFrame:
+    """``rows`` with what ``table`` has for their ``key``; the rows of one key are dealt by the column ``by``."""
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    return rows.withColumn("_part", F.pmod(F.hash(by), F.lit(_SPREAD))).join(copies, [key, "_part"]).drop("_part")
+
+
+def _ways(convs: DataFrame) -> DataFrame:
+    """(leaf, keeper, n, above): each distinct history of ``n`` turns, a conversation that has it, and the branches above its own.
+
+    Of all histories through a turn, the one of the smallest leaf owns it.
+    The histories through a later turn are fewer, so the owners on the way down
+    only grow, and each owns one run of turns.  ``above`` has (upto, branch):
+    the number of turns at the end of each such run.
+    """
+    leaves = convs.groupBy("leaf").agg(F.min(F.struct("conv")).alias("keeper"), F.first(F.size("path")).alias("n"))
+    turns = convs.select("leaf", F.posexplode("path").alias("depth", "node"))
+    owners = turns.groupBy("node").agg(F.min("leaf").alias("branch"), F.max("leaf").alias("last")).where("branch != last")
+    runs = (
+        _looked_up(turns, owners.select("node", "branch"), "node", "leaf").where("branch != leaf")
+        .groupBy("leaf", "branch").agg((F.max("depth") + 1).alias("upto"))
+        .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("upto", "branch"))).alias("above"))
     )
-    return convs.select("conv", "turns", step.alias("path"))
+    none = F.array().cast("array<struct<upto:int,branch:binary>>")
+    return leaves.join(runs, "leaf", "left").withColumn("above", F.coalesce("above", none))
 
 
-def _tokenized(nodes: DataFrame, tokenizer: str) -> DataFrame:
-    """``nodes`` with the token ids of their formatted turns, and how many of these precede and follow the text."""
+def _tokenized(branches: DataFrame, tokenizer: str) -> DataFrame:
+    """(branch, first, tokens, ends, learned) of (branch, first, turns).
+
+    ``ends`` tells where each turn ends among the tokens, and ``learned`` where an assistant's texts stand.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = Tokenizer.from_file(tokenizer)
         library.encode_special_tokens = True
+        openings: dict[str, list[int]] = {}
 
-        def ids(texts: list[str]) -> list[list[int]]:
-            return [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+        def ids(text: str) -> list[int]:
+            return library.encode(text, add_special_tokens=False).ids
 
-        for batch in batches:
-            roles, texts = batch.column("role").to_pylist(), batch.column("text").to_pylist()
-            heads = ids([f"{OPEN}{escape(r)}{BODY}" for r in roles])
-            bodies, tail = ids([escape(t) for t in texts]), ids([CLOSE])[0]
+        tail = ids(CLOSE)
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
+            out = []
+            for turns in batch.column(2):
+                parts, ends, learned, n = [], [], [], 0
+                for turn in turns:
+                    role = turn["role"].as_py()
+                    if role not in openings:
+                        openings[role] = ids(f"{OPEN}{escape(role)}{BODY}")
+                    head, body = openings[role], ids(escape(turn["text"].as_py()))
+                    if role == "assistant":
+                        learned.append({"from": n + len(head), "to": n + len(head) + len(body)})
+                    parts += [head, body, tail]
+                    n += len(head) + len(body) + len(tail)
+                    ends.append(n)
+                out.append((np.concatenate(parts).astype(np.int32), ends, learned))
+            tokens, ends, learned = zip(*out, strict=True)
+            span = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
             yield pa.record_batch(
-                [*(batch.column(c) for c in ("node", "depth", "path", "role")),
-                 pa.array([h + b + tail for h, b in zip(heads, bodies, strict=True)], pa.list_(pa.int32())),
-                 pa.array([len(h) for h in heads], pa.int32()), pa.array([len(b) for b in bodies], pa.int32())],
-                names=["node", "depth", "path", "role", "tokens", "head", "body"],
+                [batch.column(0), batch.column(1), pa.array(tokens, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int64())),
+                 pa.array(learned, span)],
+                names=["branch", "first", "tokens", "ends", "learned"],
             )
 
-    return nodes.mapInArrow(
-        run, "node string, depth int, path array<string>, role string, tokens array<int>, head int, body int"
-    )
+    return branches.mapInArrow(run, f"branch binary, first int, tokens array<int>, ends array<long>, learned {_SPANS}")
 
 
-def _offsets(nodes: DataFrame) -> DataFrame:
-    """(node, at): where each node begins in the depth-first stream.
+def _offsets(branches: DataFrame) -> DataFrame:
+    """(branch, at): where each of (branch, above, n) begins in the depth-first stream.
 
-    Paths in order are the tree depth first.  The nodes are split into ranges
-    of paths, whose totals are summed up first, so no task sees the whole stream.
+    A branch comes right after the one above it, before those that leave that
+    one earlier.  The branches are split into ranges of this order, whose totals
+    are summed up first, so no task sees the whole stream.
     """
-    sized = nodes.select("node", F.array_join("path", "").alias("way"), F.size("tokens").alias("n"))
-    ranged = sized.repartitionByRange("way").withColumn("range", F.spark_partition_id()).checkpoint()
+    # From each branch on the way, the later ones leave deeper down, so their keys must be smaller.
+    steps = F.transform("above", lambda s: F.concat(F.hex(s["branch"]), F.lpad(F.hex(F.lit(2**31 - 1) - s["upto"]), 8, "0")))
+    way = F.concat(F.array_join(steps, ""), F.hex("branch"))
+    ranged = branches.select("branch", "n", way.alias("way")).repartitionByRange("way").withColumn("range", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("range").agg(F.sum("n").alias("n"))
     before = totals.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
     own = F.sum("n").over(Window.partitionBy("range").orderBy("way")) - F.col("n")
-    return ranged.withColumn("own", own).join(before, "range").select("node", (F.col("own") + F.col("before")).alias("at"))
+    return ranged.withColumn("own", own).join(before, "range").select("branch", (F.col("own") + F.col("before")).alias("at"))
 
 
 def build_tree(
     rows: DataFrame, tokenizer: str, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
-    """(nodes, conversations) of a table with a row per turn.
+    """(branches, conversations) of a table with a row per turn.
+
+    ``branches`` has (at, position, tokens, learned, attends): the place of
+    each branch in the stream, its first position id, its token ids, the parts
+    of them that an assistant said, and the intervals of the stream that it
+    attends to, itself last.  ``conversations`` has (conv, attends): the
+    intervals that make up each conversation.  Each interval begins where a
+    branch does.
 
-    ``nodes`` has (node, at, position, tokens, loss_from, loss_to, attends):
-    each node's place in the stream, its first position id, its token ids, the
-    part of them that an assistant said, and the intervals of the stream that
-    it attends to.  ``conversations`` has (conv, path): its nodes in order.
     Turns are ordered by number, role and text, so repeated turn numbers have
     a fixed order; repeated rows are turns of their own; a null role or text
-    is empty; rows without a key are one conversation.
+    is empty; rows without a key are one conversation.  Other columns are ignored.
     """
-    convs = _paths(_turns(rows, key, turn, role, text)).checkpoint()
-    places = convs.select("path", F.posexplode("turns").alias("depth", "said"))
-    nodes = places.select(
-        F.element_at("path", F.col("depth") + 1).alias("node"), "depth", F.slice("path", F.lit(1), F.col("depth") + 1).alias("path"),
-        "said.role", "said.text",
-    ).dropDuplicates(["node"])
-    nodes = _tokenized(nodes, tokenizer).checkpoint()
-    placed = nodes.join(_offsets(nodes), "node").checkpoint()
-    spots = placed.select(F.col("node").alias("above"), F.col("at").alias("from"), F.size("tokens").alias("n"))
-    history = (
-        placed.select("node", F.explode("path").alias("above")).join(spots, "above").groupBy("node")
-        .agg(F.array_sort(F.collect_list(F.struct("from", (F.col("from") + F.col("n")).alias("to")))).alias("attends"),
-             F.sum("n").alias("upto"))
+    spark, folder = rows.sparkSession, run_dir(rows.sparkSession, "conversations")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    convs = stored(_histories(rows, key, turn, role, text), "histories")
+    ways = stored(_ways(convs), "ways")
+    first = F.coalesce(F.try_element_at("above", F.lit(-1))["upto"], F.lit(0))
+    own = ways.where(first < F.col("n")).select(F.col("leaf").alias("branch"), first.alias("first"), F.col("keeper.conv").alias("_keeper"))
+    kept = convs.join(own, F.col("conv").eqNullSafe(F.col("_keeper")))
+    left = F.slice("turns", F.col("first") + 1, F.size("turns"))
+    branches = stored(_tokenized(kept.select("branch", "first", left.alias("turns")), tokenizer), "branches")
+
+    sizes = branches.select("branch", F.element_at("ends", -1).alias("n"))
+    above = ways.select(F.col("leaf").alias("branch"), "above")
+    places = _offsets(sizes.join(above, "branch")).join(branches.select("branch", "first", "ends"), "branch")
+    # What a history sees of a branch ends with the last turn that it has there.
+    whole = F.concat("above", F.when(first < F.col("n"), F.array(F.struct(F.col("n").alias("upto"), F.col("leaf").alias("branch")))).otherwise(F.array()))
+    steps = ways.select("leaf", F.explode(whole).alias("step")).select("leaf", "step.upto", "step.branch")
+    end = F.col("at") + F.element_at("ends", F.col("upto") - F.col("first"))
+    seen = _looked_up(steps, places, "branch", "leaf").select("leaf", "upto", F.col("at").alias("from"), end.alias("to"))
+    spans = F.array_sort(F.collect_list(F.struct("upto", "from", "to")))
+    attends = stored(
+        seen.groupBy("leaf").agg(F.transform(spans, lambda s: F.struct(s["from"].alias("from"), s["to"].alias("to"))).alias("attends")), "attends"
     )
-    said = F.col("role") == "assistant"
-    return placed.join(history, "node").select(
-        "node", "at", (F.col("upto") - F.size("tokens")).alias("position"), "tokens",
-        F.when(said, F.col("head")).otherwise(0).alias("loss_from"),
-        F.when(said, F.col("head") + F.col("body")).otherwise(0).alias("loss_to"), "attends",
-    ), convs.select("conv", "path")
+    up = F.aggregate("attends", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    placed = branches.join(attends.withColumnRenamed("leaf", "branch"), "branch")
+    return placed.select(
+        F.element_at("attends", -1)["from"].alias("at"), (up - F.size("tokens")).alias("position"), "tokens", "learned", "attends"
+    ), _looked_up(convs.select("conv", "leaf"), attends, "leaf", "conv").select("conv", "attends")
 
 
-def read_back(nodes: DataFrame, conversations: DataFrame, tokenizer: str) -> DataFrame:
-    """(conv, turns, formatted_chars): conversations as their nodes' tokens tell them.
+def read_back(branches: DataFrame, conversations: DataFrame, tokenizer: str) -> DataFrame:
+    """(conv, turns, learned, formatted_chars): conversations as the tokens that they attend to tell them.
 
-    A turn is (role, text, learned): ``learned`` is the text under the loss mask, null without one.
+    A turn is (role, text); ``learned`` has the texts under the loss mask in order.
     """
+    spans = conversations.select("conv", F.posexplode("attends").alias("step", "span"))
+    width = F.col("span.to") - F.col("span.from")
+    parts = spans.join(branches.select("at", "tokens", "learned"), F.col("span.from") == F.col("at")).select(
+        "conv", "step", F.slice("tokens", F.lit(1), width.cast("int")).alias("tokens"),
+        F.filter("learned", lambda s: s["to"] <= width).alias("learned"),
+    )
+    whole = parts.groupBy("conv").agg(F.array_sort(F.collect_list(F.struct("step", "tokens", "learned"))).alias("parts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = Tokenizer.from_file(tokenizer)
 
-        def told(ids: list[int]) -> str:
-            return library.decode(ids, skip_special_tokens=False)
+        def told(ids: np.ndarray) -> str:
+            return library.decode(ids.tolist(), skip_special_tokens=False)
+
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
+            turns, learned, chars = [], [], []
+            for parts in batch.column(1):
+                tokens = [p["tokens"].values.to_numpy() for p in parts]
+                text = told(np.concatenate(tokens))
+                said = [t.removesuffix(CLOSE).split(BODY, 1) for t in text.split(OPEN)[1:]]
+                turns.append([{"role": unescape(r), "text": unescape(t)} for r, t in said])
+                learned.append([
+                    unescape(told(ids[s["from"] : s["to"]])) for ids, p in zip(tokens, parts, strict=True) for s in p["learned"].as_py()
+                ])
+                chars.append(len(text))
+            kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+            yield pa.record_batch(
+                [batch.column(0), pa.array(turns, kind), pa.array(learned, pa.list_(pa.string())), pa.array(chars, pa.int64())],
+                names=["conv", "turns", "learned", "formatted_chars"],
+            )
 
-        for batch in batches:
-            out = []
-            for tokens, low, high in zip(*(batch.column(c).to_pylist() for c in ("tokens", "loss_from", "loss_to")),
-                                         strict=True):
-                whole = told(tokens)
-                role, said = whole.removeprefix(OPEN).removesuffix(CLOSE).split(BODY, 1)
-                learned = unescape(told(tokens[low:high])) if high else None
-                out.append({"role": unescape(role), "text": unescape(said), "learned": learned, "chars": len(whole)})
-            kind = pa.struct([("role", pa.string()), ("text", pa.string()), ("learned", pa.string()), ("chars", pa.int64())])
-            yield pa.record_batch([batch.column("node"), pa.array(out, kind)], names=["node", "said"])
-
-    said = nodes.select("node", "tokens", "loss_from", "loss_to").mapInArrow(
-        run, "node string, said struct<role: string, text: string, learned: string, chars: long>"
-    )
-    steps = conversations.select("conv", F.posexplode("path").alias("depth", "node")).join(said, "node")
-    turns = steps.groupBy("conv").agg(F.array_sort(F.collect_list(F.struct("depth", "said"))).alias("turns"))
-    return turns.select(
-        "conv", F.transform("turns", lambda t: t["said"]).alias("turns"),
-        F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["said"]["chars"]).alias("formatted_chars"),
+    kind = conversations.schema["conv"].dataType.simpleString()
+    return whole.mapInArrow(
+        run, f"conv {kind}, turns array<struct<role:string,text:string>>, learned array<string>, formatted_chars long"
     )

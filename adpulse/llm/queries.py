@@ -94,7 +94,7 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     path = tokenizer("byte_bpe_50k.json")
     found = read_back(*build_tree(rows, path), path)
     turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    learned = F.array_join(F.transform("turns", lambda t: F.coalesce(t["learned"], F.lit(""))), "")
+    learned = F.array_join("learned", "")
     return found.select(
         F.col("conv").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),

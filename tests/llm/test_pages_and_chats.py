@@ -6,10 +6,13 @@ Pages and chat turns are made up for the tests.
 from __future__ import annotations
 
 import os
+import random
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from adpulse.llm import queries
-from adpulse.llm.chat_tree import build_tree, escape, read_back, unescape
+from adpulse.llm.chat_tree import OPEN, build_tree, escape, read_back, unescape
 from adpulse.llm.page_text import blocks, extract_text
 
 PAGE = """<html><head><title>t</title></head><body><nav><a href=x>menu</a></nav><div class="cookie-notice">ok?</div>
@@ -88,18 +91,56 @@ def test_conversations_share_their_first_turns(spark):
             (3, 0, "user", "hi"), (3, 1, None, None), (3, 1, "assistant", "c"), (4, 0, "user", "hi")]
     path = queries.tokenizer("byte_bpe_50k.json")
     table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
-    nodes, convs = build_tree(table, path)
-    stored = sorted(nodes.collect(), key=lambda r: r.at)
-    assert len(stored) == 5  # the first turn once
+    branches, convs = build_tree(table, path)
+    stored = sorted(branches.collect(), key=lambda r: r.at)
     ends = [r.at + len(r.tokens) for r in stored]
     assert [r.at for r in stored] == [0, *ends[:-1]]
+    library = Tokenizer.from_file(path)
+    stream = library.decode([t for r in stored for t in r.tokens])
+    assert stream.count(OPEN) == 5  # the first turn once
     for r in stored:
         own = [(i["from"], i["to"]) for i in r.attends]
         assert own[-1] == (r.at, r.at + len(r.tokens))
         assert r.position == sum(b - a for a, b in own[:-1])
-    told = {r.conv: [(t.role, t.text, t.learned) for t in r.turns] for r in read_back(nodes, convs, path).collect()}
-    assert told[1] == [("user", "hi", None), ("assistant", "<|end|> é", "<|end|> é")]
-    assert told[3] == [("user", "hi", None), ("", "", None), ("assistant", "c", "c")]
+    told = {r.conv: ([tuple(t) for t in r.turns], r.learned) for r in read_back(branches, convs, path).collect()}
+    assert told[1] == ([("user", "hi"), ("assistant", "<|end|> é")], ["<|end|> é"])
+    assert told[3] == ([("user", "hi"), ("", ""), ("assistant", "c")], ["c"])
+    assert told[4] == ([("user", "hi")], [])
+
+
+def test_every_conversation_comes_back_whole(spark):
+    """Against the rows themselves: long shared openings, conversations inside others, copies and repeated turns."""
+    made = random.Random(5)
+    rows = [(None, 0, "user", "no key", "x"), (None, 1, "assistant", None, "x")]
+    for conv in range(60):
+        said = [made.choice("ab") for _ in range(made.randrange(1, 8))]
+        rows += [(conv, i, ("user", "assistant")[i % 2], f"<|{t}|> \n{t}", "x") for i, t in enumerate(said)]
+    rows += [rows[5], (100, 0, "user", "long " * 200_000, "x"), (100, None, "assistant", "", "x")]
+    expected = {}
+    for conv, turn, role, text, _ in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2] or "", r[3] or "")):
+        expected.setdefault(conv, []).append((role, text or ""))
+    path = queries.tokenizer("byte_bpe_50k.json")
+    # ``leaf`` and ``branch`` are names that the tree uses itself.
+    table = spark.createDataFrame([(*r, "y") for r in rows], "conv_id long, turn int, role string, text string, leaf string, branch string")
+    branches, convs = build_tree(table, path)
+    got = read_back(branches, convs, path).collect()
+    assert {r.conv: [tuple(t) for t in r.turns] for r in got} == expected
+    assert {r.conv: r.learned for r in got} == {c: [t for role, t in turns if role == "assistant"] for c, turns in expected.items()}
+    stored = sorted(branches.collect(), key=lambda r: r.at)
+    way = []
+    for r in stored:  # depth first: a branch leaves one that is still open
+        above = [i["from"] for i in r.attends[:-1]]
+        assert way[: len(above)] == above
+        way = [*above, r.at]
+    histories = {tuple(turns[: i + 1]) for turns in expected.values() for i in range(len(turns))}
+    library = Tokenizer.from_file(path)
+    assert library.decode([t for r in stored for t in r.tokens]).count(OPEN) == len(histories)
+
+
+def test_no_conversations(spark):
+    path = queries.tokenizer("byte_bpe_50k.json")
+    none = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    assert read_back(*build_tree(none, path), path).count() == 0
 
 
 def test_stages_keep_the_columns_of_documents(spark, data_root, tmp_path):
