@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.fields import CLICK, EXPOSURE, POSITION, normalize_code, strip_low
 from adpulse.functions.timefmt import day_text
-from adpulse.operators import audiences, devices, paths, reach, records, rings, sequences, shifts
+from adpulse.operators import audiences, devices, masters, paths, reach, records, rings, sequences, shifts
 from adpulse.operators.counts import COUNTED
 from adpulse.operators.records import once
 from adpulse.plans import tables
+from adpulse.plans.counts import CAMPAIGN_SQL, CHANNEL_SQL
+from adpulse.plans.sqltext import over_clean_records
 from adpulse.workspace import run_dir
 
 
@@ -64,3 +66,29 @@ def campaign_share_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     seen = records.clean(tables.envelopes(spark, tables_dir)).where(F.col("rt") == EXPOSURE)
     rows = once(seen.select(*POSITION, normalize_code(F.col("k")).alias("campaign"), day_text(F.col("timestamp")).alias("dt")))
     return shifts.share_shifts(rows.groupBy("campaign", "dt").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+
+
+def campaign_master_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per campaign code: all names, channels, times and totals of its records."""
+    own = F.nullif(normalize_code(F.col("key")), F.lit(""))
+    rows = once(
+        records.clean(tables.envelopes(spark, tables_dir)).select(
+            *POSITION, "timestamp", "rt", own.alias("own"), normalize_code(F.col("k")).alias("campaign"),
+            normalize_code(F.col("p")).alias("channel"),
+        )
+    )
+    return masters.master_records(masters.with_codes(masters.spellings(rows).checkpoint()))
+
+
+CAMPAIGN_MASTER_BUILD_SQL = over_clean_records(
+    f""", r AS (SELECT "timestamp" AS ts, rt, {CAMPAIGN_SQL} AS campaign, {CHANNEL_SQL} AS channel,
+                     nullif(lower(regexp_replace(key, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), '') AS own FROM clean),
+       n AS (SELECT campaign, min(own) AS named FROM r WHERE own IS NOT NULL GROUP BY 1 HAVING count(DISTINCT own) = 1),
+       c AS (SELECT r.*, CASE WHEN own IS NOT NULL THEN own WHEN campaign IN (SELECT own FROM r WHERE own IS NOT NULL) THEN campaign
+                              ELSE named END AS code FROM r LEFT JOIN n USING (campaign))
+       SELECT code, coalesce(list_sort(list(DISTINCT campaign) FILTER (WHERE campaign IS DISTINCT FROM code AND campaign IS NOT NULL)), []) AS names,
+              coalesce(list_sort(list(DISTINCT channel) FILTER (WHERE channel IS NOT NULL)), []) AS channels,
+              min(ts) AS first_time, max(ts) AS last_time,
+              count(*) FILTER (WHERE rt = '1') AS exposures, count(*) FILTER (WHERE rt = '2') AS clicks
+       FROM c GROUP BY code"""
+)

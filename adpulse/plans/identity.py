@@ -9,11 +9,13 @@ from adpulse.functions.fields import EXPOSURE, POSITION, normalize_code
 from adpulse.functions.timefmt import day_text
 from adpulse.operators import devices, identity, records
 from adpulse.operators.components import connected_components
+from adpulse.operators.discovery import extended_links, identifier_sets, unlinked_identifiers
 from adpulse.operators.records import once
 from adpulse.plans import tables
 from adpulse.plans.counts import CAMPAIGN_SQL
 from adpulse.plans.events import CANON_SQL
 from adpulse.plans.sqltext import over_clean_records
+from adpulse.workspace import run_dir
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,3 +128,35 @@ IDENTITY_COMPONENTS_SQL = over_clean_records(
    comp AS (SELECT id, min(label) AS component_id FROM walk GROUP BY id)
 SELECT id AS unified_id, component_id, count(*) OVER (PARTITION BY component_id) AS size FROM comp"""
 ).replace("WITH rec AS", "WITH RECURSIVE rec AS", 1)
+
+
+def identity_link_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers of clean records that the links lack, and whose they are; the extended links are written beside them."""
+    root, links = run_dir(spark, "link-discovery"), tables.table(spark, tables_dir, "id_links")
+    known = devices.with_device_ids(records.clean(tables.envelopes(spark, tables_dir)))
+    identifier_sets(known).write.parquet(f"{root}/_stage/sets")
+    unlinked_identifiers(spark.read.parquet(f"{root}/_stage/sets"), links).write.parquet(f"{root}/found")
+    found = spark.read.parquet(f"{root}/found")
+    extended_links(links, found).write.parquet(f"{root}/id_links")
+    return found
+
+
+IDENTITY_LINK_DISCOVERY_SQL = over_clean_records(
+    _ENRICH_CTE
+    + """,
+   i AS (SELECT ids.*, id_type || ':' || id_value AS id FROM ids),
+   m AS (SELECT topic, "partition", "offset", min(id) AS low FROM i GROUP BY ALL),
+   e AS (SELECT id AS a, low AS b FROM i JOIN m USING (topic, "partition", "offset")
+         UNION SELECT low, id FROM i JOIN m USING (topic, "partition", "offset")),
+   walk(id, label) AS (SELECT DISTINCT id, id FROM i UNION SELECT e.b, w.label FROM walk w JOIN e ON w.id = e.a),
+   grp AS (SELECT id, min(label) AS group_key FROM walk GROUP BY id),
+   seen AS (SELECT id_type, id_value, id, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+            FROM i JOIN clean USING (topic, "partition", "offset") GROUP BY ALL),
+   own AS (SELECT group_key, count(DISTINCT unified_id) AS persons, min(unified_id) AS one
+           FROM grp JOIN lk ON id = lk.id_type || ':' || lk.id_value GROUP BY 1),
+   size AS (SELECT group_key, count(*) AS group_size FROM grp GROUP BY 1)
+SELECT id_type, id_value, group_key, group_size, coalesce(persons, 0) AS persons, CASE WHEN persons = 1 THEN one END AS unified_id,
+       first_seen, last_seen
+FROM seen JOIN grp USING (id) JOIN size USING (group_key) LEFT JOIN own USING (group_key)
+WHERE (id_type, id_value) NOT IN (SELECT (id_type, id_value) FROM lk)"""
+).replace("WITH rec AS", "WITH RECURSIVE rec AS", 1)

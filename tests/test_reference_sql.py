@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adpulse.plans import archive, audiences, counts, devices, events, history, identity, jobs, persons, topic
+from adpulse.plans import archive, audiences, campaigns, counts, devices, events, history, identity, jobs, persons, repair, topic
 from tests.helpers import assert_same
 
 CASES = {
@@ -72,6 +72,7 @@ CASES = {
     "person_daily_reach": (identity.person_daily_reach, identity.PERSON_DAILY_REACH_SQL),
     "identity_link_conflicts": (identity.identity_link_conflicts, identity.IDENTITY_LINK_CONFLICTS_SQL),
     "identity_components": (identity.identity_components, identity.IDENTITY_COMPONENTS_SQL),
+    "identity_link_discovery": (identity.identity_link_discovery, identity.IDENTITY_LINK_DISCOVERY_SQL),
     "stream_source": (jobs.stream_source, jobs.STREAM_SOURCE_SQL),
     "tracking_stream_job": (jobs.tracking_stream_job, jobs.TRACKING_JOB_SQL),
     "tracking_batch_replay": (jobs.tracking_batch_replay, jobs.TRACKING_JOB_SQL),
@@ -85,6 +86,8 @@ CASES = {
     "lookalike_audience": (audiences.lookalike_audience, audiences.LOOKALIKE_AUDIENCE_SQL),
     "campaign_audience_overlap": (audiences.campaign_audience_overlap, audiences.CAMPAIGN_AUDIENCE_OVERLAP_SQL),
     "billable_traffic_report": (audiences.billable_traffic_report, audiences.BILLABLE_TRAFFIC_REPORT_SQL),
+    "campaign_master_build": (campaigns.campaign_master_build, campaigns.CAMPAIGN_MASTER_BUILD_SQL),
+    "reject_repair_replay": (repair.reject_repair_replay, repair.REJECT_REPAIR_REPLAY_SQL),
     "person_profiles": (persons.person_profiles, persons.PERSON_PROFILES_SQL),
     "person_erasure": (persons.person_erasure, persons.PERSON_ERASURE_SQL),
     "event_history_build": (history.event_history_build, history.EVENT_HISTORY_BUILD_SQL),
