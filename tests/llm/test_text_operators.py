@@ -11,11 +11,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from adpulse.llm import queries
 from adpulse.llm.bpe import word_tokens
+from adpulse.llm.edit_distance import close_pairs, edit_distance
 from adpulse.llm.jaccard_join import near_duplicates
 from adpulse.llm.license_scan import scan_licenses
 from adpulse.llm.line_dedup import drop_repeated_lines
@@ -97,6 +99,17 @@ def test_edited_lines_of_all_lengths_are_found(spark):
     assert {r.doc_id for r in got if r.dropped_lines} == {i for i, _ in rows if i % 2}
 
 
+def test_texts_a_few_edits_apart():
+    assert [edit_distance(x, y) for x, y in [("", "abc"), ("kitten", "sitting"), ("flaw", "lawn"), ("same", "same")]] == [3, 3, 2, 0]
+    rng = random.Random(5)
+    line = prose(rng, 4000)  # so long that a table of all distances would take minutes
+    places = sorted(rng.sample(range(len(line)), len(line) // 10))
+    edited = "".join("#" if i in set(places[:50]) else c for i, c in enumerate(line))
+    pairs = [(line, edited), (line, edited[: len(line) * 8 // 10]), (line, prose(rng, 4000)), ("ab", "ac")]
+    rows = pa.record_batch([range(4), range(4), *map(list, zip(*pairs, strict=True))], names=["a", "b", "x", "y"])
+    assert [i for part in close_pairs(iter([rows]), 90) for i in part.column(0).to_pylist()] == [0]
+
+
 def test_lines_of_few_words_repeat_too(spark):
     # Ideographs in made-up order, without marks or blanks.
     unspaced = "".join(chr(0x4E00 + random.Random(i).randrange(3000)) for i in range(60))
