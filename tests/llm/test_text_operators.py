@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from adpulse.llm import queries
 from adpulse.llm.bpe import word_tokens
 from adpulse.llm.edit_distance import close_pairs, edit_distance
-from adpulse.llm.jaccard_join import near_duplicates
+from adpulse.llm.jaccard_join import near_duplicates, signatures
 from adpulse.llm.license_scan import scan_licenses
 from adpulse.llm.line_dedup import drop_repeated_lines
 from adpulse.llm.packing import best_cuts, pack
@@ -76,6 +76,18 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_similar_sets_share_some_of_few_signatures():
+    rng = np.random.default_rng(3)
+    for n in [5, 12, 40, 130, 500, 2000] * 5:
+        both, own = rng.integers(0, 1 << 63, (2, n)).astype(np.uint64)
+        first = np.unique(np.concatenate([both, own[n // 3 : n // 3 + n // 7]]))
+        other = np.unique(np.concatenate([both, own[: n // 7]]))
+        assert 100 * len(both) >= 75 * len(np.union1d(first, other))
+        x, y = list(signatures(first, 75)), list(signatures(other, 75))
+        assert any(len(np.intersect1d(v, w)) >= max(need, least) for v, need in x for w, least in y)
+        assert all(len(v) <= 0.4 * n + 20 for v, _ in x if n >= 500)
+
+
 def test_one_line_of_each_kind_stays(spark):
     long = prose(random.Random(1), 40)
     rows = [(1, f"Same line here!\n{long}\nown words of one", 0), (2, f"same  LINE here\n{long} x\nshort", 0),
