@@ -22,6 +22,15 @@ def _common(found: DataFrame, least: int) -> DataFrame:
     return counts.where(F.col("visits") >= least).checkpoint()
 
 
+def only_common(found: DataFrame, common: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose ``campaigns`` are common.
+
+    A common list takes its share of all visits, so their number doesn't grow with the visits and every task
+    gets them.  Shuffled by list instead, all visits of a leading campaign would be sorted by one task.
+    """
+    return found.join(F.broadcast(common.select("campaigns")), "campaigns", "left_semi")
+
+
 def common_sequences(touches: DataFrame, one_in: int = 2000, fewest: int = 2) -> DataFrame:
     """(campaigns, visits, clicked_visits): the lists of two or more campaigns that enough visits contain.
 
@@ -38,9 +47,9 @@ def common_sequences(touches: DataFrame, one_in: int = 2000, fewest: int = 2) ->
         *VISIT, F.array("campaign").alias("campaigns"), "end", F.coalesce("clicked", F.lit(False)).alias("clicked")
     )
     common = _common(first, least)
-    found = first.join(common.select("campaigns"), "campaigns", "left_semi").checkpoint()
+    found = only_common(first, common).checkpoint()
     known = common.select(F.col("campaigns")[0].alias("campaign"))
-    shown = shown.join(known, "campaign", "left_semi").checkpoint()
+    shown = shown.join(F.broadcast(known), "campaign", "left_semi").checkpoint()
     levels = common.limit(0)
     while not common.isEmpty():
         longer = found.join(shown, VISIT).where(F.col("at") > F.col("end"))
@@ -48,6 +57,6 @@ def common_sequences(touches: DataFrame, one_in: int = 2000, fewest: int = 2) ->
             F.min("at").alias("end")
         ).checkpoint()
         common = _common(grown, least)
-        found = grown.join(common.select("campaigns"), "campaigns", "left_semi").checkpoint()
+        found = only_common(grown, common).checkpoint()
         levels = levels.unionByName(common)
     return levels

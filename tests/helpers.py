@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -63,3 +66,11 @@ def ts(text: str) -> dt.datetime:
     """A UTC instant from 'yyyy-MM-dd HH:mm:ss[.ffffff]'."""
     fmt = "%Y-%m-%d %H:%M:%S.%f" if "." in text else "%Y-%m-%d %H:%M:%S"
     return dt.datetime.strptime(text, fmt).replace(tzinfo=dt.timezone.utc)
+
+
+def shuffles(df: DataFrame) -> list[str]:
+    """The keys of all shuffles in the plan of ``df`` before it runs."""
+    found = io.StringIO()
+    with contextlib.redirect_stdout(found):
+        df.explain()
+    return re.findall(r"hashpartitioning\(([^)]*)\)", found.getvalue())

@@ -14,9 +14,9 @@ import pytest
 from adpulse.operators import audiences, reach
 from adpulse.operators.paths import channel_credit, removal_effects
 from adpulse.operators.rings import device_rings
-from adpulse.operators.sequences import common_sequences
+from adpulse.operators.sequences import common_sequences, only_common
 from adpulse.operators.shifts import TOLERANCE, cheapest_periods, share_shifts
-from tests.helpers import ts
+from tests.helpers import shuffles, ts
 
 TOUCH = "topic string, partition int, offset long, timestamp timestamp, rt string, device_key string, {} string"
 
@@ -28,6 +28,13 @@ def made_up_touches(seed: int, n: int, names: list[str | None], devices: int, mi
              dice.choice(names)) for i in range(n)]
 
 
+def test_visits_of_a_leading_campaign_are_not_sorted_by_one_task(spark):
+    found = spark.createDataFrame([(1, ["a"]), (2, ["a"]), (3, ["b"])], "visit int, campaigns array<string>")
+    kept = only_common(found, spark.createDataFrame([(["a"], 2)], "campaigns array<string>, visits long"))
+    assert sorted(r.visit for r in kept.collect()) == [1, 2]
+    assert shuffles(kept) == []
+
+
 def test_reach_of_any_period_is_close_and_days_can_be_replaced(spark, tmp_path):
     dice = random.Random(2)
     days = {f"2026-03-{d:02}": {f"d{dice.randrange(9000)}" for _ in range(4000)} for d in range(1, 11)}
