@@ -44,18 +44,23 @@ def profiles(recs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def erased_identifiers(links: DataFrame) -> DataFrame:
-    """(piece): the distinct identifiers of ``links`` as archive lines are searched for them."""
-    return links.select(canonical_id(F.col("id_value")).alias("piece")).where(F.col("piece").isNotNull()).distinct()
+    """(piece): the identifiers of ``links`` as archive lines are searched for them.
+
+    Repeats stay: without a step between shuffle and join, Spark can split the task of a piece that most lines have.
+    """
+    return links.select(canonical_id(F.col("id_value")).alias("piece")).where(F.col("piece").isNotNull())
 
 
 def lines_without(lines: DataFrame, identifiers: DataFrame) -> DataFrame:
     """The archive lines of which no piece is one of ``identifiers``, whatever its case and padding.
 
-    The lines to remove are written first: with their size known, Spark sends
+    Nearly all lines share some pieces, such as the mark of an empty field, so
+    a piece comes with two hashes of its line instead of the line.  The lines to remove are written first: with their size known, Spark sends
     a small table to the lines instead of shuffling the archive.
     """
+    line = {"_line": F.xxhash64("value"), "_check": F.xxhash64(F.reverse("value"))}
     pieces = F.transform(split_line(F.col("value")), canonical_id)
-    found = lines.select("value", F.explode(F.array_distinct(pieces)).alias("piece")).join(identifiers, "piece", "left_semi")
+    found = lines.withColumns(line).select(*line, F.explode(F.array_distinct(pieces)).alias("piece")).join(identifiers, "piece", "left_semi")
     path = run_dir(lines.sparkSession, "erased_lines")
-    found.select("value").distinct().write.parquet(path)
-    return lines.join(lines.sparkSession.read.parquet(path), "value", "left_anti")
+    found.select(*line).distinct().write.parquet(path)
+    return lines.withColumns(line).join(lines.sparkSession.read.parquet(path), list(line), "left_anti").select(lines.columns)

@@ -27,6 +27,19 @@ def test_erasure_compares_whole_pieces_without_case_and_padding(spark):
     assert sorted(r.value for r in left.collect()) == ["", "a;xid-1;b", "null;;"]
 
 
+def test_lines_are_compared_by_short_keys(spark):
+    # Lines made up for this test.
+    lines = spark.createDataFrame([("d", f"shared;{i}") for i in range(9)], "dt string, value string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = lines_without(lines, spark.createDataFrame([("7",)], "piece string"))
+        assert left.count() == 8
+        assert shuffles(left) and not any("value" in keys for keys in shuffles(left))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_records_are_shuffled_once_to_find_their_persons(spark):
     ids = {f: None for f in DEVICE_ID_TYPES}
     made_up = [("t", 0, i % 6, {**ids, "m0": "a" if i % 3 else None, "m5": "b" if i % 2 else None}) for i in range(8)]
