@@ -40,3 +40,10 @@ def test_each_campaign_has_ranks_without_gaps_and_no_more_than_asked(spark):
 def test_without_clicks_or_shared_clickers_nobody_is_listed(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "person long, campaign string")
     assert lookalikes(rows).collect() == lookalikes(rows.limit(0)).collect() == []
+
+
+def test_sets_are_rated_without_a_shuffle_for_every_campaign(spark):
+    listed = lookalikes(spark.createDataFrame(made_up_clicks(), "person long, campaign string"))
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert shuffled and not any("near#" in line and "clicked#" in line for line in shuffled)
