@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -20,7 +21,7 @@ from adpulse.llm.bpe import word_tokens
 from adpulse.llm.edit_distance import close_pairs, edit_distance
 from adpulse.llm.jaccard_join import near_duplicates, signatures
 from adpulse.llm.license_scan import scan_licenses
-from adpulse.llm.line_dedup import drop_repeated_lines
+from adpulse.llm.line_dedup import drop_repeated_lines, repeated_lines
 from adpulse.llm.packing import best_cuts, pack
 from adpulse.llm.phrase_index import contamination
 from adpulse.llm.quality_model import score_quality
@@ -264,3 +265,20 @@ def test_repeated_rows_clashing_columns_and_no_rows_at_all(spark):
     docs = spark.createDataFrame([(1, "same line\nx", 5), (2, "Same  line!", 6), (2, "Same  line!", 6)], "doc_id long, text string, doc long")
     assert sorted(tuple(r) for r in drop_repeated_lines(docs).collect()) == [(1, "same line\nx", 5, 0), (2, "", 6, 1), (2, "", 6, 1)]
     assert drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = (files.apply(i).getName() for i in range(files.size()))
+    return {name for name in names if name.startswith("shuffle_")}
+
+
+@pytest.mark.parametrize("find", [near_duplicates, repeated_lines])
+def test_steps_leave_no_shuffle_files_behind(spark, find):
+    texts = [(i, f"one two three four five six seven eight nine ten number {i // 2}") for i in range(40)]
+    before = shuffle_files(spark)
+    found = find(spark.createDataFrame(texts, "doc_id long, text string"))
+    end = time.monotonic() + 10  # files are deleted in the background
+    while (left := shuffle_files(spark) - before) and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not left and found.count()
