@@ -10,6 +10,7 @@ import random
 import re
 import time
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,10 @@ from tokenizers import Tokenizer
 from adpulse.llm import queries
 from adpulse.llm.bpe import word_tokens
 from adpulse.llm.edit_distance import close_pairs, edit_distance
-from adpulse.llm.jaccard_join import near_duplicates, signatures
+from adpulse.llm.jaccard_join import _apart, near_duplicates, signatures
 from adpulse.llm.license_scan import scan_licenses
 from adpulse.llm.line_dedup import drop_repeated_lines, repeated_lines
+from adpulse.llm.linking import merged_buckets
 from adpulse.llm.packing import best_cuts, pack
 from adpulse.llm.phrase_index import contamination
 from adpulse.llm.quality_model import score_quality
@@ -89,6 +91,29 @@ def test_similar_sets_share_some_of_few_signatures():
         assert all(len(v) <= 0.4 * n + 20 for v, _ in x if n >= 500)
 
 
+def pairs_by_bucket(rows) -> Counter:
+    members: dict[int, set[int]] = {}
+    for bucket, i in rows:
+        members.setdefault(bucket, set()).add(i)
+    return Counter(pair for ids in members.values() for pair in combinations(sorted(ids), 2))
+
+
+def test_a_group_that_meets_in_many_buckets_is_paired_few_times(spark):
+    rows = [(b, i) for b in range(30) for i in range(40) if i != b] + [(50, 1), (50, 99), (51, 99), (51, 100)]
+    got = pairs_by_bucket(merged_buckets(spark.createDataFrame(rows, "bucket long, id long")).collect())
+    before = pairs_by_bucket(rows)
+    assert set(before) <= set(got)
+    assert sum(got.values()) < sum(before.values()) / 8
+
+
+def test_sets_with_many_elements_of_their_own_are_not_paired(spark):
+    shared = list(range(50))
+    sets = [(1, shared + list(range(100, 150))), (2, shared + list(range(200, 250))), (3, shared), (4, shared + [300])]
+    apart = dict(_apart(spark.createDataFrame(sets, "digest long, elements array<long>"), 75).collect())
+    assert apart[1] + apart[2] > 0 and apart[1] + apart[3] > 0
+    assert apart[3] + apart[4] <= 0
+
+
 def test_one_line_of_each_kind_stays(spark):
     long = prose(random.Random(1), 40)
     rows = [(1, f"Same line here!\n{long}\nown words of one", 0), (2, f"same  LINE here\n{long} x\nshort", 0),
