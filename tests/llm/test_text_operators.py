@@ -23,7 +23,7 @@ from adpulse.llm.edit_distance import close_pairs, edit_distance
 from adpulse.llm.jaccard_join import _apart, near_duplicates, signatures
 from adpulse.llm.license_scan import scan_licenses
 from adpulse.llm.line_dedup import drop_repeated_lines, repeated_lines
-from adpulse.llm.linking import merged_buckets
+from adpulse.llm.linking import linked_groups, merged_buckets
 from adpulse.llm.packing import best_cuts, pack
 from adpulse.llm.phrase_index import contamination
 from adpulse.llm.quality_model import score_quality
@@ -114,6 +114,32 @@ def test_sets_with_many_elements_of_their_own_are_not_paired(spark):
     assert apart[3] + apart[4] <= 0
 
 
+def compared(spark, buckets) -> list[tuple[int, int]]:
+    """The pairs that are compared of the rows (bucket, id, rank, apart, size) if all look alike and none links."""
+    kind, pairs = np.dtype([("n", "<i4")]), []
+    rows = spark.createDataFrame(buckets, "bucket long, id long, rank long, apart long, size long")
+    about = spark.createDataFrame([(i, bytes(4)) for i in sorted({b[1] for b in buckets})], "id long, about binary")
+
+    def confirm(found):
+        pairs.extend(tuple(r) for r in found.collect())
+        return found.where("false")
+
+    assert linked_groups(rows, about, kind, lambda x, y: x["n"] == y["n"], confirm).count() == 0
+    return sorted(pairs)
+
+
+def test_members_are_compared_with_their_leader_only_once(spark):
+    buckets = [(1, 1, 9, 0, 0), (1, 2, 1, 0, 0), (1, 3, 1, 0, 0), (2, 4, 9, 0, 0), (2, 5, 1, 0, 0)]
+    assert compared(spark, buckets) == [(1, 2), (1, 3), (2, 3), (4, 5)]
+
+
+def test_a_set_with_too_many_elements_of_its_own_is_not_paired_with_one_without(spark):
+    # Of 100 elements 20 are own ones: with 100 others there are 80 in common at most, with 80 others 80.
+    apart, size = 175 * 20 - 25 * 100, 75 * 100
+    buckets = [(1, 1, 9, -2500, size), (1, 2, 1, apart, size), (1, 3, 1, -2500, size), (1, 4, 1, -2000, 75 * 80)]
+    assert compared(spark, buckets) == [(1, 3), (1, 4), (2, 4), (3, 4)]
+
+
 def test_one_line_of_each_kind_stays(spark):
     long = prose(random.Random(1), 40)
     rows = [(1, f"Same line here!\n{long}\nown words of one", 0), (2, f"same  LINE here\n{long} x\nshort", 0),
