@@ -149,6 +149,14 @@ def test_one_line_of_each_kind_stays(spark):
     assert kept == {1: (rows[0][1], 0), 2: ("short", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: ("same line here", 0)}
 
 
+def test_few_repeated_lines_are_taken_out_without_a_shuffle_of_texts(spark):
+    own = [prose(random.Random(i), 12) for i in range(5)]
+    rows = [(i, f"same line\n{line}") for i, line in enumerate(own)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "SortMergeJoin" not in got._jdf.queryExecution().sparkPlan().toString()
+    assert {r.doc_id: r.text for r in got.collect()} == {**dict(enumerate(own)), 0: rows[0][1]}
+
+
 def test_edited_lines_of_all_lengths_are_found(spark):
     rng, rows = random.Random(8), []
     for n in [3, 5, 8, 10, 20, 50] * 20:
