@@ -11,9 +11,11 @@ import re
 import time
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,6 +32,7 @@ from adpulse.llm.quality_model import score_quality
 from adpulse.llm.quality_rules import judge_quality
 from adpulse.llm.slotfilter import may_hold, slot_filter
 from adpulse.llm.token_counts import TokenCounter, count_tokens
+from adpulse.workspace import checkpoint_root
 
 # Columns beside key and text have names that operators use inside.
 SCHEMA = "doc_id long, text string, line string, n long"
@@ -157,6 +160,15 @@ def test_few_repeated_lines_are_taken_out_without_a_shuffle_of_texts(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {**dict(enumerate(own)), 0: rows[0][1]}
 
 
+def test_the_keys_of_lines_are_not_kept_on_disk(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    docs = spark.createDataFrame([(1, "same line\nx"), (2, "same line")], "doc_id long, text string")
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(2, 0, 1, 0)]
+    new = [pq.read_schema(path).names for path in set(root.rglob("*.parquet")) - before]
+    assert new and not any("keys" in columns for columns in new)
+
+
 def test_edited_lines_of_all_lengths_are_found(spark):
     rng, rows = random.Random(8), []
     for n in [3, 5, 8, 10, 20, 50] * 20:
