live_exposure_outcomes: match the clicks of a micro-batch in one read

Symptom: Each micro-batch read the stored exposures and clicks four times and looked up its devices in them each time.
Evidence: On a topic of a million records 6.43 million rows were read, and the largest task held 180 MB while it joined exposures to their clicks.
Fix: Exposures and clicks are matched as one table, shuffled once for both matching steps, and each exposure is grouped with its clicks instead of joined to them; the stream hands over only the columns that a revision looks at.
Effect: at 1 GB of input CPU 1629 -> 1467 s, shuffle 3.69 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.01 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 343 -> 302 MB; at 6 GB of input CPU 5757 -> 4895 s, shuffle 21.51 -> 23.01 GB, spill 0.00 -> 0.00 GB, read 21.37 -> 11.24 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1903 -> 1436 s, shuffle 3.69 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.01 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 343 -> 302 MB.

@@ -5,7 +5,7 @@ time filter would pair every click with every exposure of a busy device.  The
 match here is sort based and bounded per task:
 
 1. Records are cut into fixed time buckets (default one minute) per
-   (campaign, device).
+   (campaign, device), and shuffled by them once for both steps below.
 2. Inside each bucket a window ordered by time carries forward the latest
    exposure seen so far to each click (exposures sort before clicks at the
    same instant, so "not after" holds).
@@ -24,15 +24,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.functions.fields import CLICK, EXPOSURE, POSITION
 from adpulse.functions.timefmt import US_PER_MINUTE, US_PER_SECOND
 
 KEY = ["campaign", "device_key"]
-_EXPOSURE, _CLICK = 0, 1
 
 
 def attribute_clicks(
     exposures: DataFrame,
-    clicks: DataFrame,
+    clicks: DataFrame | None = None,
     lookback_seconds: int = 86400,
     bucket_us: int = US_PER_MINUTE,
 ) -> DataFrame:
@@ -42,60 +42,51 @@ def attribute_clicks(
     device_key).  Ties on time go to the greatest (topic, partition, offset).
     Returns one row per click with the matched exposure position (null when
     none) and ``seconds_since``.
-    """
-    touch = F.struct(
-        F.unix_micros("timestamp").alias("us"), "topic", "partition", "offset"
-    )
 
-    def tagged(df: DataFrame, kind: int) -> DataFrame:
-        return df.select(
-            *KEY,
-            "topic",
-            "partition",
-            "offset",
-            F.unix_micros("timestamp").alias("us"),
-            F.lit(kind).alias("kind"),
-            F.when(F.lit(kind == _EXPOSURE), touch).alias("touch"),
-        ).withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_us)).cast("long"))
-
-    both = tagged(exposures, _EXPOSURE).unionByName(tagged(clicks, _CLICK))
+    Without ``clicks``, the first input has the records of both kinds and
+    their ``rt``, and is read only once.  All of them are then returned, with
+    ``timestamp``, ``rt`` and ``campaign``.
+    """
+    if clicks is None:
+        touches = exposures
+    else:
+        columns = [*KEY, *POSITION, "timestamp"]
+        touches = exposures.select(*columns, F.lit(EXPOSURE).alias("rt")).unionByName(
+            clicks.select(*columns, F.lit(CLICK).alias("rt"))
+        )
+    us = F.unix_micros("timestamp")
+    bucketed = touches.select(
+        *KEY, "rt", F.floor(us / F.lit(bucket_us)).cast("long").alias("bucket"), F.struct(us.alias("us"), *POSITION).alias("touch")
+    ).repartition(*KEY, "bucket")
+    exposure = F.when(F.col("rt") == EXPOSURE, F.col("touch"))
 
     # Latest exposure at or before each click inside its own bucket.
     w = (
         Window.partitionBy(*KEY, "bucket")
-        .orderBy("us", "kind", "topic", "partition", "offset")
+        .orderBy("touch.us", "rt")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = (
-        both.withColumn("same_bucket", F.max("touch").over(w))
-        .where(F.col("kind") == _CLICK)
-        .drop("touch", "kind")
-    )
+    within = bucketed.withColumn("same_bucket", F.max(exposure).over(w))
 
     # Latest exposure of each earlier bucket within the lookback.
-    per_bucket = exposures.select(
-        *KEY, F.floor(F.unix_micros("timestamp") / F.lit(bucket_us)).cast("long").alias("bucket"), touch.alias("touch")
-    ).groupBy(*KEY, "bucket").agg(F.max("touch").alias("last_touch"))
-    click_buckets = within.select(*KEY, "bucket").distinct().withColumn("last_touch", F.lit(None).cast(per_bucket.schema["last_touch"].dataType))
+    per_bucket = bucketed.groupBy(*KEY, "bucket").agg(
+        F.max(exposure).alias("last_touch"), F.bool_or(F.col("rt") == CLICK).alias("has_click")
+    )
     span = -(-lookback_seconds * US_PER_SECOND // bucket_us)
     wb = Window.partitionBy(*KEY).orderBy("bucket").rangeBetween(-span, -1)
-    prior = (
-        per_bucket.unionByName(click_buckets)
-        .withColumn("earlier", F.max("last_touch").over(wb))
-        .groupBy(*KEY, "bucket")
-        .agg(F.max("earlier").alias("earlier"))
-    )
+    prior = per_bucket.withColumn("earlier", F.max("last_touch").over(wb)).where(
+        F.col("has_click") & F.col("earlier").isNotNull()
+    ).select(*KEY, "bucket", "earlier")
 
-    matched = within.join(prior, [*KEY, "bucket"], "left").withColumn(
-        "m", F.coalesce("same_bucket", "earlier")
-    )
-    in_range = F.col("m").isNotNull() & (F.col("us") - F.col("m.us") <= F.lit(lookback_seconds * US_PER_SECOND))
-    return matched.select(
-        "topic",
-        "partition",
-        "offset",
-        F.when(in_range, F.col("m.topic")).alias("exposure_topic"),
-        F.when(in_range, F.col("m.partition")).alias("exposure_partition"),
-        F.when(in_range, F.col("m.offset")).alias("exposure_offset"),
-        F.when(in_range, (F.col("us") - F.col("m.us")) / F.lit(float(US_PER_SECOND))).alias("seconds_since"),
+    matched = within.join(prior, [*KEY, "bucket"], "left").withColumn("m", F.coalesce("same_bucket", "earlier"))
+    since = F.col("touch.us") - F.col("m.us")
+    in_range = (F.col("rt") == CLICK) & (since <= F.lit(lookback_seconds * US_PER_SECOND))
+    found = matched.select(
+        *(F.col(f"touch.{c}") for c in POSITION),
+        *(F.when(in_range, F.col(f"m.{c}")).alias(f"exposure_{c}") for c in POSITION),
+        F.when(in_range, since / F.lit(float(US_PER_SECOND))).alias("seconds_since"),
+        F.timestamp_micros("touch.us").alias("timestamp"), "rt", "campaign",
     )
+    if clicks is None:
+        return found
+    return found.where(F.col("rt") == CLICK).drop("timestamp", "rt", "campaign")

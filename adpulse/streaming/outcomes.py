@@ -20,11 +20,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.fields import CLICK, EXPOSURE, POSITION, normalize_code
+from adpulse.functions.fields import EXPOSURE, POSITION, normalize_code
 from adpulse.functions.timefmt import day_text
 from adpulse.operators import devices, records
 from adpulse.operators.attribution import KEY, attribute_clicks
@@ -64,13 +66,16 @@ def touches(envelopes: DataFrame) -> DataFrame:
 
 def outcomes(rows: DataFrame) -> DataFrame:
     """(position, campaign, clicks, seconds_to_click, dt) for each exposure among ``rows``."""
-    exposures, clicks = (rows.where(F.col("rt") == code) for code in (EXPOSURE, CLICK))
-    matched = attribute_clicks(exposures, clicks).where(F.col("exposure_topic").isNotNull())
-    won = matched.groupBy(*(F.col(f"exposure_{c}").alias(c) for c in POSITION)).agg(
-        F.count(F.lit(1)).alias("clicks"), F.min("seconds_since").alias("seconds_to_click")
+    is_exposure = F.col("rt") == EXPOSURE
+    known = reduce(and_, (F.col(f"exposure_{c}").isNotNull() for c in POSITION))
+    # Each exposure stands beside the clicks that belong to it; a position with a null has none.
+    own = [F.when(is_exposure, F.col(c)).otherwise(F.col(f"exposure_{c}")).alias(c) for c in POSITION]
+    beside = attribute_clicks(rows).where(is_exposure | known)
+    won = beside.select(*own, "campaign", "seconds_since", F.when(is_exposure, F.col("timestamp")).alias("shown"))
+    return won.groupBy(*POSITION, "campaign").agg(
+        F.count("seconds_since").alias("clicks"), F.min("seconds_since").alias("seconds_to_click"),
+        day_text(F.max("shown")).alias("dt"),
     )
-    own = exposures.select(*POSITION, "campaign", "dt").join(won, POSITION, "left")
-    return own.select(*POSITION, "campaign", F.coalesce("clicks", F.lit(0)).alias("clicks"), "seconds_to_click", "dt")
 
 
 def _days_around(days: list[str], reach: int) -> list[str]:
@@ -97,7 +102,7 @@ def run_to_end(spark: SparkSession, envelopes: DataFrame, paths: OutcomePaths) -
     )
     with state_on_disk(spark):
         first.start().awaitTermination()
-    stored = spark.readStream.schema(TOUCH_SCHEMA).parquet(paths.touches)
+    stored = spark.readStream.schema(TOUCH_SCHEMA).parquet(paths.touches).select(*KEY, "dt")  # all that a revision looks at
     second = stored.writeStream.foreachBatch(lambda batch, batch_id: revise(batch, batch_id, paths))
     second.option("checkpointLocation", paths.checkpoint("outcomes")).trigger(availableNow=True).start().awaitTermination()
 

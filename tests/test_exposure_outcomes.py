@@ -42,3 +42,26 @@ def test_outcomes_do_not_depend_on_how_the_stream_is_cut(spark, small, tmp_path)
         outcomes.run_to_end(spark, stream_envelopes(spark, landing, max_files_per_trigger=files), paths)
         found.append(rows(outcomes.read_outcomes(spark, paths)))
     assert found[0] and found[0] == found[1]
+
+
+def test_outcomes_read_the_touches_once(spark, small, tmp_path):
+    outcomes.touches(tables.envelopes(spark, small)).write.parquet(str(tmp_path / "touches"))
+    stored = spark.read.parquet(str(tmp_path / "touches")).where("campaign is not null and device_key is not null")
+    found = outcomes.outcomes(stored)
+    assert found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+
+
+def test_clicks_count_only_for_exposures_with_a_whole_position(spark):
+    touches = [
+        ("t", 0, 0, ts("2026-03-02 10:00:00"), "1", "c1", "d1", "2026-03-02"),
+        ("t", 0, 1, ts("2026-03-02 10:00:00"), "1", "c1", "d1", "2026-03-02"),
+        ("t", 0, 2, ts("2026-03-02 10:00:00"), "2", "c1", "d1", "2026-03-02"),
+        ("t", 0, None, ts("2026-03-02 23:59:59"), "1", "c1", "d2", "2026-03-02"),
+        ("t", 0, 3, ts("2026-03-03 00:00:01"), "2", "c1", "d2", "2026-03-03"),
+    ]
+    found = outcomes.outcomes(spark.createDataFrame(touches, outcomes.TOUCH_SCHEMA)).collect()
+    assert {(r.offset, r.clicks, r.seconds_to_click, r.dt) for r in found} == {
+        (0, 0, None, "2026-03-02"), (1, 1, 0.0, "2026-03-02"), (None, 0, None, "2026-03-02")
+    }
