common_ad_sequences: search only visits with two exposures or more

Symptom: Tasks sorted the exposures of every visit at each step of the search and spilled to disk when memory was short.
Evidence: On a topic of a million records 742 MB were shuffled and 0.82 GB of disk used, as visits were worked out three times; on a copy with visits twelve times as dense, and little memory, 522 MB were spilled.
Fix: Records with their visits are stored once, exposures and clicks are counted per visit in one pass, and visits with a single exposure, which contain no list of two campaigns, leave the search before anything is sorted by list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1413 -> 829 s, shuffle 7.94 -> 3.09 GB, spill 0.56 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 84 -> 37 s, peak JVM execution memory of a task 3792 -> 201 MB; at 6 GB of input CPU 7591 -> 3425 s, shuffle 49.90 -> 18.68 GB, spill 11.35 -> 0.00 GB, read 4.71 -> 4.71 GB, longest task 592 -> 45 s, peak JVM execution memory of a task 3204 -> 353 MB; with hot keys, at 1 GB of input CPU 1372 -> 805 s, shuffle 7.94 -> 3.08 GB, spill 0.57 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 75 -> 36 s, peak JVM execution memory of a task 3792 -> 201 MB.

@@ -31,32 +31,36 @@ def only_common(found: DataFrame, common: DataFrame) -> DataFrame:
     return found.join(F.broadcast(common.select("campaigns")), "campaigns", "left_semi")
 
 
+def of_longer_visits(shown: DataFrame, visits: DataFrame) -> DataFrame:
+    """(visit, clicked, campaign, at): the exposures of visits with two or more; others contain no list of two."""
+    longer = visits.where(F.col("exposures") > 1).drop("exposures")
+    return shown.join(longer, VISIT).select(*VISIT, "clicked", "campaign", "at")
+
+
 def common_sequences(touches: DataFrame, one_in: int = 2000, fewest: int = 2) -> DataFrame:
     """(campaigns, visits, clicked_visits): the lists of two or more campaigns that enough visits contain.
 
     ``touches`` has (position, timestamp, rt, campaign, device_key, visit).  Enough is one in ``one_in`` of the
     visits with a campaign, and ``fewest`` at least.  Other campaigns may stand between those of a list.
     """
-    clicked = touches.where(F.col("rt") == CLICK).select(*VISIT).distinct().withColumn("clicked", F.lit(True))
-    seen = touches.where((F.col("rt") == EXPOSURE) & F.col("campaign").isNotNull())
-    shown = seen.select(*VISIT, "campaign", F.struct("timestamp", *POSITION).alias("at")).checkpoint()
-    visits = shown.select(*VISIT).distinct().count()
-    least = max(fewest, -(-visits // one_in))
-
-    first = shown.groupBy(*VISIT, "campaign").agg(F.min("at").alias("end")).join(clicked, VISIT, "left").select(
-        *VISIT, F.array("campaign").alias("campaigns"), "end", F.coalesce("clicked", F.lit(False)).alias("clicked")
-    )
-    common = _common(first, least)
-    found = only_common(first, common).checkpoint()
+    touches = touches.select(*VISIT, "rt", "campaign", F.struct("timestamp", *POSITION).alias("at")).checkpoint()
+    is_shown = (F.col("rt") == EXPOSURE) & F.col("campaign").isNotNull()
+    visits = touches.groupBy(*VISIT).agg(
+        F.count_if(is_shown).alias("exposures"), F.bool_or(F.col("rt") == CLICK).alias("clicked")
+    ).where(F.col("exposures") > 0).checkpoint()
+    least = max(fewest, -(-visits.count() // one_in))
+
+    shown = of_longer_visits(touches.where(is_shown), visits).checkpoint()
+    grown = shown.groupBy(*VISIT, "clicked", F.array("campaign").alias("campaigns")).agg(F.min("at").alias("end")).checkpoint()
+    common = _common(grown, least)
     known = common.select(F.col("campaigns")[0].alias("campaign"))
-    shown = shown.join(F.broadcast(known), "campaign", "left_semi").checkpoint()
+    shown = shown.join(F.broadcast(known), "campaign", "left_semi").drop("clicked").checkpoint()
     levels = common.limit(0)
     while not common.isEmpty():
-        longer = found.join(shown, VISIT).where(F.col("at") > F.col("end"))
+        longer = only_common(grown, common).join(shown, VISIT).where(F.col("at") > F.col("end"))
         grown = longer.groupBy(*VISIT, "clicked", F.concat("campaigns", F.array("campaign")).alias("campaigns")).agg(
             F.min("at").alias("end")
         ).checkpoint()
         common = _common(grown, least)
-        found = only_common(grown, common).checkpoint()
         levels = levels.unionByName(common)
     return levels

@@ -14,7 +14,7 @@ import pytest
 from adpulse.operators import audiences, reach
 from adpulse.operators.paths import channel_credit, removal_effects
 from adpulse.operators.rings import device_rings
-from adpulse.operators.sequences import common_sequences, only_common
+from adpulse.operators.sequences import common_sequences, of_longer_visits, only_common
 from adpulse.operators.shifts import TOLERANCE, cheapest_periods, share_shifts
 from tests.helpers import shuffles, ts
 
@@ -35,6 +35,22 @@ def test_visits_of_a_leading_campaign_are_not_sorted_by_one_task(spark):
     assert shuffles(kept) == []
 
 
+def test_visits_with_one_exposure_are_left_out_of_the_search(spark):
+    shown = spark.createDataFrame([("d1", 1, "a", 1), ("d2", 1, "a", 1), ("d2", 1, "a", 3)], "device_key string, visit long, campaign string, at int")
+    visits = spark.createDataFrame([("d1", 1, 1, True), ("d2", 1, 2, False)], "device_key string, visit long, exposures long, clicked boolean")
+    assert sorted(map(tuple, of_longer_visits(shown, visits).collect())) == [("d2", 1, False, "a", 1), ("d2", 1, False, "a", 3)]
+
+
+def test_visits_with_one_exposure_count_towards_the_share(spark):
+    start = ts("2026-03-02 00:00:00")
+    rows = [("t", 0, 2 * i + k, start + timedelta(minutes=k), "1", f"d{i}", 1, "ab"[k]) for i in range(2) for k in range(2)]
+    rows += [("t", 0, 100 + i, start, "1", f"e{i}", 1, "a") for i in range(20)]
+    rows += [("t", 0, 200 + i, start, rt, f"f{i}", 1, c) for i, (rt, c) in enumerate([("1", None), ("2", "a"), (None, "a")])]
+    touches = spark.createDataFrame(rows, TOUCH.format("visit").replace("visit string", "visit long, campaign string"))
+    assert [tuple(r) for r in common_sequences(touches, one_in=11).collect()] == [(["a", "b"], 2, 0)]
+    assert common_sequences(touches, one_in=10).collect() == []
+
+
 def test_reach_of_any_period_is_close_and_days_can_be_replaced(spark, tmp_path):
     dice = random.Random(2)
     days = {f"2026-03-{d:02}": {f"d{dice.randrange(9000)}" for _ in range(4000)} for d in range(1, 11)}
