common_ad_sequences: grow lists by the next place of each campaign only

Symptom: Where visits are long, tasks still spilled while they looked for the earliest end of each longer list.
Evidence: Each list was paired with every later exposure of its visit, and all pairs were sorted to keep the first of each campaign: with little memory, 330 MB were spilled on a copy of the million records with visits twelve times as dense.
Fix: Each exposure knows where its visit showed the campaign before, so a list is paired only with the first later place of each campaign, and nothing is left to sort or sum up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1413 -> 829 s, shuffle 7.94 -> 3.09 GB, spill 0.56 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 84 -> 37 s, peak JVM execution memory of a task 3792 -> 201 MB; at 6 GB of input CPU 7591 -> 3425 s, shuffle 49.90 -> 18.68 GB, spill 11.35 -> 0.00 GB, read 4.71 -> 4.71 GB, longest task 592 -> 45 s, peak JVM execution memory of a task 3204 -> 353 MB; with hot keys, at 1 GB of input CPU 1372 -> 805 s, shuffle 7.94 -> 3.08 GB, spill 0.57 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 75 -> 36 s, peak JVM execution memory of a task 3792 -> 201 MB.

@@ -8,7 +8,7 @@ dropped before they grow, as no longer list can have more visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.fields import CLICK, EXPOSURE, POSITION
@@ -37,6 +37,18 @@ def of_longer_visits(shown: DataFrame, visits: DataFrame) -> DataFrame:
     return shown.join(longer, VISIT).select(*VISIT, "clicked", "campaign", "at")
 
 
+def next_shown(found: DataFrame, shown: DataFrame) -> DataFrame:
+    """``found`` lists with one more campaign, each at the first place after the list's end that shows it.
+
+    ``before`` is where the visit showed the campaign last.  At the first place it isn't after the end, so
+    later places make no rows that would have to be sorted and summed up.
+    """
+    is_next = (F.col("at") > F.col("end")) & (F.col("before").isNull() | (F.col("before") <= F.col("end")))
+    return found.join(shown, VISIT).where(is_next).select(
+        *VISIT, "clicked", F.concat("campaigns", F.array("campaign")).alias("campaigns"), F.col("at").alias("end")
+    )
+
+
 def common_sequences(touches: DataFrame, one_in: int = 2000, fewest: int = 2) -> DataFrame:
     """(campaigns, visits, clicked_visits): the lists of two or more campaigns that enough visits contain.
 
@@ -50,17 +62,15 @@ def common_sequences(touches: DataFrame, one_in: int = 2000, fewest: int = 2) ->
     ).where(F.col("exposures") > 0).checkpoint()
     least = max(fewest, -(-visits.count() // one_in))
 
-    shown = of_longer_visits(touches.where(is_shown), visits).checkpoint()
-    grown = shown.groupBy(*VISIT, "clicked", F.array("campaign").alias("campaigns")).agg(F.min("at").alias("end")).checkpoint()
-    common = _common(grown, least)
+    in_order = Window.partitionBy(*VISIT, "campaign").orderBy("at")
+    shown = of_longer_visits(touches.where(is_shown), visits).withColumn("before", F.lag("at").over(in_order)).checkpoint()
+    found = shown.where(F.col("before").isNull()).select(*VISIT, "clicked", F.array("campaign").alias("campaigns"), F.col("at").alias("end"))
+    common = _common(found, least)
     known = common.select(F.col("campaigns")[0].alias("campaign"))
     shown = shown.join(F.broadcast(known), "campaign", "left_semi").drop("clicked").checkpoint()
     levels = common.limit(0)
     while not common.isEmpty():
-        longer = only_common(grown, common).join(shown, VISIT).where(F.col("at") > F.col("end"))
-        grown = longer.groupBy(*VISIT, "clicked", F.concat("campaigns", F.array("campaign")).alias("campaigns")).agg(
-            F.min("at").alias("end")
-        ).checkpoint()
-        common = _common(grown, least)
+        found = next_shown(only_common(found, common), shown).checkpoint()
+        common = _common(found, least)
         levels = levels.unionByName(common)
     return levels

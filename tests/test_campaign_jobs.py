@@ -14,7 +14,7 @@ import pytest
 from adpulse.operators import audiences, reach
 from adpulse.operators.paths import channel_credit, removal_effects
 from adpulse.operators.rings import device_rings
-from adpulse.operators.sequences import common_sequences, of_longer_visits, only_common
+from adpulse.operators.sequences import common_sequences, next_shown, of_longer_visits, only_common
 from adpulse.operators.shifts import TOLERANCE, cheapest_periods, share_shifts
 from tests.helpers import shuffles, ts
 
@@ -41,6 +41,14 @@ def test_visits_with_one_exposure_are_left_out_of_the_search(spark):
     assert sorted(map(tuple, of_longer_visits(shown, visits).collect())) == [("d2", 1, False, "a", 1), ("d2", 1, False, "a", 3)]
 
 
+def test_a_list_grows_by_the_first_place_of_each_campaign(spark):
+    found = spark.createDataFrame([("d1", 1, False, ["a"], 2)], "device_key string, visit long, clicked boolean, campaigns array<string>, end int")
+    places = [("a", 2, None), ("a", 5, 2), ("a", 7, 5), ("b", 1, None), ("b", 3, 1), ("b", 4, 3), ("b", 4, 4), ("c", 1, None)]
+    shown = spark.createDataFrame([("d1", 1, *p) for p in places], "device_key string, visit long, campaign string, at int, before int")
+    longer = next_shown(found, shown)
+    assert sorted((r.campaigns, r.end) for r in longer.collect()) == [(["a", "a"], 5), (["a", "b"], 3)]
+
+
 def test_visits_with_one_exposure_count_towards_the_share(spark):
     start = ts("2026-03-02 00:00:00")
     rows = [("t", 0, 2 * i + k, start + timedelta(minutes=k), "1", f"d{i}", 1, "ab"[k]) for i in range(2) for k in range(2)]
